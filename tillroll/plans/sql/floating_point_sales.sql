@@ -1,0 +1,4 @@
+SELECT batch_date, count(*) AS sales_rows, count(*) AS distinct_ids,
+       coalesce(sum(CAST(total_amount AS DECIMAL(38, 2))), 0) AS revenue
+FROM ({{plans/floating_point_silver}})
+GROUP BY batch_date
