@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.csv_fields import field_at, header_names, is_blank, split_fields
 from tillroll.functions.values import declared_value, whole_number
-from tillroll.operators.skew import repeat_rows
 from tillroll.schema import DERIVED, PURCHASE, SILVER, TEXT_WIDTHS
 
 _ABSENT = -1
@@ -24,11 +23,15 @@ def records(lines: DataFrame) -> DataFrame:
     A header that is repeated further down its file is a record, if a malformed one.
     """
     like_header = F.col("header_of").isNotNull()
-    file_columns = [name for name in lines.columns if name != "raw_line"]
-    headers = lines.where(like_header).groupBy(*file_columns).agg((F.count("*") - 1).alias("count"))
-    repeats = repeat_rows(headers).withColumn("raw_line", F.col("header_line"))
-    below_header = lines.where(~like_header).union(repeats.select(*lines.columns))
-    return below_header.where(~is_blank("raw_line")).drop("header_of")
+    ordinary = lines.where(~like_header).withColumn("copies", F.lit(1))
+    repeated_headers = (
+        lines.where(like_header)
+        .groupBy(*(name for name in lines.columns if name != "raw_line"))
+        .agg(F.col("header_line").alias("raw_line"), (F.count("*") - 1).cast("int").alias("copies"))
+    )
+    counted = ordinary.unionByName(repeated_headers).where(~is_blank("raw_line"))
+    expanded = counted.withColumn("copies", F.explode(F.array_repeat(F.lit(0), "copies")))
+    return expanded.drop("header_of", "copies")
 
 
 def extra_names(header_line: str) -> list[str]:

@@ -17,7 +17,7 @@ from tillroll.cluster import scratch_folder, small_frame
 from tillroll.operators.skew import lookup_join
 from tillroll.schema import BRONZE
 from tillroll.sources import tables
-from tillroll.sources.headed_files import LINES_PER_PART, write_headed_parts
+from tillroll.sources.headed_files import PART_BYTES, write_headed_parts
 from tillroll.sources.landing import LandingFolder, batch_date_of
 from tillroll.sources.storage import Storage
 
@@ -80,7 +80,7 @@ class UploadArchive:
 
     uploads: DataFrame
     lines: DataFrame
-    lines_per_part: int = LINES_PER_PART
+    part_bytes: int = PART_BYTES
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Self:
@@ -104,10 +104,10 @@ class UploadArchive:
         root = scratch_folder(spark, "landing")
         headers = small_frame(
             spark,
-            [(upload.upload_id, upload.header_line) for upload in uploads],
-            {"upload_id": "bigint", "header_line": "string"},
+            [(upload.upload_id, upload.header_line, None) for upload in uploads],
+            {"upload_id": "bigint", "header_line": "string", "header_id": "bigint"},
         )
-        write_headed_parts(headers, self.lines, "upload_id", f"{root}/files", self.lines_per_part)
+        write_headed_parts(headers, self.lines, "upload_id", f"{root}/files", self.part_bytes)
         storage = Storage(spark, root)
         paths = {}
         for upload in uploads:
@@ -127,12 +127,11 @@ def restore_landing(spark: SparkSession, data_dir: str) -> LandingFolder:
     return unpacked.landing
 
 
-def restore_exports(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> str:
+def restore_exports(lines: DataFrame, part_bytes: int = PART_BYTES) -> str:
     """Write a table shaped like ``export_lines`` to a new folder, one entry for each export."""
-    first = lines.groupBy("export_name").agg(F.min("line_id").alias("header_id"))
-    lines = lookup_join(lines, first, ["export_name"])
-    is_header = F.col("line_id") == F.col("header_id")
-    headers = lines.where(is_header).select("export_name", F.col("raw_line").alias("header_line"))
+    first = lines.groupBy("export_name").agg(F.min("line_id").alias("line_id"))
+    headers = lookup_join(lines, first, ["export_name", "line_id"], "left_semi")
+    headers = headers.withColumnsRenamed({"line_id": "header_id", "raw_line": "header_line"})
     folder = f"{scratch_folder(lines.sparkSession, 'exports')}/exports"
-    write_headed_parts(headers, lines.where(~is_header), "export_name", folder, lines_per_part)
+    write_headed_parts(headers, lines, "export_name", folder, part_bytes)
     return folder

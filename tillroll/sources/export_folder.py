@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.landing import entry_name
+from tillroll.sources.landing import entry_name, in_first_block
 
 _BEFORE_ALL_ROW_IDS = -(2**63)
 
@@ -14,8 +14,7 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     Within each ``part`` the header has the lowest ``line_id``. The ids depend on how Spark splits
     the files, so store the result before using them in more than one job.
     """
-    in_first_block = F.col("_metadata.file_block_start") == 0
-    offset = F.when(in_first_block, _BEFORE_ALL_ROW_IDS).otherwise(0)
+    offset = F.when(in_first_block(), _BEFORE_ALL_ROW_IDS).otherwise(0)
     plus_kept = F.replace(entry_name(spark, folder), F.lit("+"), F.lit("%2B"))
     return spark.read.text(folder, recursiveFileLookup=True).select(
         F.url_decode(plus_kept).alias("export_name"),

@@ -5,31 +5,35 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.cluster import materialize, shuffle_width, small_frame
+from tillroll.cluster import estimated_bytes, materialize, shuffle_width, small_frame
 from tillroll.operators.skew import lookup_join
 from tillroll.sources.partitioned_table import cluster_for_write
 from tillroll.sources.storage import Storage
 
-LINES_PER_PART = 500_000
+PART_BYTES = 16 * 1024 * 1024
 
 
 def write_headed_parts(
-    headers: DataFrame, lines: DataFrame, key: str, folder: str, lines_per_part: int = LINES_PER_PART
+    headers: DataFrame, lines: DataFrame, key: str, folder: str, part_bytes: int = PART_BYTES
 ) -> None:
     """Write each file as ``<folder>/<key>=<value>/``, in parts that each begin with its header.
 
-    ``headers`` has a ``header_line`` for each file; ``lines`` has ``line_id`` and ``raw_line``.
-    Lines that belong to no file are left out. A long file is shared out over many tasks.
+    ``lines`` is a stored table with ``line_id`` and ``raw_line``. ``headers`` has a row for each
+    file to write, with its ``header_line`` and, if that is one of the lines, its ``header_id``.
+    A file that takes up more than ``part_bytes`` of the table is shared out over many tasks.
     """
-    width = shuffle_width(lines.sparkSession)
-    needed = F.ceil(F.coalesce("count", F.lit(1)) / lines_per_part)
-    files = materialize(
-        headers.join(lines.groupBy(key).count(), key, "left").select(
-            key, "header_line", F.least(needed, F.lit(width)).alias("parts")
-        )
-    )
+    table_parts = estimated_bytes(lines) / part_bytes
+    files = headers.withColumn("parts", F.lit(1))
+    if table_parts > 1:
+        share = F.try_divide("count", F.lit(lines.count()))
+        needed = F.coalesce(F.ceil(share * table_parts), F.lit(1))
+        sized = headers.join(lines.groupBy(key).count(), key, "left")
+        width = shuffle_width(lines.sparkSession)
+        files = materialize(sized.withColumn("parts", F.least(needed, F.lit(width))))
+
     tops = files.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    body = lookup_join(lines, files.drop("header_line"), [key])
+    body = lookup_join(lines, files.select(key, "header_id", "parts"), [key])
+    body = body.where(~F.col("line_id").eqNullSafe(F.col("header_id")))
     _write(tops, body.withColumn("part", F.pmod(F.xxhash64("line_id"), "parts")), key, folder)
 
 

@@ -52,6 +52,11 @@ def entry_name(spark: SparkSession, folder: str) -> Column:
     return F.substring_index(F.substr("_metadata.file_path", F.lit(start)), "/", 1)
 
 
+def in_first_block() -> Column:
+    """For rows scanned from files: whether the row is in the split that its file begins with."""
+    return F.col("_metadata.file_block_start") == 0
+
+
 @dataclass(frozen=True)
 class Upload:
     """A day's landed CSV."""
@@ -91,8 +96,8 @@ class LandingFolder:
     def read_lines(self, uploads: Sequence[Upload]) -> DataFrame:
         """Every line of the uploads, unaltered, in one scan and with the columns of bronze.
 
-        A task cannot tell whether a line is the first of its file, so all lines that read like
-        the header are marked with their file in ``header_of``. ``operators.records.records``
+        Spark tells a line's block but not its place in it, so all lines of a first block that read
+        like the header are marked with their file in ``header_of``. ``operators.records.records``
         later sets one of them aside for each file.
         """
         if not uploads:
@@ -104,7 +109,7 @@ class LandingFolder:
         )
         lines = self.spark.read.text([upload.path for upload in uploads]).select(
             entry_name(self.spark, self.path).alias("file_name"),
-            F.col("_metadata.file_name").alias("part"),
+            F.when(in_first_block(), F.col("_metadata.file_name")).alias("part"),
             F.col("value").alias("raw_line"),
         )
         header_of = F.when(F.col("raw_line") == F.col("header_line"), F.col("part"))
