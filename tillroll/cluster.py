@@ -1,9 +1,10 @@
-"""What jobs need from the session they run in: shared scratch space, sizes and concurrency."""
+"""What jobs need from the session they run in: sizes, settings and concurrency."""
 
+import contextvars
 import functools
-import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,41 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.schema import Columns, ddl
-from tillroll.sources.storage import Storage
 
 _CONCURRENT_JOBS = 8
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named in ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder in shared storage that lasts as long as the application."""
-    shared = shared_folder(spark)
-    return Storage(spark, shared).make_temporary_folder(shared, f"tillroll-{purpose}")
-
-
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write the rows to shared storage and read them back, in ``spark`` if that is given.
-
-    This cuts lineage in a way that survives the loss of any executor, fixes values that would
-    differ if computed again, and tells the planner the true size of the result.
-    """
-    spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size for the rows: exact for stored files, and generous after a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -64,6 +34,19 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session has not chosen itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
     """A DataFrame of a few rows that are already at hand, such as a folder listing."""
     schema = StructType.fromDDL(ddl(columns))
@@ -75,5 +58,5 @@ def concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterab
     """Run a Spark job for each item side by side, and raise the first failure once all end."""
     calls = [inheritable_thread_target(spark)(functools.partial(job, item)) for item in items]
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(call) for call in calls]
+        futures = [pool.submit(contextvars.copy_context().run, call) for call in calls]
     return [future.result() for future in futures]

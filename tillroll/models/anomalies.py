@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.cluster import materialize
 from tillroll.functions.money import line_total, revenue
 from tillroll.operators.prices import usual_prices
 from tillroll.operators.skew import lookup_join
+from tillroll.scratch import materialize
 from tillroll.sources.tables import user_purchase
 
 TRAITS = ("size", "value", "prices", "timing", "returns")

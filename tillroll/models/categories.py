@@ -9,9 +9,9 @@ work is linear in the links: two products are never compared with each other.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.cluster import materialize
 from tillroll.models.clustering import with_clusters
 from tillroll.operators.skew import lookup_join
+from tillroll.scratch import materialize
 from tillroll.sources.tables import user_purchase
 
 _AXES = [f"axis_{number}" for number in range(16)]

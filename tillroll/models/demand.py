@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.cluster import materialize
 from tillroll.functions.dates import week_start
 from tillroll.operators.purchases import latest_batch_date
+from tillroll.scratch import materialize
 from tillroll.sources.tables import user_purchase
 
 # The numbers of past weeks that a forecast may look back on. The longest wins a tie.

@@ -12,12 +12,12 @@ model without scoring every product for every customer.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.cluster import materialize
 from tillroll.functions.dates import calendar_day
 from tillroll.models.categories import learn_categories
 from tillroll.operators.ordered import with_running_totals
 from tillroll.operators.purchases import latest_batch_date, purchases
 from tillroll.operators.skew import lookup_join, repeat_rows
+from tillroll.scratch import materialize
 from tillroll.sources.tables import user_purchase
 
 HELD_OUT_DAYS = 60

@@ -5,10 +5,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.cluster import materialize
 from tillroll.functions.dates import calendar_day
 from tillroll.functions.money import revenue
 from tillroll.operators.purchases import latest_batch_date, purchases
+from tillroll.scratch import materialize
 from tillroll.sources.tables import user_purchase
 
 _FEATURES = ("recency_days", "tenure_days", "buying_days", "recent_buying_days", "spend")

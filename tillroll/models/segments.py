@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.cluster import materialize
 from tillroll.models.clustering import with_clusters
 from tillroll.operators.purchases import recency_frequency_spend
+from tillroll.scratch import materialize
 from tillroll.sources.tables import user_purchase
 
 

@@ -10,8 +10,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.cluster import materialize
 from tillroll.operators.skew import lookup_join
+from tillroll.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

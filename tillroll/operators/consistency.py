@@ -9,6 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# How a key that breaks a rule is stored.
+VIOLATION = {"check_name": "string", "key_value": "string", "distinct_values": "bigint"}
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -18,7 +21,9 @@ class Rule:
     key: str
     value: str
 
-    def violations(self, lines: DataFrame, *, within: tuple[str, ...] = (), **more: Column):
+    def violations(
+        self, lines: DataFrame, *, within: tuple[str, ...] = (), **more: Column
+    ) -> DataFrame:
         """The keys that break the rule, with their number of ``distinct_values``.
 
         ``within`` judges each group of those columns alone. ``more`` names further aggregates

@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.cluster import materialize, shuffle_width
+from tillroll.cluster import shuffle_width
 from tillroll.operators.skew import lookup_join
+from tillroll.scratch import materialize
 
 TILE_SIZE = 500
 

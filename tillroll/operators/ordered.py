@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.cluster import materialize, shuffle_width
+from tillroll.cluster import shuffle_width
 from tillroll.functions.dates import time_slot
+from tillroll.scratch import materialize
 
 _SLICE_MINUTES = 10
 

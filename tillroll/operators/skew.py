@@ -7,7 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.cluster import fits_broadcast, materialize, shuffle_width
+from tillroll.cluster import fits_broadcast, shuffle_width
+from tillroll.scratch import materialize
 
 _MOST_HOT_KEYS = 2000
 _COPIES_PER_RUN = 100_000

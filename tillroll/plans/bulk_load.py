@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.cluster import materialize, scratch_folder
 from tillroll.operators import exports
 from tillroll.schema import PURCHASE, TEXT_WIDTHS, ddl
+from tillroll.scratch import materialize, scratch_folder
 from tillroll.sources import tables
 from tillroll.sources.archive import restore_exports
 from tillroll.sources.export_folder import read_export_lines

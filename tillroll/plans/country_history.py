@@ -7,11 +7,11 @@ period alone does not show. The distinct sightings are therefore stored next to
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.cluster import materialize
 from tillroll.operators.batches import consecutive_runs
 from tillroll.operators.ordered import with_nearest_value
 from tillroll.operators.skew import lookup_join
 from tillroll.schema import typed
+from tillroll.scratch import materialize, scratch_scope
 from tillroll.sources import tables
 from tillroll.sources.lake import Lake
 from tillroll.sources.versioned_table import VersionedTable
@@ -51,6 +51,7 @@ def country_periods(sightings: DataFrame) -> DataFrame:
     return ended.withColumn("is_current", F.col("valid_to").isNull()).select(*PERIOD)
 
 
+@scratch_scope()
 def update_country_history(lake: Lake, lines: DataFrame) -> None:
     """Take in more lines, redrawing each customer's periods from their earliest new sighting on.
 
@@ -58,7 +59,7 @@ def update_country_history(lake: Lake, lines: DataFrame) -> None:
     """
     sightings, periods = _sightings_table(lake), periods_table(lake)
     incoming = materialize(lines.select(*_SIGHTING).dropna().distinct())
-    earliest = incoming.groupBy(*_CUSTOMER).agg(F.min("invoice_date").alias("since"))
+    earliest = materialize(incoming.groupBy(*_CUSTOMER).agg(F.min("invoice_date").alias("since")))
 
     def with_since(rows: DataFrame) -> DataFrame:
         return lookup_join(rows, earliest, _CUSTOMER)
@@ -74,7 +75,8 @@ def update_country_history(lake: Lake, lines: DataFrame) -> None:
     )
     redrawn = materialize(country_periods(incoming.union(later).union(running)))
 
-    periods.merge(redrawn, removed=reopened.join(redrawn, list(periods.key), "left_anti"))
+    gone = reopened.join(redrawn, list(periods.key), "left_anti").withColumn("gone", F.lit(True))
+    periods.merge(redrawn.unionByName(gone, allowMissingColumns=True), withdraw=F.col("gone"))
     sightings.merge(incoming)
 
 

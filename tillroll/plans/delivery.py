@@ -9,11 +9,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.cluster import scratch_folder, small_frame
+from tillroll.cluster import small_frame
 from tillroll.functions.csv_fields import header_line, join_fields
 from tillroll.operators.records import extra_names
 from tillroll.plans.bronze import stored_headers
 from tillroll.plans.daily import rebuild_lake
+from tillroll.scratch import scratch_folder
 from tillroll.sources.headed_files import write_single_files
 from tillroll.sources.lake import Lake
 from tillroll.sources.landing import date_stamp
@@ -59,11 +60,12 @@ def deliver(lake: Lake, batch_dates: Collection[date], folder: str) -> list[Deli
         lines.append(rows.select("file_no", join_fields(fields.values()).alias("raw_line")))
 
     storage = Storage(lake.spark, folder)
-    staging = storage.make_temporary_folder(folder, "_delivering")
-    finished = write_single_files(headers, reduce(DataFrame.union, lines), f"{staging}/files")
     storage.make_folder(f"{folder}/gold")
-    for number, delivery in enumerate(deliveries):
-        storage.move_over(finished[number], f"{folder}/{delivery.file_name}")
+    with storage.temporary_folder(folder, "_delivering") as staging:
+        all_lines = reduce(DataFrame.union, lines)
+        finished = write_single_files(headers, all_lines, f"{staging.path}/files")
+        for number, delivery in enumerate(deliveries):
+            storage.move_over(finished[number], f"{folder}/{delivery.file_name}")
     return deliveries
 
 

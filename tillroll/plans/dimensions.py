@@ -7,13 +7,13 @@ write only those keys. Batches can be merged in any order and grouping, and more
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.cluster import materialize
 from tillroll.functions.csv_fields import is_blank
 from tillroll.functions.dates import since_epoch
 from tillroll.functions.money import revenue
 from tillroll.operators.batches import consecutive_runs
 from tillroll.operators.skew import lookup_join
 from tillroll.schema import MONEY, PURCHASE, typed
+from tillroll.scratch import materialize, scratch_scope
 from tillroll.sources import tables
 from tillroll.sources.lake import Lake
 from tillroll.sources.versioned_table import VersionedTable
@@ -74,6 +74,7 @@ def customers_table(lake: Lake) -> VersionedTable:
     return lake.versioned("dimensions/customers", columns, key=["customer_id"])
 
 
+@scratch_scope()
 def merge_customers(lake: Lake, lines: DataFrame) -> None:
     """Insert new customers and update known ones.
 
@@ -114,6 +115,7 @@ def invoice_headers_table(lake: Lake) -> VersionedTable:
     return lake.versioned("dimensions/invoice_headers", columns, key=["invoice_number"])
 
 
+@scratch_scope()
 def merge_invoice_headers(lake: Lake, lines: DataFrame) -> None:
     """Insert new invoices and add to known ones. A batch counts once however often it is merged."""
     parts = materialize(

@@ -14,7 +14,7 @@ from tillroll.plans.silver import publish_typed_lines
 from tillroll.schema import MONEY, SALES
 from tillroll.sources import tables
 from tillroll.sources.lake import Lake
-from tillroll.sources.partitioned_table import cluster_for_write
+from tillroll.sources.layout import cluster_stored_rows
 
 _BUSINESS_KEYS = {"sales": "id", "invoices": "invoice_number", "customers": "customer_id"}
 _DECLARED_SALES = [name for name in SALES if name != "extras"]
@@ -40,8 +40,7 @@ def build_gold(
 
 def read_gold(lake: Lake) -> dict[str, DataFrame]:
     """The three stored gold tables, by name."""
-    stored = concurrently(lake.spark, lambda table: table.read(), lake.gold.values())
-    return dict(zip(lake.gold, stored, strict=True))
+    return {name: table.read() for name, table in lake.gold.items()}
 
 
 def describe_gold(lake: Lake) -> DataFrame:
@@ -88,8 +87,8 @@ def gold_star_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the sales fact: every delivered line with its total and a random id."""
     table = Lake.temporary(spark).sales
-    # Ids are drawn after the shuffle, so that nothing random decides where a row is sent.
-    lines = cluster_for_write(tables.user_purchase(spark, data_dir), "batch_date")
+    # Ids are drawn after any shuffle, so that nothing random decides where a row is sent.
+    lines = cluster_stored_rows(tables.user_purchase(spark, data_dir), "batch_date")
     table.replace(star.sales(star.enrich(lines)), clustered=True)
     return table.read().select(*_DECLARED_SALES)
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.cluster import concurrently, materialize
+from tillroll.cluster import concurrently
 from tillroll.errors import ReconciliationError
 from tillroll.functions.dates import month_start
 from tillroll.functions.money import revenue
@@ -16,6 +16,7 @@ from tillroll.operators.skew import lookup_join
 from tillroll.operators.star import enrich
 from tillroll.plans.silver import publish_typed_lines
 from tillroll.schema import DELIVERED_LINE, PURCHASE, SILVER, typed
+from tillroll.scratch import materialize, scratch_scope
 from tillroll.sources import tables
 from tillroll.sources.archive import UploadArchive, daily_uploads, last_uploads
 from tillroll.sources.lake import Lake
@@ -53,6 +54,7 @@ def deduplicated_table(lake: Lake) -> VersionedTable:
     return lake.versioned("history/deduplicated", columns, partition_by=["outcome"])
 
 
+@scratch_scope()
 def remove_redeliveries(lake: Lake, lines: DataFrame) -> None:
     """Set aside the lines that an earlier batch already delivered, noting its date.
 

@@ -6,13 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.cluster import concurrently, materialize
+from tillroll.cluster import concurrently
 from tillroll.errors import ReconciliationError
 from tillroll.functions.money import sum_or_zero
 from tillroll.operators.records import read_strictly, records
 from tillroll.plans.gold import build_gold, with_row_counts
 from tillroll.plans.silver import publish_raw_lines
 from tillroll.schema import BRONZE, PURCHASE, typed
+from tillroll.scratch import materialize, scratch_scope
 from tillroll.sources.archive import UploadArchive, arrival, daily_uploads, restore_landing
 from tillroll.sources.lake import Lake
 from tillroll.sources.landing import LandingFolder
@@ -31,6 +32,7 @@ def quarantine_table(lake: Lake) -> PartitionedTable:
     return lake.partitioned("screened/quarantine", columns)
 
 
+@scratch_scope()
 def screen_records(landing: LandingFolder, lake: Lake, batch_dates: Collection[date]) -> None:
     """Pass the dates' valid records on, typed, and set the others aside with their fault.
 

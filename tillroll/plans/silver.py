@@ -13,6 +13,7 @@ from tillroll.schema import PURCHASE
 from tillroll.sources import tables
 from tillroll.sources.archive import restore_landing
 from tillroll.sources.lake import Lake
+from tillroll.sources.layout import cluster_stored_rows
 
 _ENRICHED = (*PURCHASE, "total_amount", "day_of_week")
 
@@ -33,7 +34,8 @@ def publish_typed_lines(lake: Lake, lines: DataFrame, batch_dates: Collection[da
 
     Any of ``batch_dates`` that has no lines is an empty batch, and is cleared.
     """
-    lake.silver.replace(enrich(lines), batch_dates)
+    arranged = cluster_stored_rows(lines, "batch_date")
+    lake.silver.replace(enrich(arranged), batch_dates, clustered=True)
 
 
 def silver_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.cluster import concurrently, materialize
+from tillroll.cluster import concurrently
 from tillroll.functions.dates import calendar_day
 from tillroll.functions.money import sum_or_zero
-from tillroll.operators.consistency import ONE_DETAIL_PER_CODE, ONE_TIME_PER_INVOICE, RULES, Rule
+from tillroll.operators.consistency import (
+    ONE_DETAIL_PER_CODE,
+    ONE_TIME_PER_INVOICE,
+    RULES,
+    VIOLATION,
+    Rule,
+)
 from tillroll.operators.skew import lookup_join
 from tillroll.schema import DELIVERED_LINE
+from tillroll.scratch import materialize
 from tillroll.sources.lake import Lake
 from tillroll.sources.partitioned_table import PartitionedTable
 from tillroll.sources.tables import user_purchase
@@ -62,8 +69,7 @@ def triage_details(lines: DataFrame) -> DataFrame:
 
 def violations_table(lake: Lake) -> PartitionedTable:
     """The keys that break a rule within one batch."""
-    columns = {"check_name": "string", "key_value": "string", "distinct_values": "bigint"}
-    return lake.partitioned("quality/violations", {**columns, "batch_date": "date"})
+    return lake.partitioned("quality/violations", {**VIOLATION, "batch_date": "date"})
 
 
 def score_batches(lake: Lake, lines: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """An exact profile of the purchase columns, for testing the declared schema against the data."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,27 +13,25 @@ from tillroll.sources.tables import user_purchase
 def profile_columns(lines: DataFrame) -> DataFrame:
     """For each column its nulls, distinct values, commonest value's rows, extremes and width.
 
-    One scan counts the values of all columns, each in its own type; only the extremes become text.
+    Each column is tallied in its own type, from a scan of that column alone, so a columnar table
+    is read once in all. Only the extremes become text.
     """
-    # In each of these rows at most one column is not null.
-    values = lines.groupingSets([[name] for name in PURCHASE], *PURCHASE).count()
-    line_count = F.try_divide(sum_or_zero("count").cast("decimal(20,0)"), F.lit(len(PURCHASE)))
 
-    def profile(name: str) -> Column:
-        rows = F.when(F.col(name).isNotNull(), F.col("count"))
+    def profile(name: str) -> DataFrame:
+        rows, is_null = F.col("count"), F.col(name).isNull()
         width = F.max(F.length(name)) if name in TEXT_WIDTHS else F.lit(None).cast("int")
-        return F.struct(
+        tally = lines.groupBy(name).count()
+        return tally.agg(
             F.lit(name).alias("column_name"),
-            (line_count.cast("long") - sum_or_zero(rows)).alias("null_count"),
+            sum_or_zero(F.when(is_null, rows)).alias("null_count"),
             F.count(name).alias("distinct_count"),
-            F.coalesce(F.max(rows), F.lit(0)).alias("top_count"),
+            F.coalesce(F.max(F.when(~is_null, rows)), F.lit(0)).alias("top_count"),
             _as_text(name, F.min(name)).alias("min_value"),
             _as_text(name, F.max(name)).alias("max_value"),
             width.alias("max_length"),
         )
 
-    profiles = values.agg(F.array(*map(profile, PURCHASE)).alias("profiles"))
-    return profiles.select(F.inline("profiles"))
+    return reduce(DataFrame.union, map(profile, PURCHASE))
 
 
 def _as_text(name: str, value: Column) -> Column:

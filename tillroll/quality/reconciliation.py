@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.cluster import materialize
 from tillroll.functions.money import line_total, revenue, sum_or_zero
 from tillroll.operators.resends import latest_resends
 from tillroll.operators.skew import lookup_join
 from tillroll.schema import DELIVERED_LINE, DERIVED
+from tillroll.scratch import materialize
 from tillroll.sources.tables import purchase_resends, user_purchase
 
 

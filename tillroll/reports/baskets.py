@@ -6,9 +6,9 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.cluster import materialize
 from tillroll.operators import itemsets
 from tillroll.operators.skew import lookup_join
+from tillroll.scratch import materialize
 from tillroll.sources.tables import user_purchase
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.cluster import materialize
 from tillroll.functions.dates import calendar_day, month_start
 from tillroll.operators.ordered import with_nearest_value, with_running_totals
 from tillroll.operators.purchases import purchases, recency_frequency_spend
 from tillroll.operators.skew import lookup_join, repeat_rows
 from tillroll.schema import MONEY
+from tillroll.scratch import materialize
 from tillroll.sources.tables import user_purchase
 
 

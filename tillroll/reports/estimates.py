@@ -1,13 +1,13 @@
 """Fast answers from mergeable summaries whose size does not grow with the data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
 from tillroll.functions.money import revenue, sum_or_zero
 from tillroll.sources.lake import Lake
-from tillroll.sources.partitioned_table import PartitionedTable
 from tillroll.sources.tables import user_purchase
+from tillroll.sources.versioned_table import VersionedTable
 
 _COUNTED = {
     "customer_count": "customer_id",
@@ -19,22 +19,23 @@ _LOG2_REGISTERS = 14
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def sketches_table(lake: Lake) -> PartitionedTable:
+def sketches_table(lake: Lake) -> VersionedTable:
+    """One row of at most 48 KB for each batch date."""
     columns = {"line_count": "bigint", **dict.fromkeys(_COUNTED, "binary"), "batch_date": "date"}
-    return lake.partitioned("summaries/distinct_sketches", columns)
+    return lake.versioned("summaries/distinct_sketches", columns, key=["batch_date"])
 
 
 def store_sketches(lake: Lake, lines: DataFrame) -> None:
     """Replace, for each batch in the lines, its sketches of customers, invoices and products."""
 
-    def sketch(column: str):
+    def sketch(column: str) -> Column:
         # Sketches skip empty text, which is a value here, so they are fed hashes.
         hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
         return F.hll_sketch_agg(hashed, _LOG2_REGISTERS)
 
     sketches = (sketch(column).alias(name) for name, column in _COUNTED.items())
     daily = lines.groupBy("batch_date").agg(F.count("*").alias("line_count"), *sketches)
-    sketches_table(lake).replace(daily)
+    sketches_table(lake).merge(daily)
 
 
 def distinct_counts_by_month(lake: Lake) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.cluster import materialize
 from tillroll.functions.dates import month_start
 from tillroll.functions.money import revenue, sum_or_zero
 from tillroll.operators.components import connected_components
 from tillroll.operators.ordered import with_running_totals
 from tillroll.operators.prices import priced_lines, usual_prices
 from tillroll.operators.skew import lookup_join
+from tillroll.scratch import materialize
 from tillroll.sources.tables import user_purchase
 
 

@@ -13,9 +13,10 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.cluster import scratch_folder, small_frame
+from tillroll.cluster import small_frame
 from tillroll.operators.skew import lookup_join
 from tillroll.schema import BRONZE
+from tillroll.scratch import scratch_folder
 from tillroll.sources import tables
 from tillroll.sources.headed_files import PART_BYTES, write_headed_parts
 from tillroll.sources.landing import LandingFolder, batch_date_of

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources.landing import entry_name, in_first_block
+from tillroll.sources.layout import quick_listing
 
 _BEFORE_ALL_ROW_IDS = -(2**63)
 
@@ -16,7 +17,9 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     offset = F.when(in_first_block(), _BEFORE_ALL_ROW_IDS).otherwise(0)
     plus_kept = F.replace(entry_name(spark, folder), F.lit("+"), F.lit("%2B"))
-    return spark.read.text(folder, recursiveFileLookup=True).select(
+    with quick_listing(spark):
+        lines = spark.read.text(folder, recursiveFileLookup=True)
+    return lines.select(
         F.url_decode(plus_kept).alias("export_name"),
         F.col("_metadata.file_path").alias("part"),
         (F.monotonically_increasing_id() + offset).alias("line_id"),

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.cluster import estimated_bytes, materialize, shuffle_width, small_frame
+from tillroll.cluster import estimated_bytes, shuffle_width, small_frame
 from tillroll.operators.skew import lookup_join
-from tillroll.sources.partitioned_table import cluster_for_write
+from tillroll.scratch import materialize
+from tillroll.sources.layout import cluster_for_write
 from tillroll.sources.storage import Storage
 
 PART_BYTES = 16 * 1024 * 1024

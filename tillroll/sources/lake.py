@@ -6,8 +6,8 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from tillroll import schema
-from tillroll.cluster import scratch_folder
 from tillroll.schema import Columns
+from tillroll.scratch import scratch_folder
 from tillroll.sources.partitioned_table import PartitionedTable
 from tillroll.sources.versioned_table import VersionedTable
 

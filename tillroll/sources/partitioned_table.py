@@ -6,30 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
-from tillroll.cluster import estimated_bytes, small_frame
+from tillroll.cluster import small_frame
 from tillroll.errors import MissingBatchError
 from tillroll.schema import Columns, ddl
+from tillroll.sources.layout import cluster_for_write, quick_listing
 from tillroll.sources.storage import Storage
 
 Partition = date | int
 
-_SMALL_WRITE_BYTES = 32 * 1024 * 1024
-
-
-def cluster_for_write(rows: DataFrame, *partition_columns: str) -> DataFrame:
-    """Bring each partition's rows together so that it gets few files, and split large ones.
-
-    Adaptive rebalancing sizes tasks by their bytes, which is right for a large write but leaves
-    the hundreds of files of a small one to a single task. Small writes go by range instead.
-    """
-    if estimated_bytes(rows) > _SMALL_WRITE_BYTES:
-        return rows.hint("rebalance", *partition_columns)
-    hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, 16)
-    return rows.repartitionByRange(tasks, *partition_columns, F.xxhash64(*hashable))
-
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -59,7 +44,8 @@ class PartitionedTable:
         if not folders:
             return small_frame(self.spark, [], self.columns)
         reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.columns)
+        with quick_listing(self.spark):
+            return reader.parquet(*folders).select(*self.columns)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[Partition] = (), *, clustered: bool = False

@@ -6,6 +6,7 @@ read (``hdfs://``, ``s3a://``, ``file:``), and they touch names and headers only
 
 import uuid
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,23 @@ from pyspark.sql import SparkSession
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
+class TemporaryFolder(AbstractContextManager):
+    """A new folder under a random name, removed after its ``with`` block or with the application.
+
+    These folders are all that the library ever deletes.
+    """
+
+    def __init__(self, file_system, make_path, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._fs, self._made = file_system, make_path(self.path)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def __exit__(self, *_failure) -> None:
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)
+
+
 class Storage:
     """The file system that holds ``root``."""
 
@@ -66,12 +84,8 @@ class Storage:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a folder with a new, random name. It alone is removed when the application ends."""
-        folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-        self.make_folder(folder)
-        self._fs.deleteOnExit(self._path(folder))
-        return folder
+    def temporary_folder(self, parent: str, prefix: str) -> TemporaryFolder:
+        return TemporaryFolder(self._fs, self._path, parent, prefix)
 
     def create(self, path: str, text: str = "") -> None:
         """Write a small new file; fail if the name is taken."""

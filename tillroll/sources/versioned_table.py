@@ -9,14 +9,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.cluster import small_frame
 from tillroll.schema import Columns, ddl
-from tillroll.sources.partitioned_table import cluster_for_write
+from tillroll.sources.layout import cluster_for_write
 from tillroll.sources.storage import Storage
 
+Check = Callable[[DataFrame], None]
+
 _MARKER = "_LIVE"
 
 
@@ -42,9 +44,12 @@ class VersionedTable:
         of the table is not shuffled.
         """
         folders = self._live_folders()
-        layers = [self._read(folder).withColumn("_age", F.lit(age)) for age, folder in folders]
-        rows = reduce(DataFrame.union, layers or [small_frame(self.spark, [], self.columns)])
-        if narrow and folders:
+        if not folders:
+            return small_frame(self.spark, [], self.columns)
+        layers = map(self._read, folders)
+        aged = (layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(layers))
+        rows = reduce(DataFrame.union, aged)
+        if narrow:
             rows = narrow(rows)
         if len(folders) > 1:
             newest = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age")) == 1
@@ -56,13 +61,13 @@ class VersionedTable:
         folders = self._live_folders()
         if not folders:
             return None
-        return Storage(self.spark, self.path).first_line(f"{folders[0][1]}/{_MARKER}")
+        return Storage(self.spark, self.path).first_line(f"{folders[0]}/{_MARKER}")
 
     def replace(
         self,
         rows: DataFrame,
         *,
-        check: Callable[[DataFrame], None] | None = None,
+        check: Check | None = None,
         clustered: bool = False,
         note: str = "",
     ) -> None:
@@ -75,28 +80,35 @@ class VersionedTable:
             rows = cluster_for_write(rows, *self.partition_by)
         self._commit(rows, "full", note, check)
 
-    def merge(self, rows: DataFrame, *, removed: DataFrame | None = None, note: str = "") -> None:
-        """Insert or update ``rows`` by key and withdraw ``removed``; no key may occur twice."""
-        changes = rows.select(*self._declared())
+    def merge(self, rows: DataFrame, *, withdraw: Column | None = None, note: str = "") -> None:
+        """Insert or update ``rows`` by key, but remove the keys for which ``withdraw`` is true.
+
+        No key may occur twice. The rows are computed once, as a stream's micro-batch must be.
+        """
+        removed = F.when(F.lit(False) if withdraw is None else withdraw, True)
+        changes = rows.select(*self._declared(), removed.alias("_removed"))
         stored_folders = len(self._live_folders())
         if not stored_folders:
-            self.replace(changes, note=note)
+            self.replace(changes.where("_removed IS NULL"), note=note)
             return
-        if removed is not None:
-            withdrawals = removed.select(*self._declared(), F.lit(True).alias("_removed"))
-            changes = changes.unionByName(withdrawals, allowMissingColumns=True)
         self._commit(changes, "changes", note)
         if stored_folders >= self.changes_per_rewrite:
             self.replace(self.read(), note=note)
 
-    def _declared(self):
+    def superseded_folders(self) -> list[str]:
+        """The folders from before the last full write, which the table's owner may delete."""
+        names = Storage(self.spark, self.path).names(self.path)
+        oldest_live = min(self._live_folders(), default="")
+        return [folder for name in names if (folder := f"{self.path}/{name}") < oldest_live]
+
+    def _declared(self) -> list[Column]:
         return [F.col(name).cast(kind) for name, kind in self.columns.items()]
 
     def _read(self, folder: str) -> DataFrame:
         stored = {**self.columns, "_removed": "boolean"}
         return self.spark.read.schema(ddl(stored)).parquet(folder).select(*stored)
 
-    def _commit(self, rows: DataFrame, kind: str, note: str, check=None) -> None:
+    def _commit(self, rows: DataFrame, kind: str, note: str, check: Check | None = None) -> None:
         storage = Storage(self.spark, self.path)
         taken = [int(name.partition("-")[0]) for name in storage.names(self.path)]
         folder = f"{self.path}/{max(taken, default=0) + 1:010d}-{kind}"
@@ -106,8 +118,8 @@ class VersionedTable:
         storage.create(f"{folder}/{_MARKER}.new", note)
         storage.move(f"{folder}/{_MARKER}.new", f"{folder}/{_MARKER}")
 
-    def _live_folders(self) -> list[tuple[int, str]]:
-        """The folders that make up the table, numbered from the newest."""
+    def _live_folders(self) -> list[str]:
+        """The folders that make up the table, newest first."""
         storage = Storage(self.spark, self.path)
         folders = []
         for name in reversed(storage.names(self.path)):
@@ -115,4 +127,4 @@ class VersionedTable:
                 folders.append(f"{self.path}/{name}")
                 if name.endswith("-full"):
                     break
-        return list(enumerate(folders))
+        return folders

@@ -10,6 +10,7 @@ from tillroll.schema import MONEY
 from tillroll.sources.lake import Lake
 from tillroll.sources.versioned_table import VersionedTable
 from tillroll.streaming import runner
+from tillroll.streaming.replay import replay_purchases
 
 
 def hourly_revenue_table(lake: Lake) -> VersionedTable:
@@ -36,5 +37,6 @@ def maintain_hourly_revenue(
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all delivered lines, with restarts, and return revenue by hour and country."""
-    lake = runner.replay_purchases(spark, data_dir, maintain_hourly_revenue)
+    columns = ["invoice_date", "country", "quantity", "unit_price"]
+    lake = replay_purchases(spark, data_dir, maintain_hourly_revenue, columns)
     return hourly_revenue_table(lake).read()

@@ -10,8 +10,10 @@ from tillroll.sources.lake import Lake
 from tillroll.sources.partitioned_table import PartitionedTable
 from tillroll.streaming import runner
 from tillroll.streaming.novelty import first_sightings
+from tillroll.streaming.replay import replay_purchases
 
-INVOICE = typed("invoice_number", "invoice_date", "day_of_week")
+_KEY = ("invoice_number", "invoice_date")
+INVOICE = typed(*_KEY, "day_of_week")
 
 
 def all_invoices_table(lake: Lake) -> PartitionedTable:
@@ -24,7 +26,7 @@ def append_new_invoices(
     lines: DataFrame, lake: Lake, *, every: str | None = None
 ) -> StreamingQuery:
     """Append each combination of invoice number and time when it is first seen, and never again."""
-    unseen = first_sightings(lines.select("invoice_number", "invoice_date"))
+    unseen = first_sightings(lines.select(*_KEY))
 
     def apply(invoices: DataFrame, number: int) -> None:
         derived = {"day_of_week": day_of_week("invoice_date"), "micro_batch": F.lit(number)}
@@ -35,5 +37,5 @@ def append_new_invoices(
 
 def stream_distinct_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all delivered lines, with restarts, and return every distinct invoice and time."""
-    lake = runner.replay_purchases(spark, data_dir, append_new_invoices)
+    lake = replay_purchases(spark, data_dir, append_new_invoices, _KEY)
     return all_invoices_table(lake).read().select(*INVOICE)

@@ -1,16 +1,22 @@
 """Telling rows that a stream has never brought before from repeats."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch that first brings it. Needs update mode.
+    """Each distinct row once, in the micro-batch that first brings it.
 
-    A streaming ``dropDuplicates`` would send every copy of a row to the one task that remembers
-    it; an aggregate combines copies before the shuffle. In a stream ``current_timestamp`` is the
-    micro-batch's own logged time, so a row is new if it has only ever been seen at one.
+    Unlike a batch ``distinct``, a streaming ``dropDuplicates`` combines nothing before its shuffle
+    and would send every copy of a hot row to the one task that remembers it. Copies are therefore
+    first dropped within each Arrow batch.
     """
-    copies = stream.withColumn("_now", F.current_timestamp()).groupBy(*stream.columns)
-    seen = copies.agg((F.min("_now") == F.max("_now")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates()

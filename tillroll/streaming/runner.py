@@ -1,20 +1,15 @@
-"""Starting a stream, and feeding stored history through one."""
+"""Starting a stream whose progress is saved in the lake."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.batches import consecutive_runs
-from tillroll.schema import DELIVERED_LINE, ddl
-from tillroll.sources import tables
+from tillroll.cluster import session_defaults
+from tillroll.schema import DELIVERED_LINE, Columns, ddl
+from tillroll.scratch import scratch_scope
 from tillroll.sources.lake import Lake
 
-StreamJob = Callable[[DataFrame, Lake], StreamingQuery]
-
-INSTALMENTS = 3
-
 # State that is never expired outgrows the heap, so it is kept in RocksDB and saved as changes.
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,6 +19,11 @@ _DISK_STATE = {
 }
 
 
+def parquet_feed(spark: SparkSession, folder: str, columns: Columns = DELIVERED_LINE) -> DataFrame:
+    """A stream of the Parquet files that are added anywhere below a folder."""
+    return spark.readStream.schema(ddl(columns)).parquet(folder, recursiveFileLookup=True)
+
+
 def start(
     changes: DataFrame,
     lake: Lake,
@@ -39,40 +39,7 @@ def start(
     without, it works off what is there and ends. After a failure Spark hands over the last
     micro-batch again, so ``apply`` must be safe to repeat.
     """
-    writer = changes.writeStream.outputMode("update").foreachBatch(apply)
+    writer = changes.writeStream.outputMode("update").foreachBatch(scratch_scope()(apply))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(changes.sparkSession, _DISK_STATE if large_state else {}):
+    with session_defaults(changes.sparkSession, _DISK_STATE if large_state else {}):
         return writer.start(checkpointLocation=lake.path(f"progress/{name}"))
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that the session has not chosen itself, while a stream copies them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def line_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered lines as a stream, from a folder to which Parquet files are added."""
-    return spark.readStream.schema(ddl(DELIVERED_LINE)).parquet(folder)
-
-
-def replay(instalments: Iterable[DataFrame], lake: Lake, job: StreamJob) -> None:
-    """Add each instalment to a feed in turn, and run the job on from its checkpoint each time."""
-    feed = lake.path("feed")
-    for instalment in instalments:
-        instalment.write.mode("append").parquet(feed)
-        job(lake.spark.readStream.schema(instalment.schema).parquet(feed), lake).awaitTermination()
-
-
-def replay_purchases(spark: SparkSession, data_dir: str, job: StreamJob) -> Lake:
-    """A temporary lake after the job has streamed all delivered lines, oldest batches first."""
-    lake = Lake.temporary(spark)
-    replay(consecutive_runs(tables.user_purchase(spark, data_dir), INSTALMENTS), lake, job)
-    return lake

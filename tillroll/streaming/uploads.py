@@ -15,6 +15,7 @@ from tillroll.sources.lake import Lake
 from tillroll.sources.tables import UPLOAD
 from tillroll.sources.versioned_table import VersionedTable
 from tillroll.streaming import runner
+from tillroll.streaming.replay import INSTALMENTS, replay
 
 _DAILY_UPLOAD = {**UPLOAD, "batch_date": "date"}
 
@@ -58,9 +59,9 @@ def stream_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all archived uploads to gold; return each date's upload, row counts and revenue."""
     lake = Lake.temporary(spark)
     uploads = in_arrival_order(UploadArchive.open(spark, data_dir).uploads)
-    size = max(ceil(len(uploads) / runner.INSTALMENTS), 1)
-    instalments = (small_frame(spark, notices, UPLOAD) for notices in batched(uploads, size))
-    runner.replay(instalments, lake, lambda notices, lake: publish_uploads(notices, lake, data_dir))
+    size = max(ceil(len(uploads) / INSTALMENTS), 1)
+    instalments = [small_frame(spark, notices, UPLOAD) for notices in batched(uploads, size)]
+    replay(instalments, lake, lambda notices, lake: publish_uploads(notices, lake, data_dir))
 
     gold = read_gold(lake)
     return with_row_counts(

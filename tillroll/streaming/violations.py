@@ -4,32 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.cluster import materialize
-from tillroll.operators.consistency import RULES, is_violation
-from tillroll.operators.skew import lookup_join
+from tillroll.operators.consistency import RULES, VIOLATION, is_violation
 from tillroll.sources.lake import Lake
 from tillroll.sources.versioned_table import VersionedTable
 from tillroll.streaming import runner
 from tillroll.streaming.novelty import first_sightings
+from tillroll.streaming.replay import replay_purchases
 
 _KEY = ["check_name", "key_value"]
-_COLUMNS = {"check_name": "string", "key_value": "string", "distinct_values": "bigint"}
 
 
 def open_violations_table(lake: Lake) -> VersionedTable:
-    return lake.versioned("quality/open_violations", _COLUMNS, key=_KEY)
-
-
-def _value_counts_table(lake: Lake) -> VersionedTable:
-    """How many values every key has had, noted with the last micro-batch that is counted in."""
-    return lake.versioned("quality/value_counts", _COLUMNS, key=_KEY)
+    return lake.versioned("quality/open_violations", VIOLATION, key=_KEY)
 
 
 def track_violations(lines: DataFrame, lake: Lake, *, every: str | None = None) -> StreamingQuery:
     """Keep the list of keys that do not have exactly one value.
 
     A key that has only come with nulls is listed, and is withdrawn when its value arrives. The
-    stream remembers pairs of key and value one by one, so no key's values are ever held together.
+    stream remembers pairs of key and value one by one, and a count for each key, so a micro-batch
+    costs only as much as it brings and no key's values are ever held together.
     """
     pairs = [
         F.struct(
@@ -39,36 +33,25 @@ def track_violations(lines: DataFrame, lake: Lake, *, every: str | None = None)
         )
         for rule in RULES
     ]
-
-    def apply(new_pairs: DataFrame, number: int) -> None:
-        # Spark saves its state only when the micro-batch is read, so read even a repeated one.
-        gains = new_pairs.groupBy(*_KEY).agg(F.count("value").alias("gained"))
-        gains = materialize(gains, lake.spark)
-        if _value_counts_table(lake).note() != str(number):
-            _count_in(lake, gains, number)
-
-    unseen = first_sightings(lines.select(F.inline(F.array(*pairs))))
-    return runner.start(unseen, lake, "violations", apply, every=every, large_state=True)
-
-
-def _count_in(lake: Lake, gains: DataFrame, number: int) -> None:
-    counts = _value_counts_table(lake)
-    known = counts.read(lambda rows: lookup_join(rows, gains, _KEY, "left_semi", match_nulls=True))
-    updated = materialize(
-        known.unionByName(gains, allowMissingColumns=True)
+    counts = (
+        first_sightings(lines.select(F.inline(F.array(*pairs))))
         .groupBy(*_KEY)
         .agg(
-            F.sum(F.coalesce("distinct_values", "gained")).alias("distinct_values"),
-            F.bool_or(is_violation()).alias("was_open"),
+            F.count("value").alias("distinct_values"),
+            F.bool_or(F.col("value").isNull()).alias("came_with_null"),
         )
     )
-    settled = updated.where(F.col("was_open") & ~is_violation())
-    open_violations_table(lake).merge(updated.where(is_violation()), removed=settled)
-    # The counts go last: until they are stored, doing all of this again gives the same list.
-    counts.merge(updated, note=str(number))
+
+    def apply(changed: DataFrame, _number: int) -> None:
+        # A key that passes can have been listed before only if it once came without a value.
+        concerned = changed.where(is_violation() | F.col("came_with_null"))
+        open_violations_table(lake).merge(concerned, withdraw=~is_violation())
+
+    return runner.start(counts, lake, "violations", apply, every=every, large_state=True)
 
 
 def stream_quality_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all delivered lines, with restarts, and return the violations still open."""
-    lake = runner.replay_purchases(spark, data_dir, track_violations)
+    columns = [name for rule in RULES for name in (rule.key, rule.value)]
+    lake = replay_purchases(spark, data_dir, track_violations, columns)
     return open_violations_table(lake).read()

@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.cluster import materialize
 from tillroll.functions.dates import time_slot
 from tillroll.functions.money import revenue
 from tillroll.operators.skew import lookup_join
 from tillroll.schema import MONEY
+from tillroll.scratch import materialize
 from tillroll.sources.lake import Lake
 from tillroll.sources.versioned_table import VersionedTable
 from tillroll.streaming import runner
+from tillroll.streaming.replay import replay_purchases
 
 LONGEST_PAUSE_MINUTES = 30
 
+_NEEDED = ("customer_id", "invoice_date", "quantity", "unit_price")
 VISIT = {
     "customer_id": "bigint",
     "started_at": "timestamp_ntz",
@@ -42,8 +44,7 @@ def maintain_visits(lines: DataFrame, lake: Lake, *, every: str | None = None) -
             _merge_spells(table, materialize(_spells(new_lines), lake.spark), number)
 
     usable = lines.dropna(subset=["customer_id", "invoice_date"])
-    needed = usable.select("customer_id", "invoice_date", "quantity", "unit_price")
-    return runner.start(needed, lake, "visits", apply, every=every)
+    return runner.start(usable.select(*_NEEDED), lake, "visits", apply, every=every)
 
 
 def _spells(lines: DataFrame) -> DataFrame:
@@ -85,9 +86,10 @@ def _merge_spells(table: VersionedTable, spells: DataFrame, number: int) -> None
         F.bool_and("is_stored").alias("is_unchanged"),
     )
     absorbed = pieces.where(F.col("is_stored") & (F.col("started_at") != F.col("visit_start")))
-    table.merge(visits.where(~F.col("is_unchanged")), removed=absorbed, note=str(number))
+    changes = visits.where(~F.col("is_unchanged")).unionByName(absorbed, allowMissingColumns=True)
+    table.merge(changes, withdraw=F.col("is_stored"), note=str(number))
 
 
 def stream_customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all delivered lines, with restarts, and return every customer's visits."""
-    return visits_table(runner.replay_purchases(spark, data_dir, maintain_visits)).read()
+    return visits_table(replay_purchases(spark, data_dir, maintain_visits, _NEEDED)).read()
