@@ -16,7 +16,8 @@ ODD_VALUES = {
     "stock_code": [None, "", "A", "a", "A ", "\N{GRINNING FACE}", "\N{REPLACEMENT CHARACTER}"],
     "detail": [
         *(None, "", " ", "NULL", r"\N", r"\\N", '"', '""', "\\", "#1", ",", "a\nb", "a\r\nb", "\r"),
-        *("Tin  Box ", "tin box", "TIN BOXES", "TIN\tBOX", "CAFÉ 茶", "CAFE\N{COMBINING ACUTE ACCENT}"),
+        *("Tin  Box ", "tin box", "TIN BOXES", "TIN\tBOX"),
+        *("CAFÉ 茶", "CAFE\N{COMBINING ACUTE ACCENT}"),
     ],
     "quantity": [None, 0, 1, 3, 3, -1, -2, 50_000],
     "invoice_date": [

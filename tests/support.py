@@ -36,7 +36,8 @@ def line(**changes) -> dict:
 
 
 def frame(spark, lines):
-    return small_frame(spark, ([row[name] for name in DELIVERED_LINE] for row in lines), DELIVERED_LINE)
+    values = ([row[name] for name in DELIVERED_LINE] for row in lines)
+    return small_frame(spark, values, DELIVERED_LINE)
 
 
 def record(**changes) -> str:

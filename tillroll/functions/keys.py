@@ -1,9 +1,8 @@
 """Surrogate keys."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructType
 
 
 def random_id() -> Column:
@@ -11,15 +10,16 @@ def random_id() -> Column:
     return F.uuid()
 
 
-def content_digest(columns: Iterable[str]) -> Column:
-    """128 bits of SHA-256 over the named columns, as hexadecimal text.
+def content_digest(schema: StructType) -> Column:
+    """128 bits of SHA-256 over the columns of a schema, as hexadecimal text.
 
     Each value is preceded by its column's name and its own length, so null differs from empty text
     and no two rows can be confused by where a field ends. The order of the columns and the
     presence of columns that are null make no difference.
     """
     parts = []
-    for name in sorted(columns):
-        text = F.col(name).cast("string")
+    for name in sorted(schema.names):
+        is_map = isinstance(schema[name].dataType, MapType)
+        text = F.to_json(name) if is_map else F.col(name).cast("string")
         parts.append(F.concat(F.lit(f"{name}:"), F.octet_length(text), F.lit(":"), text))
     return F.substring(F.sha2(F.concat_ws("|", *parts), 256), 1, 32)

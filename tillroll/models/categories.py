@@ -40,7 +40,8 @@ def learn_categories(lines: DataFrame, categories: int = 16) -> DataFrame:
     offsets = products.withColumns({axis: F.col(axis) - centre[axis] for axis in _AXES})
     offsets = offsets.withColumn("length", F.sqrt(sum(F.col(axis) ** 2 for axis in _AXES)))
     direction = [F.coalesce(F.try_divide(axis, "length"), F.lit(0.0)) for axis in _AXES]
-    return with_clusters(offsets, direction, categories, "category").select("stock_code", "category")
+    clustered = with_clusters(offsets, direction, categories, "category")
+    return clustered.select("stock_code", "category")
 
 
 def label_categories(lines: DataFrame, assigned: DataFrame) -> DataFrame:

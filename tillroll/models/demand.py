@@ -74,7 +74,8 @@ def fit_elasticities(lines: DataFrame, min_lines: int = 30) -> DataFrame:
         F.regr_intercept(quantity, price).alias("intercept"),
         (F.min("unit_price") < F.max("unit_price")).alias("price_varies"),
     )
-    return fits.where((F.col("line_count") >= min_lines) & F.col("price_varies")).drop("price_varies")
+    is_fit = (F.col("line_count") >= min_lines) & F.col("price_varies")
+    return fits.where(is_fit).drop("price_varies")
 
 
 def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

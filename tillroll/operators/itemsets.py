@@ -15,12 +15,6 @@ from tillroll.scratch import materialize
 TILE_SIZE = 500
 
 
-def frequent_items(contents: DataFrame, min_baskets: int) -> DataFrame:
-    """The items in at least ``min_baskets`` baskets, with their ``basket_count``."""
-    counts = contents.groupBy("item").agg(F.count("*").alias("basket_count"))
-    return counts.where(F.col("basket_count") >= min_baskets)
-
-
 def frequent_pairs(contents: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """The pairs ``a < b`` that share at least ``min_baskets`` baskets, with their ``basket_count``.
 
@@ -32,7 +26,8 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_size: int = TILE_
     """
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     large_sizes = materialize(sizes.where(F.col("size") > tile_size))
-    if large_sizes.isEmpty():
+    large_count = large_sizes.count()
+    if not large_count:
         return _tally(_pairs_in_tiles(contents, F.lit(1))).where(_reaches(min_baskets))
 
     small = lookup_join(contents, large_sizes, ["basket"], "left_anti")
@@ -43,7 +38,8 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_size: int = TILE_
 
     proposing = small.unionByName(large.join(deferred, ["basket", "item"], "left_anti"), True)
     tiles = F.coalesce(F.ceil(F.col("size") / tile_size), F.lit(1))
-    candidates = materialize(_tally(_pairs_in_tiles(proposing, tiles)))
+    proposed = _tally(_pairs_in_tiles(proposing, tiles))
+    candidates = materialize(proposed.where(_reaches(min_baskets - large_count)))
 
     def looked_up(one: str, other: str) -> DataFrame:
         probes = lookup_join(candidates.select("a", "b"), deferred.toDF("basket", one), [one])

@@ -47,8 +47,25 @@ def lookup_join(
     return _join(rows, lookup, [*keys, "_salt"], how, match_nulls).drop("_salt")
 
 
+def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, into: str) -> DataFrame:
+    """Add, as ``into``, the least ``value`` among the rows with the same keys, nulls being equal.
+
+    Ordinary groups go through a window, which shuffles them once. The rows of the few hot groups
+    are not shuffled at all: their minimum is aggregated apart and looked up.
+    """
+    # Leading with the fingerprint lets the window sort on one number and not on all the keys.
+    minimum = F.min(value).over(Window.partitionBy(F.xxhash64(*keys), *keys))
+    is_hot = _is_hot_key(rows, keys, shuffle_width(rows.sparkSession))
+    if is_hot is None:
+        return rows.withColumn(into, minimum)
+    hot = rows.where(is_hot)
+    minima = hot.groupBy(*keys).agg(F.min(value).alias(into))
+    ordinary = rows.where(~is_hot).withColumn(into, minimum)
+    return ordinary.unionByName(lookup_join(hot, minima, keys, match_nulls=True))
+
+
 def _is_hot_key(rows: DataFrame, keys: Sequence[str], width: int) -> Column | None:
-    """A test for keys with over half of a task's share of rows, found in one shuffle-free pass."""
+    """A test for keys with over half of a task's share of rows, from one sketch for each task."""
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     frequent = F.expr(f"approx_top_k(fingerprint, {min(2 * width, _MOST_HOT_KEYS)})")
     total, top = rows.select(fingerprint.alias("fingerprint")).agg(F.count("*"), frequent).first()

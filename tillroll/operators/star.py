@@ -42,7 +42,7 @@ def sales(silver: DataFrame, key: SalesKey = "random") -> DataFrame:
     if key != "stable":
         raise ValueError(f"a sales key is 'random' or 'stable', not {key!r}")
     distinct = facts.groupBy(*facts.columns).count()
-    copies = repeat_rows(distinct.withColumn("id", content_digest(facts.columns)))
+    copies = repeat_rows(distinct.withColumn("id", content_digest(facts.schema)))
     return copies.select(F.concat_ws("-", "id", "copy").alias("id"), *facts.columns)
 
 

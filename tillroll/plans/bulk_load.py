@@ -11,24 +11,32 @@ from tillroll.sources.export_folder import read_export_lines
 
 PURCHASE_TABLE = "retail.user_purchase"
 
+# The property of a table that was made for a trial load, and whose files are temporary.
+_TRIAL = "tillroll.trial"
 
-def create_purchase_table(spark: SparkSession, location: str, table: str = PURCHASE_TABLE) -> None:
-    """Make ``table`` the declared purchase table over the Parquet files in ``location``.
 
-    Its namespace is created if need be. A table of that name that already exists is pointed at
-    the location; the files that it had are left where they are.
-    """
+def create_purchase_table(spark: SparkSession, location: str, table: str = PURCHASE_TABLE) -> None:
+    """Declare ``table``, and its namespace, over the Parquet files in ``location`` if need be."""
     namespace, _, _ = table.rpartition(".")
     if namespace:
         spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
     columns = {**PURCHASE, **{name: f"varchar({width})" for name, width in TEXT_WIDTHS.items()}}
-    if spark.catalog.tableExists(table):
-        statement = "ALTER TABLE IDENTIFIER(:table) SET LOCATION :location"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({ddl(columns)})"
+        " USING parquet LOCATION :location",
+        {"table": table, "location": location},
+    )
+
+
+def _start_trial_table(spark: SparkSession, location: str) -> None:
+    """An empty purchase table. That of an earlier trial gives way; a real one is never touched."""
+    if not spark.catalog.tableExists(PURCHASE_TABLE):
+        create_purchase_table(spark, location)
+        spark.sql(f"ALTER TABLE {PURCHASE_TABLE} SET TBLPROPERTIES ('{_TRIAL}' = 'true')")
+    elif _TRIAL in dict(spark.sql(f"SHOW TBLPROPERTIES {PURCHASE_TABLE}").collect()):
+        spark.sql(f"ALTER TABLE {PURCHASE_TABLE} SET LOCATION :location", {"location": location})
     else:
-        statement = (
-            f"CREATE TABLE IDENTIFIER(:table) ({ddl(columns)}) USING parquet LOCATION :location"
-        )
-    spark.sql(statement, {"table": table, "location": location})
+        raise ValueError(f"{PURCHASE_TABLE} is in use; append to it with load_exports")
 
 
 def load_exports(spark: SparkSession, folder: str, table: str = PURCHASE_TABLE) -> DataFrame:
@@ -45,9 +53,9 @@ def load_exports(spark: SparkSession, folder: str, table: str = PURCHASE_TABLE)
 
 
 def typed_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all archived exports into an empty ``retail.user_purchase`` and return the table."""
+    """A trial load of all archived exports into a new ``retail.user_purchase``; returns it."""
     folder = scratch_folder(spark, "bulk-load")
-    create_purchase_table(spark, f"{folder}/user_purchase")
+    _start_trial_table(spark, f"{folder}/user_purchase")
     refused = load_exports(spark, restore_exports(tables.export_lines(spark, data_dir)))
     refused.write.json(f"{folder}/refused")
     return spark.table(PURCHASE_TABLE)

@@ -59,6 +59,18 @@ def update_country_history(lake: Lake, lines: DataFrame) -> None:
     """
     sightings, periods = _sightings_table(lake), periods_table(lake)
     incoming = materialize(lines.select(*_SIGHTING).dropna().distinct())
+    if periods.exists():
+        changes = _changed_periods(periods, sightings, incoming)
+        periods.merge(changes, withdraw=F.col("gone"))
+    else:
+        periods.replace(country_periods(incoming))
+    sightings.merge(incoming)
+
+
+def _changed_periods(
+    periods: VersionedTable, sightings: VersionedTable, incoming: DataFrame
+) -> DataFrame:
+    """The redrawn periods, and marked as ``gone`` the stored ones that no longer begin."""
     earliest = materialize(incoming.groupBy(*_CUSTOMER).agg(F.min("invoice_date").alias("since")))
 
     def with_since(rows: DataFrame) -> DataFrame:
@@ -76,8 +88,7 @@ def update_country_history(lake: Lake, lines: DataFrame) -> None:
     redrawn = materialize(country_periods(incoming.union(later).union(running)))
 
     gone = reopened.join(redrawn, list(periods.key), "left_anti").withColumn("gone", F.lit(True))
-    periods.merge(redrawn.unionByName(gone, allowMissingColumns=True), withdraw=F.col("gone"))
-    sightings.merge(incoming)
+    return redrawn.unionByName(gone, allowMissingColumns=True)
 
 
 def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tillroll.functions.money import revenue
 from tillroll.operators import exports
 from tillroll.operators.records import read_loosely, records
 from tillroll.operators.resends import lines_in_force
-from tillroll.operators.skew import lookup_join
+from tillroll.operators.skew import with_group_minimum
 from tillroll.operators.star import enrich
 from tillroll.plans.silver import publish_typed_lines
 from tillroll.schema import DELIVERED_LINE, PURCHASE, SILVER, typed
@@ -60,15 +60,9 @@ def remove_redeliveries(lake: Lake, lines: DataFrame) -> None:
 
     Copies within a line's first batch all stay, because an item can be keyed twice.
     """
-    redelivered = (
-        lines.groupBy(*PURCHASE)
-        .agg(F.min("batch_date").alias("first_batch"), F.max("batch_date").alias("last_batch"))
-        .where(F.col("first_batch") < F.col("last_batch"))
-    )
-    dated = lookup_join(lines, redelivered, list(PURCHASE), "left", match_nulls=True)
+    dated = with_group_minimum(lines, list(PURCHASE), "batch_date", "first_batch")
     outcome = F.when(F.col("first_batch") < F.col("batch_date"), "removed").otherwise("kept")
-    marks = {"first_batch": F.coalesce("first_batch", "batch_date"), "outcome": outcome}
-    deduplicated_table(lake).replace(dated.withColumns(marks), clustered=True)
+    deduplicated_table(lake).replace(dated.withColumn("outcome", outcome), clustered=True)
 
 
 def unified_table(lake: Lake) -> VersionedTable:

@@ -6,7 +6,8 @@ WITH moments AS (
 ),
 moves AS (
     SELECT * FROM moments
-    QUALIFY country IS DISTINCT FROM lag(country) OVER (PARTITION BY customer_id ORDER BY valid_from)
+    QUALIFY country IS DISTINCT FROM
+        lag(country) OVER (PARTITION BY customer_id ORDER BY valid_from)
 )
 SELECT customer_id, valid_from,
        lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to,

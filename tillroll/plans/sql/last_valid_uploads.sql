@@ -12,5 +12,6 @@ published AS (
 )
 SELECT batch_date, upload_id AS published_upload, refused_uploads,
        coalesce(sales_rows, 0) AS sales_rows, coalesce(revenue, 0) AS revenue
-FROM (SELECT batch_date, count(*) FILTER (NOT accepted) AS refused_uploads FROM uploads GROUP BY ALL)
+FROM (SELECT batch_date, count(*) FILTER (NOT accepted) AS refused_uploads
+      FROM uploads GROUP BY ALL)
 LEFT JOIN published USING (batch_date)

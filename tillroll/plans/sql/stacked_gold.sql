@@ -6,7 +6,8 @@ FROM (SELECT 'sales' AS gold_table, batch_date, invoice_number, stock_code, deta
              unit_price, customer_id, total_amount
       FROM silver
       UNION ALL BY NAME
-      SELECT DISTINCT 'invoices' AS gold_table, batch_date, invoice_number, invoice_date, day_of_week
+      SELECT DISTINCT 'invoices' AS gold_table, batch_date, invoice_number, invoice_date,
+                      day_of_week
       FROM silver
       UNION ALL BY NAME
       SELECT DISTINCT 'customers' AS gold_table, batch_date, customer_id, country

@@ -1,8 +1,9 @@
 """Where two views of the same lines disagree: resends, naive star joins and floating point."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.cluster import concurrently
 from tillroll.functions.money import line_total, revenue, sum_or_zero
 from tillroll.operators.resends import latest_resends
 from tillroll.operators.skew import lookup_join
@@ -27,34 +28,37 @@ def compare_resends(first_deliveries: DataFrame, resends: DataFrame) -> DataFram
 def audit_star_joins(lines: DataFrame) -> DataFrame:
     """For each batch, the sales that inner joins to both daily dimensions would lose or multiply.
 
-    The dimensions' keys are not unique. The joins are sized from how many rows each key has in
-    its dimension, and are never carried out.
+    The dimensions' keys are not unique. The joins are sized, never carried out: a key that is not
+    null has one row in its dimension unless it is among the few ambiguous ones.
     """
-    attributes = {"invoice_number": "invoice_date", "customer_id": "country"}
-    sales = materialize(lines.groupBy("batch_date", *attributes, *attributes.values()).count())
-
-    def rows_per_key(key: str, into: str) -> DataFrame:
-        dimension = sales.dropna(subset=[key]).select("batch_date", key, attributes[key]).distinct()
-        return dimension.groupBy("batch_date", key).agg(F.count("*").alias(into))
-
-    invoices = rows_per_key("invoice_number", "invoice_rows")
-    customers = rows_per_key("customer_id", "customer_rows")
-    matched = lookup_join(sales, invoices, ["batch_date", "invoice_number"], "left")
-    matched = lookup_join(matched, customers, ["batch_date", "customer_id"], "left")
-    matches = F.coalesce(F.col("invoice_rows") * F.col("customer_rows"), F.lit(0))
-    rows = F.col("count")
-    outcome = matched.groupBy("batch_date").agg(
+    dimensions = {"invoice_number": "invoice_date", "customer_id": "country"}
+
+    def ambiguous(key: str) -> DataFrame:
+        rows = lines.dropna(subset=[key]).select("batch_date", key, dimensions[key]).distinct()
+        counts = rows.groupBy("batch_date", key).agg(F.count("*").alias(f"{key}_rows"))
+        return counts.where(F.col(f"{key}_rows") > 1)
+
+    def matches_of(key: str) -> Column:
+        return F.when(F.col(key).isNull(), 0).otherwise(F.coalesce(f"{key}_rows", F.lit(1)))
+
+    steps = [lines.groupBy("batch_date", *dimensions).count(), *map(ambiguous, dimensions)]
+    sales, invoices, customers = concurrently(lines.sparkSession, materialize, steps)
+    sales = lookup_join(sales, customers, ["batch_date", "customer_id"], "left")
+    sales = lookup_join(sales, invoices, ["batch_date", "invoice_number"], "left")
+
+    rows, matches = F.col("count"), matches_of("invoice_number") * matches_of("customer_id")
+    outcome = sales.groupBy("batch_date").agg(
         F.sum(rows).alias("sales_rows"),
         F.sum(rows * matches).alias("joined_rows"),
         sum_or_zero(F.when(matches == 0, rows)).alias("lost_rows"),
         sum_or_zero(F.when(matches > 1, rows)).alias("multiplied_rows"),
     )
     keys = invoices.unionByName(customers, allowMissingColumns=True)
-    ambiguous = keys.groupBy("batch_date").agg(
-        F.count_if(F.col("invoice_rows") > 1).alias("ambiguous_invoices"),
-        F.count_if(F.col("customer_rows") > 1).alias("ambiguous_customers"),
+    key_counts = keys.groupBy("batch_date").agg(
+        F.count("invoice_number").alias("ambiguous_invoices"),
+        F.count("customer_id").alias("ambiguous_customers"),
     )
-    return outcome.join(ambiguous, "batch_date", "left").fillna(0)
+    return outcome.join(key_counts, "batch_date", "left").fillna(0)
 
 
 def compare_line_totals(lines: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ def _narrowest_type(text: Column) -> Column:
         .otherwise(_DOUBLE)
     )
     is_time = has_form(text, YEAR_FIRST_TIME) & text.try_cast("timestamp_ntz").isNotNull()
-    return F.when(has_form(text, DECIMAL_NUMBER), number).when(is_time, _TIMESTAMP).otherwise(_STRING)
+    is_number = has_form(text, DECIMAL_NUMBER)
+    return F.when(is_number, number).when(is_time, _TIMESTAMP).otherwise(_STRING)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH rivals AS (
     SELECT stock_code, detail, count(*) AS line_count,
-           first(detail) OVER (PARTITION BY stock_code ORDER BY count(*) DESC, detail) AS main_detail
+           first(detail) OVER (PARTITION BY stock_code ORDER BY count(*) DESC, detail)
+               AS main_detail
     FROM user_purchase
     WHERE stock_code IS NOT NULL AND detail IS NOT NULL
     GROUP BY stock_code, detail
@@ -10,7 +11,8 @@ tidied AS (
     SELECT *,
            regexp_extract_all(regexp_replace(trim(lower(detail), ' '), ' +', ' ', 'g'), '(?s).')
                AS one,
-           regexp_extract_all(regexp_replace(trim(lower(main_detail), ' '), ' +', ' ', 'g'), '(?s).')
+           regexp_extract_all(
+               regexp_replace(trim(lower(main_detail), ' '), ' +', ' ', 'g'), '(?s).')
                AS other,
            list_distinct(one || other) AS alphabet
     FROM rivals

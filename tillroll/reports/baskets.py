@@ -12,31 +12,46 @@ from tillroll.scratch import materialize
 from tillroll.sources.tables import user_purchase
 
 
-def _basket_contents(lines: DataFrame) -> tuple[DataFrame, int]:
-    """One row for each basket and product in it, and the number of baskets."""
+def _basket_contents(lines: DataFrame) -> DataFrame:
+    """One row for each basket and product in it."""
     sold = lines.where("quantity > 0").select("invoice_number", "stock_code").dropna()
-    contents = materialize(sold.toDF("basket", "item").distinct())
-    return contents, contents.select("basket").distinct().count()
+    return materialize(sold.toDF("basket", "stock_code").distinct())
+
+
+def _basket_total(contents: DataFrame) -> int:
+    return contents.select("basket").distinct().count()
+
+
+def _common_products(contents: DataFrame, min_baskets: int) -> tuple[DataFrame, DataFrame]:
+    """The products in at least ``min_baskets`` baskets, and the baskets' contents among them.
+
+    Each is given a number, its ``item``, because pairs of numbers are cheaper to count than texts.
+    """
+    counts = contents.groupBy("stock_code").agg(F.count("*").alias("baskets"))
+    common = counts.where(F.col("baskets") >= min_baskets)
+    products = materialize(common.withColumn("item", F.monotonically_increasing_id()))
+    return products, lookup_join(contents, products, ["stock_code"]).select("basket", "item")
 
 
 def product_pairs(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` baskets, with confidence and lift."""
-    contents, basket_total = _basket_contents(lines)
-    products = materialize(itemsets.frequent_items(contents, min_baskets))
-    common = lookup_join(contents, products, ["item"], "left_semi")
-    pairs = materialize(itemsets.frequent_pairs(common, min_baskets))
+    contents = _basket_contents(lines)
+    products, common = _common_products(contents, min_baskets)
+    pairs = materialize(itemsets.frequent_pairs(materialize(common), min_baskets))
     for side in ("a", "b"):
-        pairs = lookup_join(pairs, products.toDF(side, f"baskets_{side}"), [side])
+        named = products.select("item", F.struct("stock_code", "baskets"))
+        pairs = lookup_join(pairs, named.toDF(side, f"product_{side}"), [side])
 
+    first, second = F.least("product_a", "product_b"), F.greatest("product_a", "product_b")
     shared = F.col("basket_count")
-    expected = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    expected = first["baskets"].cast("double") * second["baskets"]
     return pairs.select(
-        F.col("a").alias("code_a"),
-        F.col("b").alias("code_b"),
+        first["stock_code"].alias("code_a"),
+        second["stock_code"].alias("code_b"),
         shared,
-        (shared / F.col("baskets_a")).alias("confidence_a"),
-        (shared / F.col("baskets_b")).alias("confidence_b"),
-        (shared.cast("double") * basket_total / expected).alias("lift"),
+        (shared / first["baskets"]).alias("confidence_a"),
+        (shared / second["baskets"]).alias("confidence_b"),
+        (shared.cast("double") * _basket_total(contents) / expected).alias("lift"),
     )
 
 
@@ -44,12 +59,17 @@ def product_sets(
     lines: DataFrame, min_baskets: int = 10, min_support: Fraction = Fraction(1, 1000)
 ) -> DataFrame:
     """All sets of two or more products that reach both a number and a share of the baskets."""
-    contents, basket_total = _basket_contents(lines)
+    contents = _basket_contents(lines)
+    basket_total = _basket_total(contents)
     needed = max(min_baskets, ceil(min_support * basket_total))
-    products = itemsets.frequent_items(contents, needed)
-    common = materialize(lookup_join(contents, products, ["item"], "left_semi"))
-    return itemsets.frequent_sets(common, needed).select(
-        F.col("items").alias("stock_codes"),
+    products, common = _common_products(contents, needed)
+    sets = itemsets.frequent_sets(materialize(common), needed)
+
+    members = lookup_join(sets.withColumn("item", F.explode("items")), products, ["item"])
+    codes = F.sort_array(F.collect_list("stock_code")).alias("stock_codes")
+    named = members.groupBy("items", "basket_count").agg(codes)
+    return named.select(
+        "stock_codes",
         F.size("items").alias("set_size"),
         "basket_count",
         (F.col("basket_count") / basket_total).alias("support"),

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.cluster import concurrently
 from tillroll.functions.dates import calendar_day, day_of_week, month_start
 from tillroll.functions.money import revenue
 from tillroll.operators.skew import lookup_join
 from tillroll.operators.star import enrich, star_schema
 from tillroll.schema import MONEY
+from tillroll.scratch import materialize
 from tillroll.sources.tables import user_purchase
 
 # By grouping id: the first bit is set where countries are added up, the second where months are.
@@ -28,8 +30,12 @@ def revenue_cube(sales: DataFrame, invoices: DataFrame, customers: DataFrame) ->
     orders = sales.groupBy(*invoice, "customer_id").agg(
         F.count("*").alias("line_count"), F.sum("total_amount").alias("revenue")
     )
+    steps = [orders, months, countries]
+    orders, months, countries = concurrently(sales.sparkSession, materialize, steps)
     dated = lookup_join(orders, months, invoice, "left")
-    placed = lookup_join(dated, countries, customer, "left")
+    # Summed up again, even the busiest account has only one row a month in each batch.
+    spending = dated.groupBy(*customer, "sale_month").agg(*totals)
+    placed = spending.join(countries, customer, "left")
     cube = placed.cube("country", "sale_month").agg(F.grouping_id().alias("grain"), *totals)
     grain = F.lit(_GRAINS)[F.col("grain").cast("int")].alias("grain")
     return cube.select(grain, "country", "sale_month", "line_count", "revenue")

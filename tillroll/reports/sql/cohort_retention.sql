@@ -5,7 +5,8 @@ WITH members AS (
     FROM ({{operators/purchases}})
 ),
 sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM members GROUP BY ALL)
-SELECT cohort_month, CAST(date_diff('month', cohort_month, invoice_date) AS INTEGER) AS months_since,
+SELECT cohort_month,
+       CAST(date_diff('month', cohort_month, invoice_date) AS INTEGER) AS months_since,
        count(DISTINCT customer_id) AS active_customers, cohort_size,
        active_customers / cohort_size AS retention
 FROM members JOIN sizes USING (cohort_month)

@@ -12,17 +12,28 @@ _SETTINGS = {
 
 _ONE_MACHINE_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    # Opening a local file is cheap, so even a table of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
     # Listing a year of local partitions is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.ui.showConsoleProgress": "false",
+    # Without its native library Hadoop starts a process for every local file that it makes or
+    # renames. These leave out the checksum files, and the link checks in streams' checkpoints.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The session for ``master``, or for whatever ``spark-submit`` was given."""
     builder = SparkSession.builder.appName("tillroll").config(map=_SETTINGS)
     if master:
         builder = builder.master(master)
         if master.startswith("local"):
             builder = builder.config(map=_ONE_MACHINE_SETTINGS)
-    return builder.config(map=dict(settings)).getOrCreate()
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -37,6 +37,9 @@ class VersionedTable:
     partition_by: Sequence[str] = ()
     changes_per_rewrite: int = 16
 
+    def exists(self) -> bool:
+        return bool(self._live_folders())
+
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows; none if the table was never written.
 
