@@ -14,8 +14,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED_TEXT = '(?:[^"]++|"")*+'
-_COMMA_AND_FIELD = f',((?:"{_QUOTED_TEXT})?+[^,]*+)'
+# A comma, the quoted text of the field after it if there is any, and the rest of that field.
+_COMMA_AND_FIELD = ',(?:"((?:[^"]++|"")*+)"?)?+([^,]*+)'
+_DOUBLED_QUOTE_OR_REST = r'"(")|\r([^\n]*+)(?:\n\z)?'
 
 
 def is_blank(text: Column | str) -> Column:
@@ -25,15 +26,11 @@ def is_blank(text: Column | str) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The line's fields as an array, without their enclosing quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
-    unquoted = F.transform(with_quotes, _unquote)
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.regexp_replace(field, f'^"({_QUOTED_TEXT})"?', "$1")
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
+    # A line holds no line breaks, so they are free to mark where quoted text and fields end.
+    # Unquoting field by field would take a lambda, which keeps Spark from generating code.
+    marked = F.regexp_replace(F.concat(F.lit(","), line), _COMMA_AND_FIELD, "$1\r$2\n")
+    unquoted = F.regexp_replace(marked, _DOUBLED_QUOTE_OR_REST, "$1$2")
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
 def field_at(fields: Column | str, position: Column | int) -> Column:

@@ -48,19 +48,9 @@ def bind_by_name(records: DataFrame, header_lines: Collection[str]) -> DataFrame
     with different columns share one schema; it is null where a file has none.
     """
 
-    def positions(header_line: str) -> Column:
-        names = header_names(header_line)
+    def positions(names: list[str]) -> list[int]:
         found = [names.index(name) if name in names else _ABSENT for name in PURCHASE]
-        return F.lit([*found, 0 if names[:1] == [""] else _ABSENT])
-
-    def extras(header_line: str) -> Column:
-        names = header_names(header_line)
-        entries = [
-            part
-            for name in extra_names(header_line)
-            for part in (F.lit(name), field_at("fields", names.index(name)))
-        ]
-        return F.create_map(*entries) if entries else F.lit(None).cast(SILVER["extras"])
+        return [*found, 0 if names[:1] == [""] else _ABSENT]
 
     split = records.withColumns(
         {
@@ -72,7 +62,21 @@ def bind_by_name(records: DataFrame, header_lines: Collection[str]) -> DataFrame
         name: field_at("fields", F.col("positions")[slot])
         for slot, name in enumerate([*PURCHASE, "row_index"])
     }
-    return split.withColumns(text | {"extras": _by_header(header_lines, extras)}).drop("positions")
+    return split.withColumns(text | {"extras": _extras(header_lines)}).drop("positions")
+
+
+def _extras(header_lines: Collection[str]) -> Column:
+    extras = F.lit(None).cast(SILVER["extras"])
+    for header_line in sorted(filter(extra_names, set(header_lines))):
+        names = header_names(header_line)
+        entries = [
+            part
+            for name in extra_names(header_line)
+            for part in (F.lit(name), field_at("fields", names.index(name)))
+        ]
+        has_header = F.col("header_line") == header_line
+        extras = F.when(has_header, F.create_map(*entries)).otherwise(extras)
+    return extras
 
 
 def read_loosely(records: DataFrame, header_lines: Collection[str]) -> DataFrame:
@@ -84,12 +88,10 @@ def read_loosely(records: DataFrame, header_lines: Collection[str]) -> DataFrame
 
 def read_strictly(records: DataFrame, header_lines: Collection[str]) -> DataFrame:
     """Type every landed record and add its ``fault``, which is null if it is valid."""
-
-    def shape_fault(header_line: str) -> Column:
-        names = header_names(header_line)
-        return _field_count_fault(len(names)) if set(PURCHASE) <= set(names) else F.lit("header")
-
-    checked = _check(bind_by_name(records, header_lines), _by_header(header_lines, shape_fault))
+    is_complete = _by_header(header_lines, lambda names: set(PURCHASE) <= set(names))
+    field_count_fault = _field_count_fault(_by_header(header_lines, len))
+    shape_fault = F.when(is_complete, field_count_fault).otherwise("header")
+    checked = _check(bind_by_name(records, header_lines), shape_fault)
     return checked.withColumn("row_index", whole_number(F.col("row_index"), loose=True))
 
 
@@ -100,7 +102,7 @@ def read_by_position(lines: DataFrame) -> DataFrame:
     return _check(split.withColumns(text), _field_count_fault(len(PURCHASE)))
 
 
-def _field_count_fault(expected: int) -> Column:
+def _field_count_fault(expected: Column | int) -> Column:
     return F.when(F.size("fields") != expected, "field_count")
 
 
@@ -118,9 +120,11 @@ def _check(bound: DataFrame, shape_fault: Column) -> DataFrame:
     return checked.withColumnsRenamed({f"{name}_value": name for name in PURCHASE})
 
 
-def _by_header(header_lines: Collection[str], choice: Callable[[str], Column]) -> Column:
-    """One expression that gives each row the choice made for its ``header_line``."""
-    chosen = F.when(F.lit(False), choice(""))
-    for header_line in sorted(set(header_lines)):
-        chosen = chosen.when(F.col("header_line") == header_line, choice(header_line))
-    return chosen
+def _by_header(header_lines: Collection[str], choice: Callable[[list[str]], object]) -> Column:
+    """For each row the constant that ``choice`` gives for the names in its ``header_line``.
+
+    It is looked up in a map, so the generated code stays small however many headers there are.
+    """
+    known = sorted({"", *header_lines})
+    choices = [choice(header_names(header_line)) for header_line in known]
+    return F.map_from_arrays(F.lit(known), F.lit(choices))[F.col("header_line")]

@@ -1,5 +1,7 @@
 """Headed CSV folders, through Spark's own reader and writer."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -19,6 +21,9 @@ _TIME_FORMATS = {
 
 _NULL = r"\N"
 
+# A file whose values may hold line breaks cannot be split for reading, so it is kept short.
+_RECORDS_PER_LOSSLESS_FILE = 500_000
+
 
 def read_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
     """Read a headed CSV file or folder, taking names from the header and inferring types.
@@ -31,7 +36,7 @@ def read_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
     """Read what ``write_csv`` wrote, binding the schema by position."""
-    return spark.read.schema(schema).options(**_DIALECT | _TIME_FORMATS | options).csv(path)
+    return spark.read.schema(schema).options(**_DIALECT | options).csv(path)
 
 
 def write_csv(rows: DataFrame, path: str, *, single_file: bool = False, **options) -> None:
@@ -50,20 +55,22 @@ def write_lossless(rows: DataFrame, path: str, *, single_file: bool = False) ->
     Null is written as ``\N``. Spark reads that as null even within quotes, so text that is itself
     ``\N``, or ``\\N`` and so on, gains one backslash. No other text is changed.
     """
-    escaped = _map_text(rows, lambda text: F.regexp_replace(text, r"^(\\+N)\z", r"\\$1"))
-    write_csv(escaped, path, single_file=single_file, nullValue=_NULL, quoteAll=True)
+    escaped = _map_null_lookalikes(rows, lambda text: F.regexp_replace(text, r"^(\\+N)\z", r"\\$1"))
+    options = {"nullValue": _NULL, "maxRecordsPerFile": _RECORDS_PER_LOSSLESS_FILE}
+    write_csv(escaped, path, single_file=single_file, quoteAll=True, **options)
 
 
 def read_lossless(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what ``write_lossless`` wrote. A record that does not fit the schema fails the read."""
     options = {"nullValue": _NULL, "multiLine": True, "lineSep": "\n", "mode": "FAILFAST"}
     rows = read_csv(spark, path, schema, **options)
-    return _map_text(rows, lambda text: F.regexp_replace(text, r"^\\(\\+N)\z", "$1"))
+    return _map_null_lookalikes(rows, lambda text: F.regexp_replace(text, r"^\\(\\+N)\z", "$1"))
 
 
-def _map_text(rows: DataFrame, change) -> DataFrame:
-    def column(name: str) -> Column:
-        return F.col("`" + name.replace("`", "``") + "`")
+def _map_null_lookalikes(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    def changed(name: str) -> Column:
+        text = F.col("`" + name.replace("`", "``") + "`")
+        return F.when(text.endswith(_NULL), change(text)).otherwise(text)
 
     names = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    return rows.withColumns({name: change(column(name)) for name in names})
+    return rows.withColumns({name: changed(name) for name in names})

@@ -36,7 +36,7 @@ def replay(instalments: Sequence[DataFrame], lake: Lake, job: StreamJob) -> None
 def replay_purchases(
     spark: SparkSession, data_dir: str, job: StreamJob, columns: Sequence[str]
 ) -> Lake:
-    """A temporary lake after the job has streamed those columns of all lines, oldest batch first."""
+    """A temporary lake after the job has streamed those columns of all lines, oldest first."""
     lake = Lake.temporary(spark)
     runs = consecutive_runs(tables.user_purchase(spark, data_dir), INSTALMENTS)
     replay([lines.select(*columns) for lines in runs], lake, job)
