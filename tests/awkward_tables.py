@@ -69,6 +69,13 @@ ODD_UPLOADS = [
         [RECORD + ",9,x,y,z,0,1,2", RECORD + ",,,,,,,"],
     ),
     ("user_purchase1000_05022024.csv", HEADER + ",only_in_a_header", []),
+    # Texts that Spark's inference takes for numbers and times.
+    (
+        "user_purchase1000_08022024.csv",
+        HEADER,
+        [RECORD, record(quantity='"1,250"'), record(invoice_date="2024-02", unit_price="NaN")],
+    ),
+    ("user_purchase1000_09022024.csv", HEADER, [RECORD.replace(":00,", ":00.123456789,")]),
     ("user_purchase1000_31032024.csv", HEADER, ODD_RECORDS),
     ("../user_purchase1000_06022024.csv", HEADER, [RECORD]),
     ("user_purchase1000_07022024.csv\n", HEADER, [RECORD]),
@@ -130,11 +137,3 @@ def write_awkward_tables(sample_dir: Path, folder: Path) -> str:
         odd = pa.Table.from_pylist(added[name], sample.schema)
         pq.write_table(pa.concat_tables([odd, sample]), folder / f"{name}.parquet")
     return str(folder)
-
-
-def write_empty_tables(sample_dir: Path, folder: Path) -> str:
-    """Tables with the samples' columns and no rows."""
-    for name in TABLES:
-        schema = pq.read_schema(sample_dir / f"{name}.parquet")
-        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
-    return str(folder)

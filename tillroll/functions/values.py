@@ -13,7 +13,8 @@ WHOLE_NUMBER = "[+-]?[0-9]+"
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _YEAR = "(?!0000)[0-9]{4}"
 YEAR_FIRST_DATE = _YEAR + "-[0-9]{2}-[0-9]{2}"
-YEAR_FIRST_TIME = YEAR_FIRST_DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
+YEAR_FIRST_SECOND = YEAR_FIRST_DATE + " [0-9]{2}:[0-9]{2}:[0-9]{2}"
+YEAR_FIRST_TIME = YEAR_FIRST_SECOND + r"(?:\.[0-9]{1,6})?"
 MONTH_FIRST_TIME = "[0-9]{1,2}/[0-9]{1,2}/" + _YEAR + " [0-9]{1,2}:[0-9]{2}"
 
 

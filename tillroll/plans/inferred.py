@@ -5,6 +5,7 @@ day is a job of its own; ``quality.schema_drift`` shows how they change and
 ``quality.reconciliation`` what floating point costs.
 """
 
+import math
 from collections.abc import Callable
 from datetime import date
 from functools import reduce
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillroll.cluster import concurrently, small_frame
-from tillroll.functions.csv_fields import header_names
+from tillroll.functions.csv_fields import field_at, header_names, split_fields
 from tillroll.functions.dates import day_of_week
 from tillroll.functions.money import line_total, revenue
 from tillroll.functions.values import YEAR_FIRST_DATE, has_form
+from tillroll.operators.records import records
 from tillroll.operators.star import star_schema
 from tillroll.plans.bronze import ingest
 from tillroll.schema import DERIVED, MONEY, PURCHASE, Columns
@@ -35,19 +37,35 @@ def run_batch_inferred(
     """Take one day's file to bronze, and to silver and gold CSV folders, inferring its types."""
     folder, target = LandingFolder(spark, landing), Lake(spark, lake)
     ingest(folder, target, [batch_date])
-    (upload,) = folder.uploads([batch_date])
-    silver = write_silver_csv(target, upload, single_file=single_file)
+    silver = write_silver_csv(folder, target, batch_date, single_file=single_file)
     write_gold_csv(target, batch_date, silver, single_file=single_file)
 
 
-def write_silver_csv(lake: Lake, upload: Upload, *, single_file: bool = False) -> DataFrame:
-    """Replace ``silver/csv/<file name>`` with all columns and the two derived; read it back."""
-    lines = _read_upload(lake.spark, upload)
-    total = line_total(_as_double(lines, "quantity"), _as_double(lines, "unit_price"))
-    # One bad value turns a whole column into text, which must not cost the other rows their day.
-    text = F.col("invoice_date").cast("string")
-    time = F.when(has_form(text, YEAR_FIRST_DATE + _OPTIONAL_TIME), text.try_cast("timestamp_ntz"))
-    silver = lines.withColumn("total_amount", total).withColumn("day_of_week", day_of_week(time))
+def write_silver_csv(
+    landing: LandingFolder, lake: Lake, batch_date: date, *, single_file: bool = False
+) -> DataFrame:
+    """Replace ``silver/csv/<file name>`` with all columns and the two derived; read it back.
+
+    The derived columns are worked out from the text, because inference is lenient: it takes
+    ``2024-02`` for a time, unless some other row happens to make the whole column text.
+    """
+    (upload,) = landing.uploads([batch_date])
+    header = header_names(upload.header_line)
+
+    def text(name: str) -> Column:
+        return field_at("fields", header.index(name)) if name in header else _no_text()
+
+    total = line_total(_number(text("quantity")), _number(text("unit_price")))
+    is_year_first = has_form(text("invoice_date"), YEAR_FIRST_DATE + _OPTIONAL_TIME)
+    time = F.when(is_year_first, text("invoice_date").try_cast("timestamp_ntz"))
+
+    lines = records(landing.read_lines([upload]))
+    silver = lines.select(split_fields(F.col("raw_line")).alias("fields")).select(
+        *_inferred_columns(lake.spark, upload),
+        *(_no_text().alias(name) for name in PURCHASE if name not in header),
+        total.alias("total_amount"),
+        day_of_week(time).alias("day_of_week"),
+    )
     return _store(silver, lake.path(f"silver/csv/{upload.file_name}"), single_file)
 
 
@@ -64,23 +82,28 @@ def write_gold_csv(
     return dict(zip(gold, concurrently(lake.spark, store, gold), strict=True))
 
 
-def _read_upload(spark: SparkSession, upload: Upload) -> DataFrame:
-    """The file with inferred types. Purchase columns bind by exact name, and are null if absent."""
-    lines = read_inferred(spark, upload.path, header=bool(upload.header_line.strip()))
+def _inferred_columns(spark: SparkSession, upload: Upload) -> list[Column]:
+    """The upload's fields in the types that Spark infers. Purchase columns bind by exact name."""
     header = header_names(upload.header_line)
     bound = {header.index(name): name for name in PURCHASE if name in header}
+    inferred = read_inferred(spark, upload.path, header=bool(upload.header_line.strip())).schema
 
-    def other_name(position: int, name: str) -> str:
-        return f"{name}_{position}" if name.lower() in {*PURCHASE, *DERIVED} else name
+    columns = []
+    for position, field in enumerate(inferred):
+        is_reserved = field.name.lower() in {*PURCHASE, *DERIVED}
+        name = bound.get(position) or (f"{field.name}_{position}" if is_reserved else field.name)
+        columns.append(field_at("fields", position).try_cast(field.dataType).alias(name))
+    return columns
 
-    names = [bound.get(at) or other_name(at, name) for at, name in enumerate(lines.columns)]
-    absent = (F.lit(None).cast("string").alias(name) for name in PURCHASE if name not in names)
-    return lines.toDF(*names).select("*", *absent)
 
+def _no_text() -> Column:
+    return F.lit(None).cast("string")
 
-def _as_double(lines: DataFrame, name: str) -> Column:
-    is_numeric = isinstance(lines.schema[name].dataType, NumericType)
-    return (F.col(name) if is_numeric else F.col(name).cast("string")).try_cast("double")
+
+def _number(value: Column) -> Column:
+    """The value as a double; null unless it is a finite number."""
+    number = value.try_cast("double")
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def _store(rows: DataFrame, path: str, single_file: bool) -> DataFrame:
@@ -88,38 +111,46 @@ def _store(rows: DataFrame, path: str, single_file: bool) -> DataFrame:
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
-def _for_every_day(
-    spark: SparkSession, data_dir: str, job: Callable[[Lake, Upload], DataFrame], columns: Columns
+def _from_every_silver(
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[[Lake, date, DataFrame], DataFrame],
+    columns: Columns,
 ) -> DataFrame:
+    """Write each landed day's silver CSV, hand it to the job, and stack the job's ``columns``."""
     landing, lake = restore_landing(spark, data_dir), Lake.temporary(spark)
 
-    def run(upload: Upload) -> DataFrame:
-        return job(lake, upload).select(F.lit(str(upload.batch_date)).cast("date"), "*")
+    def run(batch_date: date) -> DataFrame:
+        result = job(lake, batch_date, write_silver_csv(landing, lake, batch_date))
+        return result.select(F.lit(str(batch_date)).cast("date"), "*")
 
-    days = concurrently(spark, run, landing.uploads(landing.batch_dates()))
+    days = concurrently(spark, run, landing.batch_dates())
     return reduce(DataFrame.union, days, small_frame(spark, [], {"batch_date": "date", **columns}))
 
 
 def silver_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every landed batch as silver CSV; return each line's numbers, total and weekday."""
 
-    def job(lake: Lake, upload: Upload) -> DataFrame:
-        silver = write_silver_csv(lake, upload)
-        numbers = (_as_double(silver, name) for name in ("quantity", "unit_price"))
+    def job(_lake: Lake, _batch_date: date, silver: DataFrame) -> DataFrame:
+        def number(name: str) -> Column:
+            is_numeric = isinstance(silver.schema[name].dataType, NumericType)
+            return _number(F.col(name) if is_numeric else F.col(name).cast("string"))
+
+        numbers = map(number, ("quantity", "unit_price"))
         return silver.select(*numbers, "total_amount", "day_of_week")
 
     columns = dict.fromkeys(("quantity", "unit_price", "total_amount"), "double")
-    return _for_every_day(spark, data_dir, job, columns | {"day_of_week": "int"})
+    return _from_every_silver(spark, data_dir, job, columns | {"day_of_week": "int"})
 
 
 def gold_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every landed batch as silver and gold CSV; return each day's sales in figures."""
 
-    def job(lake: Lake, upload: Upload) -> DataFrame:
-        gold = write_gold_csv(lake, upload.batch_date, write_silver_csv(lake, upload))
+    def job(lake: Lake, batch_date: date, silver: DataFrame) -> DataFrame:
+        gold = write_gold_csv(lake, batch_date, silver)
         return gold["sales"].select("id", F.col("total_amount").try_cast(MONEY))
 
-    sales = _for_every_day(spark, data_dir, job, {"id": "string", "total_amount": MONEY})
+    sales = _from_every_silver(spark, data_dir, job, {"id": "string", "total_amount": MONEY})
     return sales.groupBy("batch_date").agg(
         F.count("*").alias("sales_rows"),
         F.count_distinct("id").alias("distinct_ids"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.cluster import small_frame
 from tillroll.functions.csv_fields import header_names, split_fields
-from tillroll.functions.values import DECIMAL_NUMBER, YEAR_FIRST_TIME, has_form
+from tillroll.functions.values import DECIMAL_NUMBER, YEAR_FIRST_SECOND, has_form
 from tillroll.operators.records import records
 from tillroll.sources.archive import restore_landing
 from tillroll.sources.landing import LandingFolder
@@ -55,7 +55,8 @@ def _narrowest_type(text: Column) -> Column:
         .when(whole.isNotNull(), _BIGINT)
         .otherwise(_DOUBLE)
     )
-    is_time = has_form(text, YEAR_FIRST_TIME) & text.try_cast("timestamp_ntz").isNotNull()
+    looks_like_time = has_form(text, YEAR_FIRST_SECOND + r"(?:\.[0-9]+)?")
+    is_time = looks_like_time & text.try_cast("timestamp_ntz").isNotNull()
     is_number = has_form(text, DECIMAL_NUMBER)
     return F.when(is_number, number).when(is_time, _TIMESTAMP).otherwise(_STRING)
 

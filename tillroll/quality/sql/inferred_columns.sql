@@ -13,7 +13,7 @@ counts AS (
            count(TRY_CAST(regexp_extract(text, '^ *([+-]?\d+) *$', 1) AS BIGINT)) AS bigints,
            count(*) FILTER (regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+) *')) AS doubles,
            count(TRY_CAST(text AS TIMESTAMP))
-               FILTER (regexp_full_match(text, ' *\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})? *'))
+               FILTER (regexp_full_match(text, ' *\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)? *'))
                AS times
     FROM cells
     GROUP BY ALL
