@@ -7,19 +7,35 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_DIGITS = 6
+# Spark's parallel seeding fails when its sample holds too few distinct points.
+_POINTS_PER_SEED = 4
+
 
 def with_clusters(
     rows: DataFrame, coordinates: Sequence[Column], clusters: int, into: str, seed: int = 0
 ) -> DataFrame:
     """Add each row's cluster, numbered from 0 along the last coordinate of the clusters' centres.
 
-    Fewer distinct points than ``clusters`` give fewer clusters.
+    Equal points are learned from as one, with their number as its weight. Fewer distinct points
+    than ``clusters`` give fewer clusters.
     """
-    if rows.isEmpty():
+    point = F.array(*(F.rint(value * 10**_DIGITS) / 10**_DIGITS for value in coordinates))
+    weighted = rows.groupBy(point.alias("_point")).count()
+    distinct = weighted.count()
+    if distinct < 2:
         return rows.withColumn(into, F.lit(0))
-    points = rows.withColumn("_point", array_to_vector(F.array(*coordinates)))
-    learner = KMeans(featuresCol="_point", predictionCol=into, k=clusters, tol=0.01, seed=seed)
-    model = learner.fit(points)
+    learner = KMeans(
+        featuresCol="_point",
+        weightCol="count",
+        predictionCol=into,
+        k=min(clusters, distinct),
+        initMode="k-means||" if distinct >= _POINTS_PER_SEED * clusters else "random",
+        tol=0.01,
+        seed=seed,
+    )
+    model = learner.fit(weighted.withColumn("_point", array_to_vector("_point")))
+    points = rows.withColumn("_point", array_to_vector(point))
     centres = model.clusterCenters()
     ascending = sorted(range(len(centres)), key=lambda cluster: centres[cluster][-1])
     numbers = F.lit([ascending.index(cluster) for cluster in range(len(centres))])
