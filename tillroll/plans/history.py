@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.cluster import concurrently
+from tillroll.cluster import concurrently, estimated_bytes
 from tillroll.errors import ReconciliationError
 from tillroll.functions.dates import month_start
 from tillroll.functions.money import revenue
@@ -20,6 +20,7 @@ from tillroll.scratch import materialize, scratch_scope
 from tillroll.sources import tables
 from tillroll.sources.archive import UploadArchive, daily_uploads, last_uploads
 from tillroll.sources.lake import Lake
+from tillroll.sources.layout import larger_files
 from tillroll.sources.versioned_table import VersionedTable
 
 
@@ -45,7 +46,9 @@ def compact_by_month(lake: Lake) -> None:
             raise ReconciliationError(f"silver has {expected} but the new history has {found}")
 
     by_month = silver.withColumn("sale_month", month_start("invoice_date"))
-    monthly_table(lake).replace(by_month, check=check)
+    batch_bytes = estimated_bytes(silver) // max(len(lake.silver.partitions()), 1)
+    with larger_files(lake.spark, batch_bytes):
+        monthly_table(lake).replace(by_month, check=check)
 
 
 def deduplicated_table(lake: Lake) -> VersionedTable:
@@ -72,12 +75,16 @@ def unified_table(lake: Lake) -> VersionedTable:
 
 
 def unify(lake: Lake, **origins: DataFrame) -> None:
-    """Replace the one enriched history with the purchase lines of all the named origins."""
+    """Replace the one enriched history with the purchase lines of all the named origins.
+
+    Nothing is shuffled: origins lie roughly in time order, so a task meets only a few months.
+    """
     labelled = (
         lines.select(*PURCHASE, F.lit(origin).alias("origin")) for origin, lines in origins.items()
     )
     history = enrich(reduce(DataFrame.union, labelled))
-    unified_table(lake).replace(history.withColumn("sale_month", month_start("invoice_date")))
+    by_month = history.withColumn("sale_month", month_start("invoice_date"))
+    unified_table(lake).replace(by_month, clustered=True)
 
 
 def monthly_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +114,6 @@ def unified_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     exported = exports.mark_records(parsed)
     archive = UploadArchive.open(spark, data_dir)
     current = daily_uploads(last_uploads(archive.uploads))
-    header_lines = [line for (line,) in archive.uploads.select("header_line").distinct().collect()]
 
     lake = Lake.temporary(spark)
     unify(
@@ -116,7 +122,7 @@ def unified_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
         batch=lines_in_force(
             tables.user_purchase(spark, data_dir), tables.purchase_resends(spark, data_dir)
         ),
-        landing=read_loosely(records(archive.read_lines(current)), header_lines),
+        landing=read_loosely(records(archive.read_lines(current)), archive.header_lines()),
     )
     months = unified_table(lake).read().groupBy("origin", "sale_month")
     return months.agg(

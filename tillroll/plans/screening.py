@@ -80,7 +80,7 @@ def publish_valid_uploads(lake: Lake, archive: UploadArchive) -> None:
     uploads = daily_uploads(archive.uploads)
     listing = {upload.upload_id: upload for upload in uploads.collect()}
     bronze = uploads_table(lake)
-    bronze.replace(archive.read_lines(uploads), listing)
+    bronze.replace(archive.read_lines(uploads), listing, clustered=True)
 
     header_lines = [upload.header_line for upload in listing.values()]
     checked = read_strictly(records(bronze.read(listing)), header_lines)

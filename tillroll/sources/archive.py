@@ -87,6 +87,10 @@ class UploadArchive:
     def open(cls, spark: SparkSession, data_dir: str) -> Self:
         return cls(tables.landing_files(spark, data_dir), tables.landing_lines(spark, data_dir))
 
+    def header_lines(self) -> list[str]:
+        """The different headers that uploads have come with."""
+        return [line for (line,) in self.uploads.select("header_line").distinct().collect()]
+
     def read_lines(self, uploads: DataFrame) -> DataFrame:
         """The lines of some ``daily_uploads``, with ``upload_id`` and the columns of bronze."""
         listing = uploads.select("upload_id", "file_name", "header_line", "batch_date")

@@ -10,6 +10,10 @@ from tillroll.cluster import estimated_bytes, session_defaults
 SMALL_WRITE_BYTES = 8 * 1024 * 1024
 _SMALL_WRITE_TASKS = 16
 
+_SMALLEST_TARGET_BYTES = 16 * 1024 * 1024
+_LARGEST_TARGET_BYTES = 512 * 1024 * 1024
+_SHUFFLE_BYTES_PER_FILE_BYTE = 4
+
 
 def cluster_for_write(
     rows: DataFrame, *partition_columns: str, small_bytes: int = SMALL_WRITE_BYTES
@@ -42,6 +46,16 @@ def cluster_stored_rows(
     return cluster_for_write(rows, partition_column, small_bytes=small_bytes)
 
 
+def larger_files(spark: SparkSession, than_bytes: int) -> AbstractContextManager[None]:
+    """Within the block, ``cluster_for_write`` aims at files of about four times the given size.
+
+    Left alone it makes Parquet files of some 16 MB, which would split large files, not join them.
+    """
+    file_bytes = min(max(4 * than_bytes, _SMALLEST_TARGET_BYTES), _LARGEST_TARGET_BYTES)
+    task_bytes = str(file_bytes * _SHUFFLE_BYTES_PER_FILE_BYTE)
+    return session_defaults(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes})
+
+
 def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark lists folders with a task for each core, not one for each folder."""
     cores = str(spark.sparkContext.defaultParallelism)

@@ -15,6 +15,9 @@ from tillroll.sources.storage import Storage
 
 Partition = date | int
 
+# Finished partitions are renamed into place, which of the committers for S3 only "file" can do.
+_OVERWRITE_BY_PARTITION = {"partitionOverwriteMode": "dynamic", "fs.s3a.committer.name": "file"}
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -64,7 +67,7 @@ class PartitionedTable:
         rows = rows.select(*(F.col(name).cast(kind) for name, kind in present.items()))
         if not clustered:
             rows = cluster_for_write(rows, self.partition_column)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.mode("overwrite").options(**_OVERWRITE_BY_PARTITION)
         writer.partitionBy(self.partition_column).parquet(self.path)
 
         for partition in set(partitions) - set(self.partitions()):

@@ -12,7 +12,7 @@ from tillroll.plans.daily import refine
 from tillroll.plans.gold import read_gold, with_row_counts
 from tillroll.sources.archive import UploadArchive, daily_uploads, in_arrival_order, last_uploads
 from tillroll.sources.lake import Lake
-from tillroll.sources.tables import UPLOAD
+from tillroll.sources.tables import UPLOAD, landing_lines
 from tillroll.sources.versioned_table import VersionedTable
 from tillroll.streaming import runner
 from tillroll.streaming.replay import INSTALMENTS, replay
@@ -43,11 +43,11 @@ def publish_uploads(
         if not fresh:
             return
         uploads = small_frame(spark, fresh, _DAILY_UPLOAD)
-        lines = UploadArchive.open(spark, archive_dir).read_lines(uploads)
+        lines = UploadArchive(uploads, landing_lines(spark, archive_dir)).read_lines(uploads)
         # Naming the uploads lets the scan skip the rest of the archive.
         lines = lines.where(F.col("upload_id").isin([upload.upload_id for upload in fresh]))
         headers = {upload.batch_date: upload.header_line for upload in fresh}
-        lake.bronze.replace(lines, headers)
+        lake.bronze.replace(lines, headers, clustered=True)
         refine(lake, headers)
         published.merge(uploads)
 
