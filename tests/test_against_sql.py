@@ -17,10 +17,11 @@ from tillroll.plans import (
     gold,
     history,
     inferred,
+    repair,
     screening,
     silver,
 )
-from tillroll.quality import checks, profile, reconciliation, schema_drift, timeliness
+from tillroll.quality import checks, numbering, profile, reconciliation, schema_drift, timeliness
 from tillroll.reports import baskets, customers, products, revenue
 from tillroll.sql_text import statement
 from tillroll.streaming import arrivals, hourly_revenue, invoices, uploads, violations, visits
@@ -46,6 +47,7 @@ STATEMENTS = {
     screening.validated_publish: "plans/last_valid_uploads",
     history.monthly_compaction: "plans/lines_by_sale_month",
     history.dedupe_across_batches: "plans/first_deliveries_of_lines",
+    repair.repaired_purchase_lines: "plans/repaired_lines",
     history.unified_purchase_history: "plans/history_by_origin",
     daily_revenue.daily_revenue_refresh: "plans/revenue_by_sale_day",
     dimensions.product_dimension: "plans/products",
@@ -68,12 +70,15 @@ STATEMENTS = {
     timeliness.landing_upload_audit: "quality/upload_audit",
     timeliness.late_arrival_profile: "quality/delivery_delays",
     timeliness.batch_volume_alerts: "quality/volume_alerts",
+    numbering.invoice_number_gaps: "quality/numbering_gaps",
     reconciliation.resend_changes: "quality/resend_changes",
+    reconciliation.upload_revisions: "quality/upload_revisions",
     reconciliation.star_join_audit: "quality/star_join_outcomes",
     reconciliation.line_total_drift: "quality/line_total_drift",
     revenue.star_revenue_cube: "reports/revenue_cube",
     revenue.weekday_hour_revenue: "reports/trading_hours",
     revenue.rolling_country_revenue: "reports/rolling_revenue",
+    revenue.revenue_restatements: "reports/restatements",
     products.top_products_by_country: "reports/best_sellers",
     products.product_abc_classes: "reports/abc_classes",
     products.price_outliers: "reports/mispriced_lines",

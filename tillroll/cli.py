@@ -8,14 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.errors import MissingBatchError, ReconciliationError
+from tillroll.models import anomalies, demand, recommendations, repeat_purchase, segments
 from tillroll.plans import bulk_load, country_history, dimensions
 from tillroll.plans.backfill import backfill
 from tillroll.plans.daily import run_batch
 from tillroll.plans.delivery import deliver, inspect_deliveries
-from tillroll.plans.history import compact_by_month
+from tillroll.plans.history import compact_by_month, remove_redeliveries
 from tillroll.plans.inferred import run_batch_inferred
+from tillroll.plans.repair import repair_lines
 from tillroll.plans.screening import quarantine_table, screen_records
-from tillroll.quality.checks import score_batches
+from tillroll.quality import checks, numbering, profile, reconciliation, timeliness
+from tillroll.reports import baskets, customers, estimates, products, revenue
 from tillroll.session import build_session
 from tillroll.sources.lake import Lake
 from tillroll.sources.landing import LandingFolder
@@ -23,10 +26,47 @@ from tillroll.streaming.arrivals import watch_landing
 
 _ROWS_SHOWN = 400
 
+# Everything that is a function of the purchase lines alone.
+_REPORTS = {
+    "invoice-times": checks.invoices_with_several_times,
+    "invoice-days": checks.invoices_on_several_days,
+    "descriptions": checks.codes_with_several_details,
+    "description-conflicts": checks.triage_details,
+    "numbering-gaps": numbering.numbering_gaps,
+    "profile": profile.profile_columns,
+    "delays": timeliness.delivery_delays,
+    "volumes": timeliness.volume_alerts,
+    "star-joins": reconciliation.audit_star_joins,
+    "rounding": reconciliation.compare_line_totals,
+    "trading-hours": revenue.trading_hours,
+    "rolling-revenue": revenue.rolling_revenue,
+    "best-sellers": products.best_sellers,
+    "abc-classes": products.abc_classes,
+    "mispriced": products.mispriced_lines,
+    "families": products.product_families,
+    "rfm": customers.score_customers,
+    "retention": customers.retention,
+    "returns": customers.match_returns,
+    "pairs": baskets.product_pairs,
+    "baskets": baskets.product_sets,
+    "invoice-quantiles": estimates.invoice_value_quantiles,
+    "frequent-products": estimates.frequent_products,
+    "segments": segments.segment_customers,
+    "offers": recommendations.recommend,
+    "repeat-purchases": repeat_purchase.backtest_repeat_purchases,
+    "forecast": demand.backtest_weekly_demand,
+    "elasticities": demand.fit_elasticities,
+    "unusual-invoices": anomalies.score_invoices,
+}
+
 _OPTIONS = {
     "landing": {"required": True, "help": "folder in which the daily files land"},
     "lake": {"required": True, "help": "folder of the stored tables"},
-    "date": {"required": True, "type": date.fromisoformat, "help": "batch date, as YYYY-MM-DD"},
+    "date": {
+        "type": date.fromisoformat,
+        "default": date.today(),
+        "help": "batch date, as YYYY-MM-DD; today if not given",
+    },
     "first": {"required": True, "type": date.fromisoformat, "help": "first batch date"},
     "last": {"required": True, "type": date.fromisoformat, "help": "last batch date"},
     "key": {"choices": ["random", "stable"], "default": "random", "help": "kind of sales id"},
@@ -37,6 +77,8 @@ _OPTIONS = {
     "exports": {"required": True, "help": "folder of CSV exports"},
     "location": {"required": True, "help": "folder of the table's files"},
     "table": {"default": bulk_load.PURCHASE_TABLE, "help": "name of the table in the catalog"},
+    "name": {"required": True, "choices": _REPORTS, "metavar": "NAME", "help": "%(choices)s"},
+    "save": {"help": "new folder to write the whole report to, as Parquet"},
 }
 
 
@@ -73,7 +115,7 @@ def _screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score one published day and store the keys that break a consistency rule."""
     lake = Lake(spark, args.lake)
-    return score_batches(lake, lake.silver.read([args.date]))
+    return checks.score_batches(lake, lake.silver.read([args.date]))
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,6 +138,27 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     compact_by_month(Lake(spark, args.lake))
 
 
+def _dedupe(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy all of silver, setting aside the lines that an earlier batch already delivered."""
+    lake = Lake(spark, args.lake)
+    remove_redeliveries(lake, lake.silver.read())
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy all of silver with one time for each invoice and one description for each product."""
+    lake = Lake(spark, args.lake)
+    repair_lines(lake, lake.silver.read())
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Run a check, report or model over all of silver, and show its first rows or save it."""
+    report = _REPORTS[args.name](Lake(spark, args.lake).silver.read())
+    if not args.save:
+        return report
+    report.write.parquet(args.save)
+    return None
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append valid CSV exports to the declared purchase table, and list the refused ones."""
     bulk_load.create_purchase_table(spark, args.location, args.table)
@@ -112,6 +175,9 @@ _COMMANDS = {
     "merge": (_merge, "lake date"),
     "deliver": (_deliver, "lake date to"),
     "compact": (_compact, "lake"),
+    "dedupe": (_dedupe, "lake"),
+    "repair": (_repair, "lake"),
+    "report": (_report, "lake name save"),
     "load": (_load, "exports location table"),
 }
 

@@ -1,14 +1,16 @@
-"""Where two views of the same lines disagree: resends, naive star joins and floating point."""
+"""Where two views of the same lines disagree: corrections, naive joins and floating point."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.cluster import concurrently
 from tillroll.functions.money import line_total, revenue, sum_or_zero
+from tillroll.operators.records import read_loosely, records
 from tillroll.operators.resends import latest_resends
 from tillroll.operators.skew import lookup_join
-from tillroll.schema import DELIVERED_LINE, DERIVED
+from tillroll.schema import DELIVERED_LINE, DERIVED, PURCHASE
 from tillroll.scratch import materialize
+from tillroll.sources.archive import UploadArchive, arrival, daily_uploads
 from tillroll.sources.tables import purchase_resends, user_purchase
 
 
@@ -25,6 +27,33 @@ def compare_resends(first_deliveries: DataFrame, resends: DataFrame) -> DataFram
     return copies.where("old_count != new_count").select("batch_date", *others)
 
 
+def compare_uploads(archive: UploadArchive) -> DataFrame:
+    """For each upload that overwrote another, the lines it added and removed and the revenue moved.
+
+    Lines are compared as silver would hold them, so renumbering the rows, reordering the columns
+    or writing a value in another form changes nothing. A corrected line is one of each.
+    """
+    previous = F.lag("upload_id").over(Window.partitionBy("batch_date").orderBy(arrival()))
+    uploads = daily_uploads(archive.uploads)
+    revisions = uploads.select("upload_id", "batch_date", previous.alias("replaces")).dropna()
+    # An upload's lines count towards its own revision, and against the one that replaced it.
+    sides = F.create_map(F.lit(1), "upload_id", F.lit(-1), "replaces")
+    roles = revisions.select("upload_id", F.explode(sides)).toDF("revision", "sign", "upload_id")
+    roles = materialize(roles)
+
+    revised = archive.read_lines(uploads.join(roles, "upload_id", "left_semi"))
+    lines = read_loosely(records(revised), archive.header_lines())
+    signed = lookup_join(lines, roles, ["upload_id"])
+    net = signed.groupBy("revision", *PURCHASE).agg(F.sum("sign").alias("copies"))
+    copies = F.col("copies")
+    changes = net.groupBy(F.col("revision").alias("upload_id")).agg(
+        F.sum(F.greatest(copies, F.lit(0))).alias("added_lines"),
+        F.sum(F.greatest(-copies, F.lit(0))).alias("removed_lines"),
+        revenue(copies * line_total()).alias("revenue_change"),
+    )
+    return revisions.join(changes, "upload_id", "left").fillna(0)
+
+
 def audit_star_joins(lines: DataFrame) -> DataFrame:
     """For each batch, the sales that inner joins to both daily dimensions would lose or multiply.
 
@@ -82,6 +111,11 @@ def resend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_resends(user_purchase(spark, data_dir), purchase_resends(spark, data_dir))
 
 
+def upload_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every archived upload that overwrote an earlier one changed in its day."""
+    return compare_uploads(UploadArchive.open(spark, data_dir))
+
+
 def star_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What plain joins to the gold dimensions would do to each delivered batch."""
     return audit_star_joins(user_purchase(spark, data_dir))

@@ -1,6 +1,6 @@
 """Revenue by place and time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.cluster import concurrently
@@ -10,7 +10,7 @@ from tillroll.operators.skew import lookup_join
 from tillroll.operators.star import enrich, star_schema
 from tillroll.schema import MONEY
 from tillroll.scratch import materialize
-from tillroll.sources.tables import user_purchase
+from tillroll.sources.tables import purchase_resends, user_purchase
 
 # By grouping id: the first bit is set where countries are added up, the second where months are.
 _GRAINS = ["country_month", "country", "month", "all"]
@@ -79,6 +79,32 @@ def rolling_revenue(lines: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataF
     )
 
 
+def restatements(first_deliveries: DataFrame, resends: DataFrame) -> DataFrame:
+    """Each sale month's revenue as it stood when the month ended, and how it has moved since.
+
+    ``closing_revenue`` was delivered by the month's last day and ``late_revenue`` after it;
+    ``resend_change`` is what the latest resends add to the two to make ``current_revenue``. Undated
+    lines form a null month, which never closes.
+    """
+    deliveries = first_deliveries.unionByName(resends, allowMissingColumns=True)
+    sale_month = month_start("invoice_date").alias("sale_month")
+    parts = deliveries.groupBy("batch_date", "resend_no", sale_month).agg(revenue().alias("part"))
+    latest = F.max("resend_no").over(Window.partitionBy("batch_date"))
+    parts = parts.withColumn("in_force", F.col("resend_no").eqNullSafe(latest))
+
+    def total(of: Column) -> Column:
+        return revenue(F.when(of, F.col("part")))
+
+    is_first, in_force = F.col("resend_no").isNull(), F.col("in_force")
+    is_late = (F.col("batch_date") > F.last_day("sale_month")).eqNullSafe(True)
+    return parts.groupBy("sale_month").agg(
+        total(is_first & ~is_late).alias("closing_revenue"),
+        total(is_first & is_late).alias("late_revenue"),
+        (total(in_force) - total(is_first)).alias("resend_change"),
+        total(in_force).alias("current_revenue"),
+    )
+
+
 def star_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split all delivered batches into the star, and report from it by country and month."""
     return revenue_cube(**star_schema(enrich(user_purchase(spark, data_dir))))
@@ -92,3 +118,8 @@ def weekday_hour_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily series for each country, with 7-day and 28-day totals."""
     return rolling_revenue(user_purchase(spark, data_dir))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late lines and resent batches have changed each month's revenue since it closed."""
+    return restatements(user_purchase(spark, data_dir), purchase_resends(spark, data_dir))
