@@ -51,6 +51,13 @@ def landing(spark, tmp_path) -> LandingFolder:
     return LandingFolder(spark, str(folder))
 
 
+@pytest.fixture
+def tiny_splits(spark):
+    """Files of a few kilobytes are split over several tasks, as large ones would be."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        yield
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Joins take the way they would with tables too large to broadcast."""

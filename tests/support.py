@@ -1,13 +1,18 @@
 """Building small inputs and comparing results."""
 
+import io
+import random
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from tillroll.cluster import small_frame
 from tillroll.schema import DELIVERED_LINE, PURCHASE
@@ -60,6 +65,46 @@ def rows(result, *columns) -> list:
     return [row[0] if len(row) == 1 else row for row in found]
 
 
+def evaluate(spark, expression, values, kind: str = "string") -> list:
+    """What a function of one column gives for each of the values, in their order."""
+    inputs = small_frame(spark, enumerate(values), {"place": "int", "value": kind})
+    results = inputs.select("place", expression(F.col("value")).alias("result")).toArrow()
+    return results.sort_by("place")["result"].to_pylist()
+
+
+def random_lines(count: int, seed: int, **choices) -> list[dict]:
+    """Lines whose named values are drawn from the given choices."""
+    pick = random.Random(seed)
+    return [
+        line(**{name: pick.choice(values) for name, values in choices.items()})
+        for _ in range(count)
+    ]
+
+
+def physical_plan(result) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+class Outage(Exception):
+    """A failure that a test brings about."""
+
+
+@contextmanager
+def outage(owner, method: str, when):
+    """Expect the block to fail at the first call of a method whose arguments satisfy ``when``."""
+    original = getattr(owner, method)
+
+    def failing(*args, **options):
+        if when(*args):
+            raise Outage
+        return original(*args, **options)
+
+    with mock.patch.object(owner, method, failing), pytest.raises(Outage):
+        yield
+
+
 def files_in(folder) -> dict:
     """Every file below a folder, with its bytes."""
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
@@ -73,7 +118,7 @@ def settings(spark, changes):
     try:
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:
