@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import DAY_1, DAY_2, HEADER, RECORD, Outage, frame, land, line, record, rows
 from tillroll.cluster import small_frame
 from tillroll.operators.records import records
-from tillroll.sources.landing import upload_name
+from tillroll.sources.landing import COMPLETE_MARKER, upload_name
 from tillroll.sources.tables import UPLOAD
 from tillroll.streaming import hourly_revenue, invoices, runner, uploads, violations, visits
 from tillroll.streaming.arrivals import watch_landing
@@ -72,6 +72,19 @@ def test_the_watcher_takes_each_dated_file_once(landing, lake):
     assert rows(lake.sales.read(), "batch_date", "quantity") == [(DAY_1, 1), (DAY_2, 6), (DAY_2, 6)]
 
 
+def test_the_watcher_waits_for_all_parts_of_an_upload(landing, lake):
+    folder = Path(landing.path, upload_name(DAY_1))
+    folder.mkdir()
+    (folder / "part-0").write_text(f"{HEADER}\n{RECORD}\n")
+    watch_landing(landing, lake).awaitTermination()
+    assert lake.bronze.partitions() == []
+
+    (folder / "part-1").write_text(f"{HEADER}\n{RECORD}\n")
+    (folder / COMPLETE_MARKER).write_text("\n")
+    watch_landing(landing, lake).awaitTermination()
+    assert rows(records(lake.bronze.read()), "header_line", "raw_line") == [(HEADER, RECORD)] * 2
+
+
 def test_the_latest_upload_wins_in_any_order_of_notices(spark, lake, tmp_path):
     days = {1: DAY_1, 2: DAY_1, 3: DAY_1, 4: DAY_2, 5: DAY_2}
     lines = [(number, number, record(quantity=str(number))) for number in (1, 2, 3, 4)]

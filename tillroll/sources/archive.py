@@ -19,7 +19,7 @@ from tillroll.schema import BRONZE
 from tillroll.scratch import scratch_folder
 from tillroll.sources import tables
 from tillroll.sources.headed_files import PART_BYTES, write_headed_parts
-from tillroll.sources.landing import LandingFolder, batch_date_of
+from tillroll.sources.landing import COMPLETE_MARKER, LandingFolder, batch_date_of
 from tillroll.sources.storage import Storage
 
 
@@ -67,6 +67,8 @@ class UnpackedUploads:
                 storage.move(target, self._landed_from[target])
             self._landed_from[target] = self._paths[upload.upload_id]
             storage.move(self._paths[upload.upload_id], target)
+            if storage.is_folder(target):
+                storage.create(f"{target}/{COMPLETE_MARKER}", "\n")
 
 
 def _safe_name(name: str) -> str:

@@ -21,6 +21,10 @@ from tillroll.sources.storage import Storage
 _PREFIX = "user_purchase1000_"
 _DAILY_NAME = _PREFIX + r"([0-9]{2})([0-9]{2})((?!0000)[0-9]{4})\.csv"
 
+# Added last to an upload in parts, to say that all are there. It holds one blank line, because
+# Spark passes over empty files and over names like _SUCCESS.
+COMPLETE_MARKER = "COMPLETE"
+
 
 def date_stamp(batch_date: date) -> str:
     """The date as ``ddMMyyyy``, the form that file names use."""

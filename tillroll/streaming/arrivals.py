@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.records import records
@@ -10,7 +11,7 @@ from tillroll.plans.bronze import ingest, stored_headers
 from tillroll.plans.daily import refine
 from tillroll.sources.archive import UploadArchive, in_arrival_order
 from tillroll.sources.lake import Lake
-from tillroll.sources.landing import LandingFolder, batch_date_of, entry_name
+from tillroll.sources.landing import COMPLETE_MARKER, LandingFolder, batch_date_of, entry_name
 from tillroll.streaming import runner
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -22,14 +23,15 @@ def watch_landing(
     """Copy each dated file into bronze, and optionally on to gold, when it first appears.
 
     The job may start before any file has landed. A later upload under the same name is ignored;
-    corrections go through the daily job. An upload in parts must be moved into place as a whole.
+    corrections go through the daily job. An upload in parts appears with its ``COMPLETE_MARKER``.
 
     The stream carries only file names. The files are then read as in the daily job, split over
     many tasks and each with its own header.
     """
     files = landing.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     files = files.options(recursiveFileLookup=True, ignoreMissingFiles=True, maxFileAge="36500d")
-    batch_date = batch_date_of(entry_name(landing.spark, landing.path))
+    upload = entry_name(landing.spark, landing.path)
+    is_whole = F.col("_metadata.file_name").isin(upload, F.lit(COMPLETE_MARKER))
 
     def apply(arrivals: DataFrame, _number: int) -> None:
         arrived = {day for (day,) in arrivals.dropna().distinct().collect()}
@@ -38,7 +40,7 @@ def watch_landing(
         if through_gold and arrived:
             refine(lake, stored_headers(lake, arrived))
 
-    dates = files.load(landing.path).select(batch_date.alias("batch_date"))
+    dates = files.load(landing.path).select(F.when(is_whole, batch_date_of(upload)).alias("day"))
     return runner.start(dates, lake, "arrivals", apply, every=every)
 
 
