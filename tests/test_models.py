@@ -1,6 +1,7 @@
 """Models against simple rivals on held-out lines, and on small histories with a known answer."""
 
 import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import islice
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, line, rows, run_sql
+from tillroll.cluster import small_frame
 from tillroll.models import (
     anomalies,
     categories,
@@ -82,6 +84,33 @@ def test_offers_are_new_and_hit_more_often_than_best_sellers(spark, data_dir, pu
     assert hits >= 1.2 * rival_hits
 
 
+def test_offers_equal_those_from_scoring_every_product(spark):
+    pick = random.Random(9)
+    category = {f"code {number:02}": number % 5 for number in range(60)}
+    bought = Counter(
+        (customer, code)
+        for customer in range(40)
+        for code in pick.choices(list(category), range(1, 61), k=1 + customer**2 // 4)
+    )
+    sales = Counter(code for _, code in bought.elements())
+    shelf_sales = Counter(category[code] for code in sales.elements())
+    picks = Counter((customer, category[code]) for customer, code in bought.elements())
+
+    def score(customer: int, code: str) -> float:
+        by_shelf = picks[customer, category[code]] * (sales[code] / shelf_sales[category[code]])
+        return max(by_shelf, sales[code] / sales.total())
+
+    expected = []
+    for customer in range(40):
+        new = sorted((-score(customer, code), code) for code in sales if not bought[customer, code])
+        expected += [(customer, rank, code) for rank, (_, code) in enumerate(new[:3], 1)]
+
+    columns = {"customer_id": "bigint", "stock_code": "string", "line_count": "bigint"}
+    owned = small_frame(spark, [(*key, count) for key, count in bought.items()], columns)
+    shelves = small_frame(spark, category.items(), {"stock_code": "string", "category": "int"})
+    assert rows(recommendations.best_offers(owned, shelves, 3).drop("score")) == expected
+
+
 def test_a_short_catalogue_is_offered_whole(spark):
     owned = {1: "A", 2: "AB", 3: "ABC"}
     lines = [line(customer_id=who, stock_code=code) for who in owned for code in owned[who]]
@@ -147,8 +176,7 @@ def test_categories_follow_shared_buyers_and_words(spark):
         for customer in range(60)
         for number in pick.sample(range(20), 8)
     ]
-    sold = frame(spark, lines)
-    found = categories.label_categories(sold, categories.learn_categories(sold, 3))
+    found = categories.categorise_products(frame(spark, lines), 3)
 
     first_words = (F.substring_index(name, " ", 1) for name in ("stock_code", "category_label"))
     assert set(rows(found, *first_words, "category_size")) == {(name, name, 20) for name in shelves}

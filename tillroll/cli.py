@@ -8,7 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.errors import MissingBatchError, ReconciliationError
-from tillroll.models import anomalies, demand, recommendations, repeat_purchase, segments
+from tillroll.models import (
+    anomalies,
+    categories,
+    demand,
+    recommendations,
+    repeat_purchase,
+    segments,
+)
 from tillroll.plans import bulk_load, country_history, dimensions
 from tillroll.plans.backfill import backfill
 from tillroll.plans.daily import run_batch
@@ -52,6 +59,7 @@ _REPORTS = {
     "invoice-quantiles": estimates.invoice_value_quantiles,
     "frequent-products": estimates.frequent_products,
     "segments": segments.segment_customers,
+    "categories": categories.categorise_products,
     "offers": recommendations.recommend,
     "repeat-purchases": repeat_purchase.backtest_repeat_purchases,
     "forecast": demand.backtest_weekly_demand,

@@ -9,6 +9,7 @@ work is linear in the links: two products are never compared with each other.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.cluster import concurrently
 from tillroll.models.clustering import with_clusters
 from tillroll.operators.skew import lookup_join
 from tillroll.scratch import materialize
@@ -19,13 +20,21 @@ _AVERAGING_PASSES = 2
 _WORDS_IN_A_LABEL = 3
 
 
-def learn_categories(lines: DataFrame, categories: int = 16) -> DataFrame:
-    """The ``category`` of every stock code that was sold to a known buyer or with a description."""
-    sold = _sold(lines)
-    buyers = sold.dropna(subset=["customer_id"]).select("stock_code", F.xxhash64("customer_id"))
-    words = _words(sold).select("stock_code", F.xxhash64("word"))
-    links = materialize(buyers.union(words).toDF("stock_code", "context").distinct())
+def product_links(sold: DataFrame) -> list[DataFrame]:
+    """Two stored tables: each product's buyers with their ``line_count``, and its words."""
+    coded = sold.dropna(subset=["stock_code"])
+    buyers = coded.dropna(subset=["customer_id"]).groupBy("customer_id", "stock_code")
+    word = F.explode(F.regexp_extract_all(F.lower("detail"), F.lit(r"[\p{L}\p{M}]{2,}"), 0))
+    words = coded.select("stock_code", "detail").distinct().select("stock_code", word.alias("word"))
+    links = [buyers.agg(F.count("*").alias("line_count")), words.distinct()]
+    return concurrently(sold.sparkSession, materialize, links)
 
+
+def learn_categories(buyers: DataFrame, words: DataFrame, categories: int = 16) -> DataFrame:
+    """The ``category`` of every stock code in either table of ``product_links``."""
+    links = buyers.select("stock_code", F.xxhash64("customer_id").alias("context")).union(
+        words.select("stock_code", F.xxhash64("word"))
+    )
     signs = {axis: F.signum(F.xxhash64("stock_code", F.lit(axis))) for axis in _AXES}
     means = [F.avg(axis).alias(axis) for axis in _AXES]
     placed = links.withColumns(signs)
@@ -44,10 +53,9 @@ def learn_categories(lines: DataFrame, categories: int = 16) -> DataFrame:
     return clustered.select("stock_code", "category")
 
 
-def label_categories(lines: DataFrame, assigned: DataFrame) -> DataFrame:
+def label_categories(words: DataFrame, assigned: DataFrame) -> DataFrame:
     """Add each category's size, and as its label the words that set it apart from the others."""
-    words = lookup_join(_words(_sold(lines)).distinct(), assigned, ["stock_code"])
-    uses = words.groupBy("word", "category").count()
+    uses = lookup_join(words, assigned, ["stock_code"]).groupBy("word", "category").count()
     exclusiveness = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
     weighted = uses.withColumn("weight", F.col("count") * exclusiveness**2)
     heaviest = Window.partitionBy("category").orderBy(F.desc("weight"), "word")
@@ -62,17 +70,12 @@ def label_categories(lines: DataFrame, assigned: DataFrame) -> DataFrame:
     return lookup_join(assigned, sizes.join(labels, "category", "left"), ["category"])
 
 
-def _sold(lines: DataFrame) -> DataFrame:
-    return lines.dropna(subset=["stock_code"]).where("quantity > 0 AND unit_price > 0")
-
-
-def _words(sold: DataFrame) -> DataFrame:
-    words = F.regexp_extract_all(F.lower("detail"), F.lit(r"[\p{L}\p{M}]{2,}"), 0)
-    descriptions = sold.select("stock_code", "detail").distinct()
-    return descriptions.select("stock_code", F.explode(words).alias("word"))
+def categorise_products(lines: DataFrame, categories: int = 16) -> DataFrame:
+    """Each product sold to a known buyer or with a description, in its labelled category."""
+    buyers, words = product_links(lines.where("quantity > 0 AND unit_price > 0"))
+    return label_categories(words, materialize(learn_categories(buyers, words, categories)))
 
 
 def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sold product with its learned category, and that category's size and label."""
-    lines = user_purchase(spark, data_dir)
-    return label_categories(lines, materialize(learn_categories(lines)))
+    return categorise_products(user_purchase(spark, data_dir))

@@ -68,9 +68,10 @@ def fit_elasticities(lines: DataFrame, min_lines: int = 30) -> DataFrame:
     """For each product that sold at several prices, the line of ln(quantity) on ln(price)."""
     sold = lines.dropna(subset=["stock_code"]).where("quantity > 0 AND unit_price > 0")
     quantity, price = F.ln("quantity"), F.ln("unit_price")
+    quantity_varies = F.min("quantity") < F.max("quantity")
     fits = sold.groupBy("stock_code").agg(
         F.count("*").alias("line_count"),
-        F.regr_slope(quantity, price).alias("elasticity"),
+        F.when(quantity_varies, F.regr_slope(quantity, price)).otherwise(0.0).alias("elasticity"),
         F.regr_intercept(quantity, price).alias("intercept"),
         (F.min("unit_price") < F.max("unit_price")).alias("price_varies"),
     )

@@ -9,11 +9,11 @@ finds its ``k`` best new ones among its first ``n + k``, which makes the offers
 model without scoring every product for every customer.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import calendar_day
-from tillroll.models.categories import learn_categories
+from tillroll.models.categories import learn_categories, product_links
 from tillroll.operators.ordered import with_running_totals
 from tillroll.operators.purchases import latest_batch_date, purchases
 from tillroll.operators.skew import lookup_join, repeat_rows
@@ -26,34 +26,14 @@ _WHOLE_CATALOGUE = -1
 
 def recommend(lines: DataFrame, offers: int = 10) -> DataFrame:
     """For every buyer the best ``offers`` products that others have bought and they have not."""
-    bought = purchases(lines).dropna(subset=["stock_code"])
-    owned = materialize(bought.groupBy("customer_id", "stock_code").agg(F.count("*").alias("n")))
-    shelves = learn_categories(bought).select(
-        "stock_code", F.explode(F.array("category", F.lit(_WHOLE_CATALOGUE))).alias("shelf")
-    )
-    shelved = lookup_join(owned, shelves, ["stock_code"])
+    owned, words = product_links(purchases(lines))
+    return best_offers(owned, learn_categories(owned, words), offers)
 
-    sales = shelved.groupBy("shelf", "stock_code").agg(F.sum("n").alias("sales"))
-    order = [F.asc("shelf"), F.desc("sales"), F.asc("stock_code")]
-    slots = materialize(with_running_totals(sales, order, slot=F.lit(1)))
-    extents = slots.groupBy("shelf").agg(
-        F.min("slot").alias("first_slot"),
-        F.count("*").alias("shelf_size"),
-        F.sum("sales").alias("shelf_sales"),
-    )
 
-    habits = shelved.groupBy("customer_id", "shelf").agg(
-        F.count("*").alias("owns"),
-        F.when(F.col("shelf") == _WHOLE_CATALOGUE, 1).otherwise(F.sum("n")).alias("picks"),
-    )
-    depth = F.least(F.col("owns") + offers, F.col("shelf_size"))
-    browsed = repeat_rows(lookup_join(habits, extents, ["shelf"]).withColumn("count", depth))
-    browsed = browsed.withColumn("slot", F.col("first_slot") + F.col("copy") - 1)
-    candidates = lookup_join(browsed, slots.select("slot", "stock_code", "sales"), ["slot"])
-
-    chance = F.col("picks") * (F.col("sales") / F.col("shelf_sales"))
+def best_offers(owned: DataFrame, categories: DataFrame, offers: int) -> DataFrame:
+    """``recommend`` from each buyer's ``line_count`` by product and each product's ``category``."""
     scored = (
-        candidates.select("customer_id", "stock_code", chance.alias("score"))
+        _candidates(owned, _fill_shelves(owned, categories), offers)
         .join(owned, ["customer_id", "stock_code"], "left_anti")
         .groupBy("customer_id", "stock_code")
         .agg(F.max("score").alias("score"))
@@ -64,6 +44,47 @@ def recommend(lines: DataFrame, offers: int = 10) -> DataFrame:
     return best.select("customer_id", "offer_rank", "stock_code", "score")
 
 
+def _fill_shelves(owned: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each product on both its shelves, in a ``slot`` that counts up as sales fall."""
+    sales = owned.groupBy("stock_code").agg(F.sum("line_count").alias("sales"))
+    shelf = F.explode(F.array("category", F.lit(_WHOLE_CATALOGUE))).alias("shelf")
+    shelved = sales.join(categories, "stock_code").select("stock_code", "sales", shelf)
+    order = [F.asc("shelf"), F.desc("sales"), F.asc("stock_code")]
+    return materialize(with_running_totals(shelved, order, slot=F.lit(1)))
+
+
+def _candidates(owned: DataFrame, slots: DataFrame, offers: int) -> DataFrame:
+    """Scored products for each customer, among which their best new ones are sure to be."""
+    extents = slots.groupBy("shelf").agg(
+        F.min("slot").alias("first_slot"),
+        F.count("*").alias("shelf_size"),
+        F.sum("sales").alias("shelf_sales"),
+        F.max("sales").alias("top_sales"),
+    )
+    shelved = lookup_join(owned, slots.select("stock_code", "shelf"), ["stock_code"])
+    picks = F.when(F.col("shelf") == _WHOLE_CATALOGUE, 1).otherwise(F.sum("line_count"))
+    habits = shelved.groupBy("customer_id", "shelf").agg(
+        (F.count("*") + offers).alias("depth"), picks.alias("picks")
+    )
+
+    def at_place(rows: DataFrame, place: str) -> DataFrame:
+        slot = F.col("first_slot") + F.col(place) - 1
+        products = slots.select("shelf", "slot", "stock_code", "sales")
+        return lookup_join(rows.withColumn("slot", slot), products, ["shelf", "slot"], "left")
+
+    def score(sales: str) -> Column:
+        return F.col("picks") * (F.col(sales) / F.col("shelf_sales"))
+
+    # A shelf that is deep enough fills all offers at or above the score at that depth, so shelves
+    # whose very first product scores less need not be looked at.
+    habits = at_place(lookup_join(habits, extents, ["shelf"]), "depth")
+    assured = F.coalesce(F.max(score("sales")).over(Window.partitionBy("customer_id")), F.lit(0))
+    promising = habits.withColumn("promising", score("top_sales") >= assured).where("promising")
+    counted = promising.withColumn("count", F.least("depth", "shelf_size"))
+    browsed = at_place(repeat_rows(materialize(counted.drop("stock_code", "sales"))), "copy")
+    return browsed.select("customer_id", "stock_code", score("sales").alias("score"))
+
+
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten offers for each buyer, learned without the last 60 days so that those can test them."""
     lines = user_purchase(spark, data_dir)

@@ -12,7 +12,8 @@ def priced_lines(lines: DataFrame) -> DataFrame:
 def usual_prices(lines: DataFrame) -> DataFrame:
     """Each stock code's exact median price over its priced lines; the lower of two middle ones.
 
-    The median is found in a tally of the code's prices, never in its lines.
+    The median is found in a tally of the code's prices, never in its lines, so the window is
+    bounded by the prices that the declared type can hold however often the product sells.
     """
     tally = priced_lines(lines).groupBy("stock_code", "unit_price").count()
     code = Window.partitionBy("stock_code")

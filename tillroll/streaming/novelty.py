@@ -5,18 +5,30 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+_CHUNK_BYTES = 32 * 1024 * 1024
 
-def first_sightings(stream: DataFrame) -> DataFrame:
+
+def first_sightings(stream: DataFrame, chunk_bytes: int = _CHUNK_BYTES) -> DataFrame:
     """Each distinct row once, in the micro-batch that first brings it.
 
     Unlike a batch ``distinct``, a streaming ``dropDuplicates`` combines nothing before its shuffle
-    and would send every copy of a hot row to the one task that remembers it. Copies are therefore
-    first dropped within each Arrow batch.
+    and would send every copy of a hot row to the one task that remembers it. Each task therefore
+    first drops the copies within every ``chunk_bytes`` of its input.
     """
 
+    def distinct(chunk: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(chunk)
+        return rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
     def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, size = [], 0
         for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+            chunk.append(batch)
+            size += batch.nbytes
+            if size >= chunk_bytes:
+                yield from distinct(chunk)
+                chunk, size = [], 0
+        if chunk:
+            yield from distinct(chunk)
 
     return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates()

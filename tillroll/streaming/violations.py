@@ -1,10 +1,13 @@
 """Both consistency rules, run continuously so that conflicts between days are caught."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.consistency import RULES, VIOLATION, is_violation
+from tillroll.operators.consistency import RULES, VIOLATION, Rule, is_violation
 from tillroll.sources.lake import Lake
 from tillroll.sources.versioned_table import VersionedTable
 from tillroll.streaming import runner
@@ -25,20 +28,20 @@ def track_violations(lines: DataFrame, lake: Lake, *, every: str | None = None)
     stream remembers pairs of key and value one by one, and a count for each key, so a micro-batch
     costs only as much as it brings and no key's values are ever held together.
     """
-    pairs = [
-        F.struct(
-            F.lit(rule.name).alias("check_name"),
-            F.col(rule.key).alias("key_value"),
-            F.col(rule.value).cast("string").alias("value"),
-        )
-        for rule in RULES
-    ]
+    checks = lines.withColumn("check_name", F.explode(F.lit([rule.name for rule in RULES])))
+
+    def under(rule: Rule, column: str) -> Column:
+        return F.when(F.col("check_name") == rule.name, F.col(column)).alias(column)
+
+    key = F.coalesce(*(under(rule, rule.key) for rule in RULES)).alias("key_value")
+    pairs = checks.select("check_name", key, *(under(rule, rule.value) for rule in RULES))
+    has_value = reduce(or_, (F.col(rule.value).isNotNull() for rule in RULES))
     counts = (
-        first_sightings(lines.select(F.inline(F.array(*pairs))))
+        first_sightings(pairs)
         .groupBy(*_KEY)
         .agg(
-            F.count("value").alias("distinct_values"),
-            F.bool_or(F.col("value").isNull()).alias("came_with_null"),
+            F.count_if(has_value).alias("distinct_values"),
+            F.bool_or(~has_value).alias("came_with_null"),
         )
     )
 
