@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from tillroll.schema import Columns, ddl
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _CONCURRENT_JOBS = 8
 
 
@@ -28,10 +30,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks to spread work over where its input size says little about its cost."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    if is_one_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores)
 
 
 @contextmanager

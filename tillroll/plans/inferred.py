@@ -12,14 +12,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from tillroll.cluster import concurrently, small_frame
-from tillroll.functions.csv_fields import field_at, header_names, split_fields
+from tillroll.functions.csv_fields import header_names
 from tillroll.functions.dates import day_of_week
 from tillroll.functions.money import line_total, revenue
 from tillroll.functions.values import YEAR_FIRST_DATE, has_form
-from tillroll.operators.records import records
 from tillroll.operators.star import star_schema
 from tillroll.plans.bronze import ingest
 from tillroll.schema import DERIVED, MONEY, PURCHASE, Columns
@@ -28,6 +27,11 @@ from tillroll.sources.csv_files import read_csv, read_inferred, write_csv
 from tillroll.sources.lake import Lake
 from tillroll.sources.landing import LandingFolder, Upload, date_stamp
 
+# The derived columns are worked out from the text of these, because inference is lenient: it takes
+# "2024-02" for a time, unless some other row happens to make the whole column text.
+_READ_AS_TEXT = ("quantity", "unit_price", "invoice_date")
+
+_CONTROL_CHARACTERS = r"^ *+[\x00-\x20]++\z"
 _OPTIONAL_TIME = r"(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?"
 
 
@@ -44,27 +48,20 @@ def run_batch_inferred(
 def write_silver_csv(
     landing: LandingFolder, lake: Lake, batch_date: date, *, single_file: bool = False
 ) -> DataFrame:
-    """Replace ``silver/csv/<file name>`` with all columns and the two derived; read it back.
-
-    The derived columns are worked out from the text, because inference is lenient: it takes
-    ``2024-02`` for a time, unless some other row happens to make the whole column text.
-    """
+    """Replace ``silver/csv/<file name>`` with all columns and the two derived; read it back."""
     (upload,) = landing.uploads([batch_date])
-    header = header_names(upload.header_line)
-
-    def text(name: str) -> Column:
-        return field_at("fields", header.index(name)) if name in header else _no_text()
-
-    total = line_total(_number(text("quantity")), _number(text("unit_price")))
-    is_year_first = has_form(text("invoice_date"), YEAR_FIRST_DATE + _OPTIONAL_TIME)
-    time = F.when(is_year_first, text("invoice_date").try_cast("timestamp_ntz"))
-
-    lines = records(landing.read_lines([upload]))
-    silver = lines.select(split_fields(F.col("raw_line")).alias("fields")).select(
-        *_inferred_columns(lake.spark, upload),
-        *(_no_text().alias(name) for name in PURCHASE if name not in header),
-        total.alias("total_amount"),
-        day_of_week(time).alias("day_of_week"),
+    inferred = _infer_schema(lake.spark, upload)
+    deferred = {field.name: field.dataType for field in inferred if field.name in _READ_AS_TEXT}
+    fields = [StructField(f.name, StringType()) if f.name in deferred else f for f in inferred]
+    lines = _read_records(lake.spark, upload, StructType(fields))
+
+    text = F.col("invoice_date")
+    time = F.when(has_form(text, YEAR_FIRST_DATE + _OPTIONAL_TIME), text.try_cast("timestamp_ntz"))
+    total = line_total(_number(F.col("quantity")), _number(F.col("unit_price")))
+    silver = (
+        lines.withColumn("total_amount", total)
+        .withColumn("day_of_week", day_of_week(time))
+        .withColumns({name: F.col(name).try_cast(kind) for name, kind in deferred.items()})
     )
     return _store(silver, lake.path(f"silver/csv/{upload.file_name}"), single_file)
 
@@ -82,22 +79,31 @@ def write_gold_csv(
     return dict(zip(gold, concurrently(lake.spark, store, gold), strict=True))
 
 
-def _inferred_columns(spark: SparkSession, upload: Upload) -> list[Column]:
-    """The upload's fields in the types that Spark infers. Purchase columns bind by exact name."""
+def _infer_schema(spark: SparkSession, upload: Upload) -> StructType:
+    """The types that Spark infers. Purchase columns bind by exact name, and the first counts."""
     header = header_names(upload.header_line)
     bound = {header.index(name): name for name in PURCHASE if name in header}
     inferred = read_inferred(spark, upload.path, header=bool(upload.header_line.strip())).schema
 
-    columns = []
+    schema = StructType()
     for position, field in enumerate(inferred):
         is_reserved = field.name.lower() in {*PURCHASE, *DERIVED}
         name = bound.get(position) or (f"{field.name}_{position}" if is_reserved else field.name)
-        columns.append(field_at("fields", position).try_cast(field.dataType).alias(name))
-    return columns
+        schema.add(name, field.dataType)
+    return schema
+
 
+def _read_records(spark: SparkSession, upload: Upload, schema: StructType) -> DataFrame:
+    """Every record of the upload, with the purchase columns that its header lacks as nulls."""
+    parsed = read_csv(spark, upload.path, schema, header=bool(upload.header_line.strip()))
+    # Spark's reader passes over lines of tabs or other control characters, but they are records.
+    line = F.col("value")
+    is_passed_over = (line < "!") & line.rlike(_CONTROL_CHARACTERS) & (line != upload.header_line)
+    first_field = (line.try_cast(field.dataType).alias(field.name) for field in schema[:1])
+    passed_over = spark.read.text(upload.path).where(is_passed_over).select(*first_field)
 
-def _no_text() -> Column:
-    return F.lit(None).cast("string")
+    absent = {name: F.lit(None).cast("string") for name in PURCHASE if name not in schema.names}
+    return parsed.unionByName(passed_over, allowMissingColumns=True).withColumns(absent)
 
 
 def _number(value: Column) -> Column:

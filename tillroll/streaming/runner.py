@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.cluster import session_defaults
+from tillroll.cluster import SHUFFLE_PARTITIONS, session_defaults, shuffle_width
 from tillroll.schema import DELIVERED_LINE, Columns, ddl
 from tillroll.scratch import scratch_scope
 from tillroll.sources.lake import Lake
@@ -41,5 +41,7 @@ def start(
     """
     writer = changes.writeStream.outputMode("update").foreachBatch(scratch_scope()(apply))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with session_defaults(changes.sparkSession, _DISK_STATE if large_state else {}):
+    # Spark never adapts the number of state stores: a stream keeps what it first started with.
+    stores = {SHUFFLE_PARTITIONS: str(shuffle_width(lake.spark))}
+    with session_defaults(changes.sparkSession, stores | (_DISK_STATE if large_state else {})):
         return writer.start(checkpointLocation=lake.path(f"progress/{name}"))
