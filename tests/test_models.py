@@ -62,6 +62,12 @@ def test_segments_are_tighter_than_bands_of_spend(spark, data_dir, purchases):
     assert spread(found.segment) < spread(np.arange(len(found)) * 5 // len(found))
 
 
+def test_segments_do_not_depend_on_how_the_lines_are_laid_out(spark, data_dir):
+    lines = user_purchase(spark, data_dir)
+    scattered = lines.repartition(5, "stock_code")
+    assert rows(segments.segment_customers(scattered)) == rows(segments.segment_customers(lines))
+
+
 def test_offers_are_new_and_hit_more_often_than_best_sellers(spark, data_dir, purchases, cutoff):
     coded = purchases.dropna(subset="stock_code")
     past, future = coded[coded.invoice_date < cutoff], coded[coded.invoice_date >= cutoff]

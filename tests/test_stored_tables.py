@@ -87,6 +87,7 @@ def test_a_scope_removes_its_own_scratch_folders_and_nothing_else(spark, tmp_pat
         with scratch_scope():
             stored = concurrently(spark, materialize, [spark.range(1), spark.range(2)])
             assert [rows(numbers) for numbers in stored] == [[0], [0, 1]]
+            assert materialize(stored[0]) is stored[0]
             assert len(list(tmp_path.iterdir())) == 4
     assert set(tmp_path.iterdir()) == {tmp_path / "not ours", Path(outer)}
 

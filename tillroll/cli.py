@@ -90,6 +90,14 @@ _OPTIONS = {
 }
 
 
+def _published_lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    """The lake, which must hold silver: a check of a mistyped folder would otherwise pass."""
+    lake = Lake(spark, args.lake)
+    if not lake.silver.partitions():
+        raise MissingBatchError(f"nothing is published in {lake.silver.path}")
+    return lake
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take one day's file through bronze and silver to gold."""
     run_batch(spark, args.landing, args.lake, args.date, args.key)
@@ -143,24 +151,24 @@ def _deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite all of silver as a history arranged by month of sale."""
-    compact_by_month(Lake(spark, args.lake))
+    compact_by_month(_published_lake(spark, args))
 
 
 def _dedupe(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy all of silver, setting aside the lines that an earlier batch already delivered."""
-    lake = Lake(spark, args.lake)
+    lake = _published_lake(spark, args)
     remove_redeliveries(lake, lake.silver.read())
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy all of silver with one time for each invoice and one description for each product."""
-    lake = Lake(spark, args.lake)
+    lake = _published_lake(spark, args)
     repair_lines(lake, lake.silver.read())
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a check, report or model over all of silver, and show its first rows or save it."""
-    report = _REPORTS[args.name](Lake(spark, args.lake).silver.read())
+    report = _REPORTS[args.name](_published_lake(spark, args).silver.read())
     if not args.save:
         return report
     report.write.parquet(args.save)

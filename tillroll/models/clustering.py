@@ -1,6 +1,7 @@
 """k-means over ordinary columns."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DIGITS = 6
+_POINTS_PER_TASK = 20_000
 # Spark's parallel seeding fails when its sample holds too few distinct points.
 _POINTS_PER_SEED = 4
 
@@ -34,7 +36,10 @@ def with_clusters(
         tol=0.01,
         seed=seed,
     )
-    model = learner.fit(weighted.withColumn("_point", array_to_vector("_point")))
+    # Seeds are drawn by position, so a fixed order gives the same clusters for any input layout.
+    tasks = ceil(distinct / _POINTS_PER_TASK)
+    ordered = weighted.repartition(tasks, "_point").sortWithinPartitions("_point")
+    model = learner.fit(ordered.withColumn("_point", array_to_vector("_point")))
     points = rows.withColumn("_point", array_to_vector(point))
     centres = model.clusterCenters()
     ascending = sorted(range(len(centres)), key=lambda cluster: centres[cluster][-1])

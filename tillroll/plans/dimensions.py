@@ -11,7 +11,6 @@ from tillroll.functions.csv_fields import is_blank
 from tillroll.functions.dates import since_epoch
 from tillroll.functions.money import revenue
 from tillroll.operators.batches import consecutive_runs
-from tillroll.operators.skew import lookup_join
 from tillroll.schema import MONEY, PURCHASE, typed
 from tillroll.scratch import materialize, scratch_scope
 from tillroll.sources import tables
@@ -154,9 +153,9 @@ def merge_invoice_headers(lake: Lake, lines: DataFrame) -> None:
 
 
 def _stored_rows(table: VersionedTable, incoming: DataFrame) -> DataFrame:
-    """The table's rows for the keys that occur in ``incoming``."""
+    """The table's rows for the keys that occur in ``incoming``. No stored key can be hot."""
     keys = incoming.select(*table.key)
-    return table.read(lambda rows: lookup_join(rows, keys, table.key, "left_semi"))
+    return table.read(lambda rows: rows.join(keys, keys.columns, "left_semi"))
 
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

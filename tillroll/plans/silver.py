@@ -9,9 +9,10 @@ from tillroll.operators.records import read_loosely, records
 from tillroll.operators.resends import latest_resends
 from tillroll.operators.star import enrich
 from tillroll.plans.bronze import Headers, ingest, stored_headers
-from tillroll.schema import PURCHASE
+from tillroll.schema import DELIVERED_LINE, PURCHASE
 from tillroll.sources import tables
 from tillroll.sources.archive import restore_landing
+from tillroll.sources.csv_files import read_lossless, write_lossless
 from tillroll.sources.lake import Lake
 from tillroll.sources.layout import cluster_stored_rows
 
@@ -38,6 +39,13 @@ def publish_typed_lines(lake: Lake, lines: DataFrame, batch_dates: Collection[da
     lake.silver.replace(enrich(arranged), batch_dates, clustered=True)
 
 
+def export_silver(lines: DataFrame, folder: str, *, single_file: bool = False) -> DataFrame:
+    """Replace the folder with the enriched lines as headed CSV, and return what reads back."""
+    silver = enrich(lines.select(*DELIVERED_LINE))
+    write_lossless(silver, folder, single_file=single_file)
+    return read_lossless(lines.sparkSession, folder, silver.schema)
+
+
 def silver_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every landed batch into bronze and from there into silver, and return silver."""
     landing, lake = restore_landing(spark, data_dir), Lake.temporary(spark)

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from tillroll.cluster import is_one_machine
 from tillroll.sources.storage import Storage
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,9 +52,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Write the rows to shared storage and read them back, in ``spark`` if that is given.
 
     This cuts lineage, fixes values that would differ if computed again, and tells the planner the
-    true size of the result.
+    true size of the result. A result of this function is not written a second time.
     """
+    if rows in _materialized and spark is None:
+        return rows
     spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _materialized.add(stored)
+    return stored
