@@ -16,7 +16,7 @@ from tillroll.models import (
     repeat_purchase,
     segments,
 )
-from tillroll.plans import bulk_load, country_history, dimensions
+from tillroll.plans import bulk_load, country_history, daily_revenue, dimensions
 from tillroll.plans.backfill import backfill
 from tillroll.plans.daily import run_batch
 from tillroll.plans.delivery import deliver, inspect_deliveries
@@ -135,12 +135,20 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge one published day into the customer, country history and invoice tables."""
+    """Merge one published day into the dimensions and summaries that span all days."""
     lake = Lake(spark, args.lake)
     lines = lake.silver.read([args.date])
     dimensions.merge_customers(lake, lines)
     dimensions.merge_invoice_headers(lake, lines)
     country_history.update_country_history(lake, lines)
+    daily_revenue.apply_deliveries(lake, lines)
+    estimates.store_sketches(lake, lines)
+
+
+def _products(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the product dimension from all of silver."""
+    lake = _published_lake(spark, args)
+    dimensions.refresh_products(lake, lake.silver.read())
 
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -189,6 +197,7 @@ _COMMANDS = {
     "screen": (_screen, "landing lake date"),
     "check": (_check, "lake date"),
     "merge": (_merge, "lake date"),
+    "products": (_products, "lake"),
     "deliver": (_deliver, "lake date to"),
     "compact": (_compact, "lake"),
     "dedupe": (_dedupe, "lake"),

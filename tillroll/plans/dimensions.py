@@ -67,6 +67,11 @@ def describe_products(lines: DataFrame) -> DataFrame:
     return products.withColumn("current_price", F.col("priced.unit_price")).select(*PRODUCT)
 
 
+def refresh_products(lake: Lake, lines: DataFrame) -> None:
+    """Replace the products table with the products of these lines."""
+    products_table(lake).replace(describe_products(lines))
+
+
 def customers_table(lake: Lake) -> VersionedTable:
     """The customers, each with the time and batch of the line that their country comes from."""
     columns = {**CUSTOMER, **typed("invoice_date", "batch_date")}
@@ -160,9 +165,9 @@ def _stored_rows(table: VersionedTable, incoming: DataFrame) -> DataFrame:
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one row for each product, with one description and a current price."""
-    table = products_table(Lake.temporary(spark))
-    table.replace(describe_products(tables.user_purchase(spark, data_dir)))
-    return table.read()
+    lake = Lake.temporary(spark)
+    refresh_products(lake, tables.user_purchase(spark, data_dir))
+    return products_table(lake).read()
 
 
 def customer_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tillroll.scratch import materialize
 from tillroll.sources.layout import cluster_for_write
 from tillroll.sources.storage import Storage
 
-PART_BYTES = 16 * 1024 * 1024
+PART_BYTES = 4 * 1024 * 1024
 
 
 def write_headed_parts(
