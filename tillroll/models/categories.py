@@ -37,12 +37,14 @@ def learn_categories(buyers: DataFrame, words: DataFrame, categories: int = 16)
     )
     signs = {axis: F.signum(F.xxhash64("stock_code", F.lit(axis))) for axis in _AXES}
     means = [F.avg(axis).alias(axis) for axis in _AXES]
-    placed = links.withColumns(signs)
-    for _ in range(_AVERAGING_PASSES):
-        contexts = placed.groupBy("context").agg(*means)
-        pulled = lookup_join(links, contexts, ["context"])
-        products = materialize(pulled.groupBy("stock_code").agg(*means))
-        placed = lookup_join(links, products, ["stock_code"])
+
+    def averaged(placed: DataFrame) -> DataFrame:
+        pulled = lookup_join(links, placed.groupBy("context").agg(*means), ["context"])
+        return materialize(pulled.groupBy("stock_code").agg(*means))
+
+    products = averaged(links.withColumns(signs))
+    for _ in range(_AVERAGING_PASSES - 1):
+        products = averaged(lookup_join(links, products, ["stock_code"]))
 
     # Averaging pulls all products towards one centre. What tells them apart is the direction.
     centre = products.agg(*means).fillna(0).first()
