@@ -39,6 +39,11 @@ def test_joined_fields_split_again(spark):
     assert found == [[text, text] for text in texts]
 
 
+def test_only_text_that_needs_quotes_is_given_them(spark):
+    written = {None: "", "": '""', " a\\": " a\\", "a\n": '"a\n"', "\ra": '"\ra"', '7"': '"7"""'}
+    assert evaluate(spark, lambda text: join_fields([text]), written) == list(written.values())
+
+
 def test_header_names_survive_a_round_trip():
     names = ["", "a,b", 'say "no"', " padded "]
     assert header_names(header_line(names)) == names

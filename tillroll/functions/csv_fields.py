@@ -46,7 +46,8 @@ def join_fields(values: Iterable[Column]) -> Column:
 
 def _quote(text: Column) -> Column:
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.isNull(), "").when(text.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(text)
+    is_plain = text.rlike(r'^[^",\r\n]++\z')
+    return F.when(text.isNull(), "").when(is_plain, text).otherwise(quoted)
 
 
 def header_names(header_line: str) -> list[str]:
