@@ -2,7 +2,8 @@
 
 In each step every node joins the first of itself and its neighbours in a fresh pseudo-random
 order. That removes a fixed share of the nodes whatever the shape of the graph, so even a chain
-takes a logarithmic number of steps, each on fewer edges than the one before.
+takes a logarithmic number of steps, each on fewer edges than the one before. The first two steps
+use the nodes' own order, which ends a clique, or a star around its least node, at once.
 """
 
 from itertools import count
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.skew import lookup_join
 from tillroll.scratch import materialize
 
+_ORDERED_STEPS = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with a ``component`` that it shares with just those it is connected to.
@@ -25,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if links.isEmpty():
             break
         choices = links.select("node", F.explode(F.array("node", "other")).alias("choice"))
-        place = F.struct(F.xxhash64("choice", F.lit(step)), "choice")
+        shuffled = F.xxhash64("choice", F.lit(step)) if step >= _ORDERED_STEPS else F.lit(0)
+        place = F.struct(shuffled, "choice")
         joins = materialize(choices.groupBy("node").agg(F.min(place)["choice"].alias("into")))
         contractions.append(joins)
         links = _tidy(_rename(_rename(links, "node", joins), "other", joins))

@@ -87,11 +87,11 @@ class Storage:
     def temporary_folder(self, parent: str, prefix: str) -> TemporaryFolder:
         return TemporaryFolder(self._fs, self._path, parent, prefix)
 
-    def create(self, path: str, text: str = "") -> None:
+    def create(self, path: str, content: str | bytes = "") -> None:
         """Write a small new file; fail if the name is taken."""
         stream = self._fs.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 
