@@ -7,7 +7,8 @@ a few sequences open at every gap, so that later pieces find one that they fill
 
 import math
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from tillroll.llm import corpus
-from tillroll.llm.workers import WordMemo, ship_library, text_slices
+from tillroll.llm import corpus, word_memo
+from tillroll.llm.words import Words
+from tillroll.llm.workers import ship_library, text_slices
 from tillroll.scratch import materialize
 
 CAPACITY = 2048
@@ -47,11 +49,11 @@ def cut_into_pieces(
     definition = Path(tokenizer_path).read_text("utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, ending = _encoder(Tokenizer.from_str(definition)), array("I", [end_id]).tobytes()
-        for batch in text_slices(batches):
-            pieces = []
-            for doc_id, text in zip(*batch.to_pydict().values(), strict=True):
-                ids = encode(text) + ending
+        encode, ending = _encoder(definition), array("I", [end_id]).tobytes()
+        for batch in text_slices(batches, word_memo.SLICE_BYTES):
+            pieces, encoded = [], encode(batch["text"])
+            for doc_id, packed in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
+                ids = packed.as_py() + ending
                 for piece, start in enumerate(range(0, len(ids) // _ID_BYTES, capacity)):
                     part = ids[start * _ID_BYTES : (start + capacity) * _ID_BYTES]
                     pieces.append((doc_id, piece, start, len(part) // _ID_BYTES, part))
@@ -60,17 +62,24 @@ def cut_into_pieces(
     return corpus.ids_and_texts(docs).mapInArrow(cut, _PIECE)
 
 
-def _encoder(tokenizer: Tokenizer):
-    """Text to packed ids; word by word and from memory, if the tokenizer drops white space."""
+@lru_cache(1)
+def _encoder(definition: str) -> Callable[[pa.Array], pa.BinaryArray]:
+    """Texts to packed ids; word by word and from memory, if the tokenizer drops white space.
 
-    def encode(text: str) -> bytes:
-        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    if encode(" to  be\n\t. ") != encode("to") + encode("be") + encode("."):
-        return encode
-    memo = WordMemo(lambda word: encode(word.decode()))
-    # Bytes split at ASCII white space only, about which every tokenizer agrees.
-    return lambda text: memo.joined(text.encode().split())
+    A Python worker keeps its encoder, so that what it remembers serves the next task too.
+    """
+    encode = partial(Tokenizer.from_str(definition).encode, add_special_tokens=False)
+
+    def each_of(texts: list[str]) -> pa.BinaryArray:
+        encoded = encode(texts, is_pretokenized=True)
+        bounds = np.searchsorted(encoded.word_ids, np.arange(len(texts) + 1)) * _ID_BYTES
+        buffers = map(pa.py_buffer, [bounds.astype(np.int32), array("I", encoded.ids)])
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, *buffers])
+
+    if encode(" to  be\n\t. ").ids != encode(["to", "be", "."], is_pretokenized=True).ids:
+        return lambda texts: pa.concat_arrays([each_of([text]) for text in texts.to_pylist()])
+    memo = word_memo.WordMemo(each_of)
+    return lambda texts: memo.joined(Words.of(texts))
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = 32_768) -> DataFrame:

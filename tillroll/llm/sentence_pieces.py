@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillroll.llm import corpus
+from tillroll.llm import corpus, word_memo
 from tillroll.llm.viterbi import StreamingViterbi
-from tillroll.llm.workers import WordMemo, bounds_of, ship_library, text_slices
+from tillroll.llm.words import Words
+from tillroll.llm.workers import bounds_of, ship_library, text_slices
 
 _BLANK = "\N{LOWER ONE EIGHTH BLOCK}"
 _WORD = re.compile(f"{_BLANK}*[^{_BLANK}]+|{_BLANK}+")
@@ -37,7 +38,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, word_memo.SLICE_BYTES):
             ids = codec.encode(batch["text"])
             restored = pc.equal(codec.decode(ids), batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "round_trip": restored})
@@ -84,16 +85,21 @@ class _Codec:
         self._lattice = StreamingViterbi(scores, all(map(float.is_integer, scores.values())))
         # Where no piece spans two words, all paths meet between words, and each can be remembered.
         self._by_word = all(map(_WORD.fullmatch, scores))
-        self._memo = WordMemo(self._ids_of)
+        self._memo = word_memo.WordMemo(lambda words: pa.array(map(self._ids_of, words)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        packed = [
-            self._memo.joined(_WORD.findall(text) if self._by_word else [text])
-            for text in map(self._normalize, texts.to_pylist())
-        ]
+        parted = pa.array(map(self._parted, texts.to_pylist()), pa.string())
+        packed = self._memo.joined(Words.among(pc.split_pattern(parted, " "))).to_pylist()
         ids = np.frombuffer(b"".join(packed), np.int32)
         return pa.ListArray.from_arrays(bounds_of(list(map(len, packed))) // ids.itemsize, ids)
 
+    def _parted(self, text: str) -> str:
+        """The normalised text, which has no real blanks, with one wherever it may be parted."""
+        text = self._normalize(text)
+        if not self._by_word:
+            return text
+        return text.replace(_BLANK, f" {_BLANK}").replace(f"{_BLANK} ", _BLANK)
+
     def _ids_of(self, stretch: str) -> bytes:
         pieces = self._lattice.pieces(stretch)
         return b"".join([self._ids.get(piece) or self._fallback(piece) for piece in pieces])

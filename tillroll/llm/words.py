@@ -26,7 +26,11 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> Self:
         """Split at ASCII white space. A null text has no words."""
-        parts = pc.ascii_split_whitespace(texts.fill_null(""))
+        return cls.among(pc.ascii_split_whitespace(texts.fill_null("")))
+
+    @classmethod
+    def among(cls, parts: pa.ListArray) -> Self:
+        """The parts of split texts that are not empty."""
         is_word = pc.binary_length(parts.values).to_numpy() > 0
         return cls(parts.values.filter(is_word), bounds_of(is_word)[parts.offsets.to_numpy()])
 

@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from itertools import pairwise
@@ -18,8 +18,6 @@ from tillroll.scratch import shared_folder
 from tillroll.sources.storage import Storage
 
 _SLICE_BYTES = 2 * 1024 * 1024
-_REMEMBERED_WORDS = 750_000
-_LONGEST_REMEMBERED_WORD = 64
 
 _shipped: WeakSet[SparkContext] = WeakSet()
 
@@ -48,11 +46,13 @@ def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversabl
             yield f"{prefix}/{entry.name}", entry
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about two megabytes of ``text``, or of one longer text."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about so many bytes of ``text``, or of one longer text."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        _, starts = np.unique(np.cumsum(sizes) // _SLICE_BYTES, return_index=True)
+        _, starts = np.unique(np.cumsum(sizes) // slice_bytes, return_index=True)
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
 
@@ -66,21 +66,3 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers of many ranges, one range after another."""
     bounds = bounds_of(sizes)
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
-
-
-class WordMemo[Word: (str, bytes)](dict[Word, bytes]):
-    """The packed token ids of words, each worked out once while there is room to remember it."""
-
-    def __init__(self, encode: Callable[[Word], bytes]):
-        self._encode = encode
-
-    def __missing__(self, word: Word) -> bytes:
-        ids = self._encode(word)
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            if len(self) >= _REMEMBERED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def joined(self, words: Iterable[Word]) -> bytes:
-        return b"".join(map(self.__getitem__, words))
