@@ -1,5 +1,7 @@
 """Streams: late input, restarts, and micro-batches that Spark hands over a second time."""
 
+import os
+import time
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -120,6 +122,18 @@ def test_hourly_revenue_counts_every_line_once_however_late(lake):
     ]
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_counts_once(spark, lake):
+    job = hourly_revenue.maintain_hourly_revenue
+    replay([frame(spark, [line()])], lake, job)
+    frame(spark, [line(), line()]).write.parquet(lake.path("feed/restored"))
+    a_month_ago = time.time() - timedelta(days=30).total_seconds()
+    for path in Path(lake.path("feed/restored")).iterdir():
+        os.utime(path, (a_month_ago, a_month_ago))
+    for _ in range(2):
+        job(runner.parquet_feed(spark, lake.path("feed")), lake).awaitTermination()
+        assert rows(hourly_revenue.hourly_revenue_table(lake).read(), "line_count") == [3]
+
+
 def test_an_invoice_is_appended_only_when_first_seen(lake):
     unknown = line(invoice_number=None, invoice_date=None)
     stream_lines(

@@ -18,10 +18,14 @@ _DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default Spark silently skips files that are a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def parquet_feed(spark: SparkSession, folder: str, columns: Columns = DELIVERED_LINE) -> DataFrame:
-    """A stream of the Parquet files that are added anywhere below a folder."""
-    return spark.readStream.schema(ddl(columns)).parquet(folder, recursiveFileLookup=True)
+    """A stream of the Parquet files that are added anywhere below a folder, however old."""
+    files = spark.readStream.schema(ddl(columns)).options(**ANY_FILE_AGE)
+    return files.parquet(folder, recursiveFileLookup=True)
 
 
 def start(
