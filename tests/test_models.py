@@ -21,6 +21,7 @@ from tillroll.models import (
     repeat_purchase,
     segments,
 )
+from tillroll.plans.dimensions import describe_products
 from tillroll.sources.tables import user_purchase
 from tillroll.sql_text import statement
 
@@ -188,6 +189,39 @@ def test_categories_follow_shared_buyers_and_words(spark):
     assert set(rows(found, *first_words, "category_size")) == {(name, name, 20) for name in shelves}
 
 
+def test_every_product_gets_a_category_even_if_it_was_never_paid_for(spark):
+    lines = frame(
+        spark,
+        [
+            line(stock_code="sold", detail=None),
+            line(stock_code="returned", quantity=-1),
+            line(stock_code="free", unit_price=Decimal(0)),
+            line(stock_code="unknown", detail=None, customer_id=None),
+            line(stock_code=None),
+        ],
+    )
+    found = dict(rows(categories.categorise_products(lines), "stock_code", "category"))
+    assert list(found) == rows(describe_products(lines), "stock_code")
+    assert found["returned"] == found["free"] != found["sold"]
+    assert [code for code in found if found[code] == categories.UNCATEGORISED] == ["unknown"]
+
+
+def test_an_oversized_invoice_stands_out_from_varied_ones(spark):
+    pick = random.Random(12)
+
+    def invoice(number: str, size: int, **changes) -> list[dict]:
+        time = datetime(2024, 1, 30, pick.randint(8, 17))
+        fixed = {"invoice_number": number, "invoice_date": time, "customer_id": pick.randrange(20)}
+        return [line(quantity=pick.choice([1, 2, 6, 24]), **fixed) | changes for _ in range(size)]
+
+    lines = [row for n in range(600) for row in invoice(str(n), 1 + int(pick.expovariate(1 / 6)))]
+    lines += invoice("oversized", 148, quantity=1) + invoice("oversized", 1, customer_id=None)
+    scored = anomalies.score_invoices(frame(spark, lines))
+    assert scored.count() == 601
+    unusual = rows(scored.where("is_unusual"), "invoice_number", "line_count", "main_reason")
+    assert unusual == [("oversized", 149, "size")]
+
+
 def test_invoices_are_judged_by_their_own_customers_habits(spark):
     def invoice(number, customer: int, lines: int = 1, hour: int = 10, **changes) -> list[dict]:
         changes["invoice_date"] = datetime(2024, 1, 30, hour)
@@ -223,7 +257,7 @@ def test_invoices_are_judged_by_their_own_customers_habits(spark):
         (recommendations.product_recommendations, ["customer_id", "stock_code"], "score"),
         (repeat_purchase.repeat_purchase_model, ["customer_id"], "probability"),
         (demand.weekly_demand_forecast, ["stock_code", "week_start"], "forecast_units"),
-        (anomalies.unusual_invoices, ["invoice_number", "customer_id"], "score"),
+        (anomalies.unusual_invoices, ["invoice_number"], "score"),
     ],
 )
 def test_odd_rows_give_one_finite_outcome_for_each_key(spark, awkward_dir, model, key, outcome):

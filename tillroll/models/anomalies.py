@@ -1,5 +1,7 @@
 """Invoices that are out of character for their customer, to be looked at before publishing."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,48 +11,75 @@ from tillroll.operators.skew import lookup_join
 from tillroll.scratch import materialize
 from tillroll.sources.tables import user_purchase
 
-TRAITS = ("size", "value", "prices", "timing", "returns")
+
+class Trait(NamedTuple):
+    """How many spreads from the usual a trait is unusual, and the least spread assumed for it."""
+
+    threshold: float
+    smallest_spread: float
+    in_both_directions: bool = False
+
+
+# Timing is in hours. The others are logarithms, so a spread of 0.4 is a factor of 1.5.
+TRAITS = {
+    "size": Trait(3.0, 0.4),
+    "value": Trait(3.0, 0.4),
+    "prices": Trait(4.0, 0.4),
+    "timing": Trait(3.0, 1.5, in_both_directions=True),
+    "returns": Trait(3.0, 1.0),
+}
 
 # A customer's baseline starts from this many imaginary invoices that are like everybody's.
 _PRIOR_INVOICES = 10
-_SMALLEST_VARIANCE = 1e-4
+# A normal distribution has its deciles so many standard deviations from its median.
+_DECILE_DEVIATIONS = 1.2816
 
 
-def score_invoices(lines: DataFrame, threshold: float = 6.0) -> DataFrame:
-    """Score each invoice of each customer against that customer's other invoices.
+def score_invoices(lines: DataFrame) -> DataFrame:
+    """Score each invoice against the habits of the customer who has most of its lines.
 
-    ``<trait>_z`` is the distance from them in standard deviations, and ``score`` is the length of
-    the five together. The fewer other invoices a customer has, the more their baseline is that of
-    all customers. Guests are treated as one customer.
+    ``<trait>_z`` is the distance from the customer's median, in spreads that are taken from deciles
+    so that unusual invoices do not widen them. ``score`` is the largest distance as a multiple of
+    its trait's threshold; an invoice that is merely small is not unusual. The fewer invoices a
+    customer has, the more their baseline is that of all customers. Guests count as one customer.
     """
     invoices = materialize(_traits(lines))
-    moments = (F.struct(F.avg(trait), F.var_pop(trait)).alias(trait) for trait in TRAITS)
-    overall = invoices.agg(*moments).first()
-    centred = invoices.withColumns({t: F.col(t) - (overall[t][0] or 0.0) for t in TRAITS})
-
-    def sums(trait: str) -> Column:
-        value = F.col(trait)
-        return F.struct(
-            F.count(value).alias("n"), F.sum(value).alias("sum"), F.sum(value**2).alias("squares")
-        ).alias(f"{trait}_habit")
-
-    def z_score(trait: str) -> Column:
-        value, habit = F.col(trait), F.col(f"{trait}_habit")
-        weight = habit["n"] - 1 + _PRIOR_INVOICES
-        mean = (habit["sum"] - value) / weight
-        squares = habit["squares"] - value**2 + _PRIOR_INVOICES * (overall[trait][1] or 0.0)
-        variance = F.greatest(squares / weight - mean**2, F.lit(_SMALLEST_VARIANCE))
-        return F.coalesce((value - mean) / F.sqrt(variance), F.lit(0.0)).alias(f"{trait}_z")
-
-    habits = centred.groupBy("customer_id").agg(*map(sums, TRAITS))
-    scored = lookup_join(centred, habits, ["customer_id"], match_nulls=True).select(
+    habits = [_habit(name, trait).alias(f"{name}_habit") for name, trait in TRAITS.items()]
+    overall = invoices.agg(*habits).first()
+
+    def z_score(name: str) -> Column:
+        own, general = F.col(f"{name}_habit"), overall[f"{name}_habit"]
+        trust = (own["invoices"] - 1) / (own["invoices"] - 1 + _PRIOR_INVOICES)
+        median, spread = (
+            trust * own[figure] + (1 - trust) * (general[figure] or 0.0)
+            for figure in ("median", "spread")
+        )
+        spread = F.greatest(spread, F.lit(TRAITS[name].smallest_spread))
+        return F.coalesce((F.col(name) - median) / spread, F.lit(0.0)).alias(f"{name}_z")
+
+    def excess(name: str) -> Column:
+        distance, trait = F.col(f"{name}_z"), TRAITS[name]
+        distance = F.abs(distance) if trait.in_both_directions else distance
+        return F.struct((distance / trait.threshold).alias("score"), F.lit(name).alias("reason"))
+
+    customers = invoices.groupBy("customer_id").agg(*habits)
+    scored = lookup_join(invoices, customers, ["customer_id"], match_nulls=True).select(
         "invoice_number", "customer_id", "opened_at", "line_count", "revenue", *map(z_score, TRAITS)
     )
-    distances = (F.struct(F.abs(f"{t}_z").alias("z"), F.lit(t).alias("trait")) for t in TRAITS)
-    return (
-        scored.withColumn("score", F.sqrt(sum(F.col(f"{trait}_z") ** 2 for trait in TRAITS)))
-        .withColumn("main_reason", F.greatest(*distances)["trait"])
-        .withColumn("is_unusual", F.col("score") > threshold)
+    worst = F.greatest(*map(excess, TRAITS))
+    return scored.withColumns(
+        {"score": worst["score"], "main_reason": worst["reason"], "is_unusual": worst["score"] > 1}
+    )
+
+
+def _habit(name: str, trait: Trait) -> Column:
+    deciles = F.percentile_approx(name, [0.1, 0.5, 0.9], 1000)
+    low, median, high = (deciles[position] for position in range(3))
+    reach = (high - low) / 2 if trait.in_both_directions else high - median
+    return F.struct(
+        F.count(name).alias("invoices"),
+        median.alias("median"),
+        (reach / _DECILE_DEVIATIONS).alias("spread"),
     )
 
 
@@ -61,7 +90,8 @@ def _traits(lines: DataFrame) -> DataFrame:
     amount = F.abs(line_total()).cast("double")
     markup = F.ln("unit_price") - F.ln("usual_price")
     opened_at = F.min("invoice_date")
-    return priced.groupBy("invoice_number", "customer_id").agg(
+    return priced.groupBy("invoice_number").agg(
+        F.mode("customer_id", deterministic=True).alias("customer_id"),
         opened_at.alias("opened_at"),
         F.count("*").alias("line_count"),
         revenue().alias("revenue"),

@@ -19,11 +19,14 @@ _AXES = [f"axis_{number}" for number in range(16)]
 _AVERAGING_PASSES = 2
 _WORDS_IN_A_LABEL = 3
 
+UNCATEGORISED = -1
 
-def product_links(sold: DataFrame) -> list[DataFrame]:
-    """Two stored tables: each product's buyers with their ``line_count``, and its words."""
-    coded = sold.dropna(subset=["stock_code"])
-    buyers = coded.dropna(subset=["customer_id"]).groupBy("customer_id", "stock_code")
+
+def product_links(lines: DataFrame) -> list[DataFrame]:
+    """Two stored tables: each product's paying buyers with their ``line_count``, and its words."""
+    coded = lines.dropna(subset=["stock_code"])
+    sold = coded.where("customer_id IS NOT NULL AND quantity > 0 AND unit_price > 0")
+    buyers = sold.groupBy("customer_id", "stock_code")
     word = F.explode(F.regexp_extract_all(F.lower("detail"), F.lit(r"[\p{L}\p{M}]{2,}"), 0))
     words = coded.select("stock_code", "detail").distinct().select("stock_code", word.alias("word"))
     links = [buyers.agg(F.count("*").alias("line_count")), words.distinct()]
@@ -73,11 +76,16 @@ def label_categories(words: DataFrame, assigned: DataFrame) -> DataFrame:
 
 
 def categorise_products(lines: DataFrame, categories: int = 16) -> DataFrame:
-    """Each product sold to a known buyer or with a description, in its labelled category."""
-    buyers, words = product_links(lines.where("quantity > 0 AND unit_price > 0"))
-    return label_categories(words, materialize(learn_categories(buyers, words, categories)))
+    """Every stock code in its labelled category.
+
+    A code with neither a known buyer nor a word of description is ``UNCATEGORISED``.
+    """
+    buyers, words = product_links(lines)
+    codes = lines.select("stock_code").dropna().distinct()
+    assigned = codes.join(learn_categories(buyers, words, categories), "stock_code", "left")
+    return label_categories(words, materialize(assigned.fillna(UNCATEGORISED)))
 
 
 def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sold product with its learned category, and that category's size and label."""
+    """Every product with its learned category, and that category's size and label."""
     return categorise_products(user_purchase(spark, data_dir))

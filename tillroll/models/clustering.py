@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 _DIGITS = 6
 _POINTS_PER_TASK = 20_000
-# Spark's parallel seeding fails when its sample holds too few distinct points.
-_POINTS_PER_SEED = 4
+# Spark's default of two can leave fewer seeds than clusters where a few points lie far out.
+_SEEDING_PASSES = 5
 
 
 def with_clusters(
@@ -32,7 +32,7 @@ def with_clusters(
         weightCol="count",
         predictionCol=into,
         k=min(clusters, distinct),
-        initMode="k-means||" if distinct >= _POINTS_PER_SEED * clusters else "random",
+        initSteps=_SEEDING_PASSES,
         tol=0.01,
         seed=seed,
     )
