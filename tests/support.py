@@ -1,9 +1,8 @@
 """Building small inputs and comparing results."""
 
-import io
 import random
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -45,6 +44,16 @@ def frame(spark, lines):
     return small_frame(spark, values, DELIVERED_LINE)
 
 
+def resent(spark, *deliveries):
+    """Deliveries of lines as resends, numbered from 1."""
+    values = (
+        [*(row[name] for name in DELIVERED_LINE), number]
+        for number, lines in enumerate(deliveries, 1)
+        for row in lines
+    )
+    return small_frame(spark, values, {**DELIVERED_LINE, "resend_no": "int"})
+
+
 def record(**changes) -> str:
     """An ordinary CSV record in declared order, with some of its fields changed."""
     return ",".join((dict(zip(PURCHASE, RECORD.split(","), strict=True)) | changes).values())
@@ -82,9 +91,8 @@ def random_lines(count: int, seed: int, **choices) -> list[dict]:
 
 
 def physical_plan(result) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
 
 
 class Outage(Exception):

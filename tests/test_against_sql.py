@@ -14,6 +14,7 @@ from tillroll.plans import (
     daily_revenue,
     delivery,
     dimensions,
+    erasure,
     gold,
     history,
     inferred,
@@ -34,7 +35,7 @@ STATEMENTS = {
     silver.silver_enrichment: "plans/enriched_lines",
     silver.republish_resent_days: "plans/lines_in_force",
     inferred.silver_inferred_types: "plans/floating_point_silver",
-    inferred.gold_inferred_types: "plans/floating_point_sales",
+    inferred.gold_inferred_types: "plans/floating_point_gold",
     gold.gold_star_split: "plans/gold_table_sizes",
     gold.gold_invoices: "plans/daily_invoices",
     gold.gold_customers: "plans/daily_customers",
@@ -45,6 +46,7 @@ STATEMENTS = {
     bulk_load.bulk_load_report: "plans/export_verdicts",
     screening.landing_quarantine: "plans/quarantined_records",
     screening.validated_publish: "plans/last_valid_uploads",
+    erasure.customer_erasure: "plans/layers_after_erasure",
     history.monthly_compaction: "plans/lines_by_sale_month",
     history.dedupe_across_batches: "plans/first_deliveries_of_lines",
     repair.repaired_purchase_lines: "plans/repaired_lines",

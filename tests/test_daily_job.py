@@ -27,7 +27,7 @@ from tillroll.plans.backfill import backfill, done_dates
 from tillroll.plans.bronze import ingest, scan_batches
 from tillroll.plans.daily import run_batch, run_batches
 from tillroll.plans.gold import build_gold
-from tillroll.plans.inferred import run_batch_inferred
+from tillroll.plans.inferred import run_batch_inferred, write_gold_csv, write_silver_csv
 from tillroll.plans.silver import publish_typed_lines
 from tillroll.quality import checks
 from tillroll.sources.csv_files import read_inferred
@@ -96,6 +96,32 @@ def test_inferred_types_give_floating_point_csv_and_a_rerun_replaces_it(spark, l
     }
 
 
+def test_inferred_silver_comes_from_bronze_with_only_real_numbers_and_unmoved_times(landing, lake):
+    # The tests' time zone skips the first of these times.
+    times = ["2024-03-10 02:30:00", "2024-03-10 03:30:00", "2024-03-10 04:30:00"]
+    numbers = [("5d", "2.55"), ("0x1p3", "2.55"), ("2", "2.5f"), ("1e2", " .5 ")]
+    lines = (
+        record(quantity=quantity, unit_price=price, invoice_date=times[number % 3])
+        for number, (quantity, price) in enumerate(numbers)
+    )
+    land(landing, DAY_1, *lines)
+    ingest(landing, lake, [DAY_1])
+    land(landing, DAY_1, "overwritten since")
+
+    silver = write_silver_csv(lake, [DAY_1])[DAY_1]
+    assert rows(silver, "total_amount") == [None, None, None, 50.0]
+    assert rows(silver, "quantity", "unit_price") == sorted(numbers)
+    invoices = write_gold_csv(lake, DAY_1, silver)["invoices"]
+    assert list(map(str, rows(invoices, "invoice_date"))) == times
+
+
+def test_inferred_silver_reads_backslash_quoting_on_request(spark, landing, lake):
+    land(landing, DAY_1, record(stock_code=r"A\\B", detail=r'"7\" FRAME, \x OAK\\"'))
+    run_batch_inferred(spark, landing.path, lake.root, DAY_1, escape="\\")
+    silver = read_inferred(spark, lake.path(f"silver/csv/{upload_name(DAY_1)}"))
+    assert rows(silver, "stock_code", "detail", "quantity") == [(r"A\\B", '7" FRAME, \\x OAK\\', 6)]
+
+
 def test_a_rerun_replaces_its_date_in_every_layer_and_no_other(spark, landing, lake):
     for day in (DAY_1, DAY_2, DAY_3):
         land(landing, day, RECORD, RECORD)

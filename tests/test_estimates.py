@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +59,12 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(lines):
             assert up_to >= (share - 0.005) * count
 
 
+def test_a_quantile_keeps_digits_that_a_double_cannot_hold(spark):
+    huge = frame(spark, [line(quantity=2**31 - 1, unit_price=Decimal("99999.999"))])
+    value = Decimal("214748362552516.35")
+    assert rows(estimates.invoice_value_quantiles(huge)) == [("France", 1, value, value, value)]
+
+
 def test_frequent_products_stand_out_from_a_long_tail(spark, lines):
     tail = spark.range(200_000).select(F.concat(F.lit("rare "), "id"))
     coded = lines.select("stock_code").union(tail)

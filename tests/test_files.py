@@ -1,7 +1,8 @@
 """CSV folders, deliveries and restored archives. The awkward texts are made up for the tests."""
 
 import csv
-from itertools import product
+from decimal import Decimal
+from itertools import count, product
 from pathlib import Path
 
 import pytest
@@ -22,11 +23,23 @@ from tests.support import (
     record,
     rows,
 )
+from tillroll.cluster import small_frame
+from tillroll.operators import exports
 from tillroll.operators.records import records
 from tillroll.plans.daily import run_batches
 from tillroll.plans.delivery import deliver
-from tillroll.sources.archive import UploadArchive, daily_uploads, in_arrival_order, last_uploads
+from tillroll.plans.silver import export_silver
+from tillroll.scratch import materialize
+from tillroll.sources import headed_files
+from tillroll.sources.archive import (
+    UploadArchive,
+    daily_uploads,
+    in_arrival_order,
+    last_uploads,
+    restore_exports,
+)
 from tillroll.sources.csv_files import read_inferred, read_lossless, write_csv, write_lossless
+from tillroll.sources.export_folder import read_export_lines
 from tillroll.sources.storage import Storage
 
 
@@ -85,15 +98,57 @@ def test_deliveries_are_whole_named_files(landing, lake, tmp_path, monkeypatch,
     assert changed == {f"{table}_31012024.csv" for table in lake.gold}
 
 
-def test_long_uploads_are_restored_in_headed_parts(spark, sample_data):
+@pytest.fixture
+def shrinking_cluster(monkeypatch):
+    """Every look at the number of tasks finds fewer."""
+    widths = count(8, -4)
+    monkeypatch.setattr(headed_files, "shuffle_width", lambda _: max(next(widths), 1))
+
+
+@pytest.mark.parametrize("part_bytes", [1000, 10**12])
+def test_uploads_are_always_restored_in_order(spark, sample_data, shrinking_cluster, part_bytes):
     opened = UploadArchive.open(spark, str(sample_data / "sf0.001"))
-    archive = UploadArchive(opened.uploads, opened.lines, part_bytes=1000)
+    archive = UploadArchive(opened.uploads, opened.lines, part_bytes)
     current = daily_uploads(last_uploads(archive.uploads))
-    uploads = in_arrival_order(current)
+    uploads, lines = in_arrival_order(current), rows(archive.lines)
     unpacked = archive.unpack(uploads)
-    unpacked.land(uploads)
+    unpacked.land(uploads, announce=True)
 
     landing = unpacked.landing
-    assert any(path.is_dir() for path in Path(landing.path).iterdir())
-    restored = records(landing.read_lines(landing.uploads(landing.batch_dates())))
-    assert rows(restored) == rows(records(archive.read_lines(current)), *restored.columns)
+    all_parts = list(Path(landing.path).glob("*/part*"))
+    assert (len(all_parts) > len(uploads)) == (part_bytes == 1000)
+    for upload in uploads:
+        parts = sorted(Path(landing.path, upload.file_name).glob("part*"))
+        found = [text for part in parts for text in part.read_text("utf-8").split("\n")[1:-1]]
+        assert found == [text for _, upload_id, text in lines if upload_id == upload.upload_id]
+    landed = landing.read_lines(landing.uploads(landing.batch_dates()))
+    archived = archive.read_lines(current).drop("upload_id")
+    assert rows(landed.where("header_of IS NULL")) == rows(archived.where("header_of IS NULL"))
+    assert rows(records(landed)) == rows(records(archived))
+
+
+@pytest.mark.parametrize("part_bytes", [100, 10**12])
+def test_the_first_fault_of_an_export_is_found_at_any_size(spark, tiny_splits, part_bytes):
+    texts = [HEADER, *[RECORD] * 90, *(record(quantity="x" * size) for size in range(1, 400))]
+    columns = {"line_id": "bigint", "export_name": "string", "raw_line": "string"}
+    lines = small_frame(spark, ((n, "a.csv", text) for n, text in enumerate(texts)), columns)
+    restored = read_export_lines(spark, restore_exports(materialize(lines), part_bytes))
+    marked = exports.mark_records(materialize(exports.parse_exports(restored)), "part")
+    assert rows(exports.refusals(marked)) == [("a.csv", 399, "quantity", record(quantity="x"))]
+
+
+def test_no_two_single_files_share_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Storage, "can_splice", lambda *_: False)
+    lines = spark.range(90).selectExpr("int(id % 18) AS file_no", "string(id) AS raw_line")
+    headers = dict.fromkeys(range(18), "n")
+    paths = headed_files.write_single_files(headers, lines, str(tmp_path / "files"))
+    assert len({Path(path).name.split("-")[1] for path in paths.values()}) == 18
+
+
+def test_exported_silver_reads_back_with_its_totals_and_weekdays(spark, tmp_path):
+    lines = [line(quantity=3, unit_price=Decimal("0.075"), detail=""), line(invoice_date=None)]
+    found = export_silver(frame(spark, lines), str(tmp_path / "silver"))
+    assert rows(found, "detail", "total_amount", "day_of_week") == [
+        ("", Decimal("0.23"), 3),
+        ("BLUE MUG", Decimal("2.50"), None),
+    ]

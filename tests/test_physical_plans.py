@@ -4,14 +4,18 @@ import re
 
 import pytest
 
-from tests.support import DAY_1, HEADER, RECORD, land, physical_plan, settings
+from tests.support import DAY_1, DAY_2, HEADER, RECORD, frame, land, line, physical_plan, settings
 from tillroll.operators import star
 from tillroll.operators.records import read_loosely, records
+from tillroll.plans import country_history, dimensions, keyed_star, screening
 from tillroll.plans.bronze import ingest
-from tillroll.quality import checks
+from tillroll.quality import checks, schema_drift
 from tillroll.reports import products
 from tillroll.sources.layout import cluster_for_write, cluster_stored_rows
 from tillroll.sources.tables import user_purchase
+from tillroll.sources.versioned_table import VersionedTable
+from tillroll.streaming import visits
+from tillroll.streaming.replay import replay
 
 
 @pytest.fixture
@@ -63,6 +67,44 @@ def test_parsing_splits_a_line_once_and_shuffles_only_headers(landing, lake):
     assert "Python" not in plan
 
 
+def test_screening_and_inference_scan_the_landed_text_once(landing, lake, monkeypatch):
+    stored, store = [], screening.materialize
+    monkeypatch.setattr(screening, "materialize", lambda rows: stored.append(rows) or store(rows))
+    land(landing, DAY_1, RECORD)
+    screening.screen_records(landing, lake, [DAY_1])
+    plans = map(physical_plan, [*stored, schema_drift.infer_columns(landing, [DAY_1])])
+    assert [plan.count(") Scan text") for plan in plans] == [1, 1]
+
+
+def stream_visits(lake, lines) -> None:
+    replay([lines], lake, visits.maintain_visits)
+
+
+@pytest.mark.parametrize(
+    ("merge", "bounded"),
+    [
+        (dimensions.merge_invoice_headers, ["last_batch", "invoice_number"]),
+        (dimensions.merge_customers, ["customer_id"]),
+        (country_history.update_country_history, ["invoice_date", "customer_id"]),
+        (keyed_star.load_star, ["invoice_number", "customer_id", "stock_code"]),
+        (stream_visits, ["ended_at"]),
+    ],
+)
+def test_a_merge_pushes_its_bounds_into_the_scan_of_stored_rows(lake, monkeypatch, merge, bounded):
+    plans, read = [], VersionedTable.read
+
+    def explained(table, *narrow):
+        plans.append(physical_plan(read(table, *narrow)))
+        return read(table, *narrow)
+
+    merge(lake, frame(lake.spark, [line()]))
+    monkeypatch.setattr(VersionedTable, "read", explained)
+    merge(lake, frame(lake.spark, [line(batch_date=DAY_2)]))
+    for name in bounded:
+        assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\({name},", "".join(plans))
+    assert len(plans) == len(bounded)
+
+
 def test_best_sellers_are_trimmed_before_the_ranking_shuffle(lines):
     plan = " ".join(steps(products.best_sellers(lines)))
     assert "WindowGroupLimit Exchange" in plan

@@ -65,6 +65,19 @@ def test_merges_insert_update_and_withdraw_across_a_rewrite(spark, table):
     assert not superseded & still_read
 
 
+def test_small_changes_are_joined_without_rewriting_the_history_below_them(spark, table):
+    table.replace(spark.range(50_000).selectExpr("string(id) AS name", "1 AS amount"))
+    history = set(table.read().inputFiles())
+    for number in range(7):
+        changes = amounts(spark, (str(number), 0), ("new", number))
+        table.merge(changes, withdraw=F.col("amount") == 0)
+        read = set(table.read().inputFiles())
+        assert history <= read and len({Path(path).parent for path in read}) <= 3
+
+    assert table.read().count() == 50_000 - 7 + 1
+    assert rows(table.read().where("amount != 1")) == [("new", 6)]
+
+
 def test_a_write_that_stops_before_its_marker_is_never_read(spark, table):
     table.replace(amounts(spark, ("a", 1)))
     with outage(Storage, "move", lambda *_: True):

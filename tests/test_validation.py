@@ -7,10 +7,15 @@ import pytest
 
 from tests.support import DAY_1, DAY_2, HEADER, RECORD, files_in, land, record, rows
 from tillroll.cluster import small_frame
-from tillroll.errors import ReconciliationError
+from tillroll.errors import ReconciliationError, TableConflictError
 from tillroll.operators.records import records
 from tillroll.plans import screening
-from tillroll.plans.bulk_load import create_purchase_table, load_exports
+from tillroll.plans.bulk_load import (
+    PURCHASE_TABLE,
+    create_purchase_table,
+    load_exports,
+    typed_bulk_load,
+)
 from tillroll.sources.archive import UploadArchive
 from tillroll.sources.landing import upload_name
 from tillroll.sources.partitioned_table import PartitionedTable
@@ -45,6 +50,28 @@ def test_one_bad_record_refuses_its_file_and_no_other(spark, tmp_path, tiny_spli
     assert (declared["invoice_number"], declared["detail"]) == ("varchar(10)", "varchar(1000)")
 
 
+def test_a_real_load_after_a_trial_goes_once_where_it_is_told(spark, tmp_path, sample_data):
+    folder, location = tmp_path / "exports", tmp_path / "real 100% table"
+    folder.mkdir()
+    (folder / "first.csv").write_text(f"{HEADER}\n{RECORD}\n")
+    typed_bulk_load(spark, str(sample_data / "sf0.001"))
+    try:
+        with pytest.raises(TableConflictError, match="trial"):
+            load_exports(spark, str(folder))
+        create_purchase_table(spark, str(location))
+        assert rows(load_exports(spark, str(folder))) == []
+
+        (folder / "second.csv").write_text(f"{HEADER}\n{RECORD}\n")
+        create_purchase_table(spark, f"{location}/")
+        refused = load_exports(spark, str(folder))
+        assert rows(refused, "export_name", "fault") == [("first.csv", "already_loaded")]
+        with pytest.raises(TableConflictError, match="is stored in"):
+            typed_bulk_load(spark, str(sample_data / "sf0.001"))
+        assert spark.table(PURCHASE_TABLE).count() == spark.read.parquet(str(location)).count() == 2
+    finally:
+        spark.sql(f"DROP TABLE {PURCHASE_TABLE}")
+
+
 def test_every_record_is_accepted_or_quarantined_and_a_rerun_replaces_both(landing, lake):
     land(landing, DAY_1, RECORD, ",,,,,,,", *BAD_RECORDS.values())
     land(landing, DAY_2, RECORD, header=HEADER.replace("country", "Country"))

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.errors import MissingBatchError, ReconciliationError
+from tillroll.errors import MissingBatchError, ReconciliationError, TableConflictError
 from tillroll.models import (
     anomalies,
     categories,
@@ -16,10 +16,13 @@ from tillroll.models import (
     repeat_purchase,
     segments,
 )
-from tillroll.plans import bulk_load, country_history, daily_revenue, dimensions
+from tillroll.plans import bulk_load, country_history, daily_revenue, dimensions, keyed_star
 from tillroll.plans.backfill import backfill
 from tillroll.plans.daily import run_batch
 from tillroll.plans.delivery import deliver, inspect_deliveries
+from tillroll.plans.dump_load import load_dump
+from tillroll.plans.erasure import erase_customers
+from tillroll.plans.gold_import import import_gold_files
 from tillroll.plans.history import compact_by_month, remove_redeliveries
 from tillroll.plans.inferred import run_batch_inferred
 from tillroll.plans.repair import repair_lines
@@ -79,10 +82,14 @@ _OPTIONS = {
     "last": {"required": True, "type": date.fromisoformat, "help": "last batch date"},
     "key": {"choices": ["random", "stable"], "default": "random", "help": "kind of sales id"},
     "single-file": {"action": "store_true", "help": "write one CSV file for each table"},
+    "escape": {"choices": ['"', "\\"], "default": '"', "help": "what escapes a quote in the file"},
     "every": {"help": "keep watching at this interval, such as '5 seconds'"},
     "bronze-only": {"action": "store_true", "help": "leave silver and gold alone"},
     "to": {"required": True, "help": "folder that consumers read"},
     "exports": {"required": True, "help": "folder of CSV exports"},
+    "dump": {"required": True, "help": "CSV file whose quoted fields may hold line breaks"},
+    "gold": {"required": True, "help": "folder of files named <table>_<ddMMyyyy>.csv"},
+    "ids": {"required": True, "help": "text file with one customer id on each line"},
     "location": {"required": True, "help": "folder of the table's files"},
     "table": {"default": bulk_load.PURCHASE_TABLE, "help": "name of the table in the catalog"},
     "name": {"required": True, "choices": _REPORTS, "metavar": "NAME", "help": "%(choices)s"},
@@ -105,7 +112,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _daily_inferred(spark: SparkSession, args: argparse.Namespace) -> None:
     """The same with inferred types and CSV output."""
-    run_batch_inferred(spark, args.landing, args.lake, args.date, single_file=args.single_file)
+    options = {"escape": args.escape, "single_file": args.single_file}
+    run_batch_inferred(spark, args.landing, args.lake, args.date, **options)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -131,7 +139,7 @@ def _screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score one published day and store the keys that break a consistency rule."""
     lake = Lake(spark, args.lake)
-    return checks.score_batches(lake, lake.silver.read([args.date]))
+    return checks.score_batches(lake, lake.silver.read([args.date]), [args.date])
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -139,10 +147,10 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lake(spark, args.lake)
     lines = lake.silver.read([args.date])
     dimensions.merge_customers(lake, lines)
-    dimensions.merge_invoice_headers(lake, lines)
+    dimensions.merge_invoice_headers(lake, lines, [args.date])
     country_history.update_country_history(lake, lines)
-    daily_revenue.apply_deliveries(lake, lines)
-    estimates.store_sketches(lake, lines)
+    daily_revenue.apply_deliveries(lake, lines, [args.date])
+    estimates.store_sketches(lake, lines, [args.date])
 
 
 def _products(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -189,9 +197,32 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return bulk_load.load_exports(spark, args.exports, args.table)
 
 
+def _load_dump(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Append one large dump to the declared purchase table, or say why it is refused."""
+    bulk_load.create_purchase_table(spark, args.location, args.table)
+    return load_dump(spark, args.dump, args.table)
+
+
+def _import_gold(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move a folder of daily gold CSV files into the typed gold tables."""
+    import_gold_files(args.gold, Lake(spark, args.lake))
+
+
+def _star(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load one published day into the star with lasting dimension keys."""
+    lake = Lake(spark, args.lake)
+    keyed_star.load_star(lake, lake.silver.read([args.date]), [args.date])
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase customers' ids from bronze, silver and gold, keeping their sales as guest sales."""
+    ids = spark.read.csv(args.ids, "customer_id bigint", mode="FAILFAST")
+    erase_customers(_published_lake(spark, args), ids)
+
+
 _COMMANDS = {
     "daily": (_daily, "landing lake date key"),
-    "daily-inferred": (_daily_inferred, "landing lake date single-file"),
+    "daily-inferred": (_daily_inferred, "landing lake date escape single-file"),
     "backfill": (_backfill, "landing lake first last key"),
     "watch": (_watch, "landing lake every bronze-only"),
     "screen": (_screen, "landing lake date"),
@@ -204,6 +235,10 @@ _COMMANDS = {
     "repair": (_repair, "lake"),
     "report": (_report, "lake name save"),
     "load": (_load, "exports location table"),
+    "load-dump": (_load_dump, "dump location table"),
+    "import-gold": (_import_gold, "gold lake"),
+    "star": (_star, "lake date"),
+    "erase": (_erase, "lake ids"),
 }
 
 
@@ -224,7 +259,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         report = args.run(build_session(args.master), args)
-    except (MissingBatchError, ReconciliationError) as failure:
+    except (MissingBatchError, ReconciliationError, TableConflictError) as failure:
         print(f"tillroll: {failure}", file=sys.stderr)
         return 1
     if report is not None:

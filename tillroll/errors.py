@@ -5,5 +5,9 @@ class MissingBatchError(LookupError):
     """A requested batch is not in the landing folder or in the stored table."""
 
 
+class TableConflictError(ValueError):
+    """A table of the requested name exists, but is not the one that the job was asked to fill."""
+
+
 class ReconciliationError(RuntimeError):
     """What a job wrote does not add up to what it read."""

@@ -1,7 +1,8 @@
 """Fields of comma-separated lines.
 
 A field that starts with a quote runs to its closing quote, or to the end of a line that was cut
-off, and a doubled quote inside it is one quote. Backslashes are ordinary characters.
+off, and a doubled quote inside it is one quote. Backslashes are ordinary characters, except in
+files with Spark's default quoting, where within quotes they escape a quote or a backslash.
 
 Lines are split into arrays, not read with ``from_csv``, because one job reads files with different
 headers, and because a record's exact number of fields decides whether it is valid.
@@ -10,13 +11,18 @@ headers, and because a record's exact number of fields decides whether it is val
 import csv
 import io
 from collections.abc import Iterable
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma, the quoted text of the field after it if there is any, and the rest of that field.
-_COMMA_AND_FIELD = ',(?:"((?:[^"]++|"")*+)"?)?+([^,]*+)'
-_DOUBLED_QUOTE_OR_REST = r'"(")|\r([^\n]*+)(?:\n\z)?'
+Escape = Literal['"', "\\"]
+
+# For each escape character: what may stand between quotes, and an escaped character.
+_QUOTING = {
+    '"': ('(?:[^"]++|"")*+', '"(")'),
+    "\\": (r'(?:[^"\\]++|\\["\\]?)*+', r'\\(["\\])'),
+}
 
 
 def is_blank(text: Column | str) -> Column:
@@ -24,12 +30,14 @@ def is_blank(text: Column | str) -> Column:
     return F.ltrim(text) == ""
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, escape: Escape = '"') -> Column:
     """The line's fields as an array, without their enclosing quotes."""
     # A line holds no line breaks, so they are free to mark where quoted text and fields end.
     # Unquoting field by field would take a lambda, which keeps Spark from generating code.
-    marked = F.regexp_replace(F.concat(F.lit(","), line), _COMMA_AND_FIELD, "$1\r$2\n")
-    unquoted = F.regexp_replace(marked, _DOUBLED_QUOTE_OR_REST, "$1$2")
+    quoted, escaped = _QUOTING[escape]
+    comma_and_field = f',(?:"({quoted})"?)?+([^,]*+)'
+    marked = F.regexp_replace(F.concat(F.lit(","), line), comma_and_field, "$1\r$2\n")
+    unquoted = F.regexp_replace(marked, rf"{escaped}|\r([^\n]*+)(?:\n\z)?", "$1$2")
     return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
@@ -39,6 +47,12 @@ def field_at(fields: Column | str, position: Column | int) -> Column:
     return F.when(field != "", field)
 
 
+def without_field(line: Column, position: int) -> Column:
+    """The line with the field at a position emptied, quotes and padding included."""
+    field = f"""(?:"{_QUOTING['"'][0]}"?)?+[^,]*+"""
+    return F.regexp_replace(line, f"^((?:{field},){{{position}}}){field}", "$1")
+
+
 def join_fields(values: Iterable[Column]) -> Column:
     """One CSV record holding the values. Null is written as nothing, empty text as ``""``."""
     return F.concat_ws(",", *(_quote(value.cast("string")) for value in values))

@@ -4,7 +4,7 @@ Till times carry no zone. ``date_trunc``, ``trunc`` and ``unix_micros`` would fi
 the session's zone and so move the ones that fall into a daylight-saving gap; nothing here does.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -47,3 +47,8 @@ def time_slot(time: Column | str, minutes: int) -> Column:
     """The number of the slot of the given length that holds the time; it rises with the time."""
     minute = F.unix_date(calendar_day(time)).cast("long") * 1440 + F.hour(time) * 60
     return F.floor((minute + F.minute(time)) / minutes)
+
+
+def earliest_time(rows: DataFrame, time: str) -> Column:
+    """The least value of a column as a constant, which a filter can push into a scan."""
+    return F.lit(rows.agg(F.min(time).cast("string")).first()[0]).cast("timestamp_ntz")

@@ -4,6 +4,8 @@ Unreadable text becomes null whatever the session's ANSI setting. Each cast sits
 because Spark's casts alone accept more than the declared forms (``1e3``, ``2024``, tab padding).
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tillroll.schema import PURCHASE
 
 WHOLE_NUMBER = "[+-]?[0-9]+"
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+FLOATING_NUMBER = DECIMAL_NUMBER + "(?:[eE][+-]?[0-9]++)?"
 _YEAR = "(?!0000)[0-9]{4}"
 YEAR_FIRST_DATE = _YEAR + "-[0-9]{2}-[0-9]{2}"
 YEAR_FIRST_SECOND = YEAR_FIRST_DATE + " [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -36,6 +39,12 @@ def price(text: Column) -> Column:
     return F.when(has_form(text, DECIMAL_NUMBER), text.try_cast(PURCHASE["unit_price"]))
 
 
+def floating_number(text: Column) -> Column:
+    """A finite double, with or without an exponent."""
+    number = F.when(has_form(text, FLOATING_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(number) < math.inf, number)
+
+
 def local_time(text: Column) -> Column:
     """A real time written ``yyyy-MM-dd HH:mm:ss[.ffffff]`` or ``M/d/yyyy H:mm``."""
     reordered = F.regexp_replace(text, "([0-9]+)/([0-9]+)/([0-9]+)", "$3-$1-$2")

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def dates_of(lines: DataFrame) -> list[str]:
+    """The batch dates that occur, in order, as ``yyyy-MM-dd``."""
+    return sorted(str(day) for (day,) in lines.select("batch_date").distinct().collect())
+
+
 def consecutive_runs(lines: DataFrame, runs: int, *, overlap: int = 0) -> list[DataFrame]:
     """The lines in up to ``runs`` ranges of batch dates, earliest first.
 
     Each range reaches back ``overlap`` batches into the one before it, as a schedule does that
     would sooner repeat a batch than miss one.
     """
-    dates = sorted(str(day) for (day,) in lines.select("batch_date").distinct().collect())
+    dates = dates_of(lines)
     size = max(ceil(len(dates) / runs), 1)
     ranges = (dates[max(start - overlap, 0) : start + size] for start in range(0, len(dates), size))
     return [lines.where(F.col("batch_date").between(days[0], days[-1])) for days in ranges]

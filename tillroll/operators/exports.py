@@ -45,7 +45,7 @@ def verdicts(marked: DataFrame) -> DataFrame:
 
 def refusals(marked: DataFrame) -> DataFrame:
     """Each export that has bad records, with the fault and the text of the first."""
-    first = F.min(F.struct("line_id", "fault", "raw_line"))
+    first = F.min(F.struct(F.length("part"), "part", "block", "line_id", "fault", "raw_line"))
     return (
         marked.where(F.col("fault").isNotNull())
         .groupBy("export_name")
@@ -55,7 +55,7 @@ def refusals(marked: DataFrame) -> DataFrame:
 
 
 def accepted_records(marked: DataFrame, refused: DataFrame) -> DataFrame:
-    """The purchase lines of all exports but the ``refused``."""
+    """The purchase lines of all exports but the ``refused``, with their ``export_name``."""
     names = refused.select("export_name")
     kept = lookup_join(marked.where("is_record"), names, ["export_name"], "left_anti")
-    return kept.select(*PURCHASE)
+    return kept.select(*PURCHASE, "export_name")

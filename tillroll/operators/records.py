@@ -15,23 +15,27 @@ from tillroll.functions.values import declared_value, whole_number
 from tillroll.schema import DERIVED, PURCHASE, SILVER, TEXT_WIDTHS
 
 _ABSENT = -1
+_FILE = ("batch_date", "upload_id", "header_of")
 
 
 def records(lines: DataFrame) -> DataFrame:
     """The records among bronze lines: all but the blank ones and each file's one header.
 
-    A header that is repeated further down its file is a record, if a malformed one.
+    A header that is repeated further down its file is a record, if a malformed one. The lines are
+    read twice, which costs little if they are stored as Parquet: one scan only looks for headers.
+    A null line is a record whose text was taken away, and comes back empty.
     """
     like_header = F.col("header_of").isNotNull()
     ordinary = lines.where(~like_header).withColumn("copies", F.lit(1))
     repeated_headers = (
         lines.where(like_header)
-        .groupBy(*(name for name in lines.columns if name != "raw_line"))
-        .agg(F.col("header_line").alias("raw_line"), (F.count("*") - 1).cast("int").alias("copies"))
+        .groupBy(*(name for name in _FILE if name in lines.columns))
+        .agg(F.first(F.struct("*")).alias("line"), F.count("*").alias("count"))
+        .select("line.*", (F.col("count") - 1).cast("int").alias("copies"))
     )
-    counted = ordinary.unionByName(repeated_headers).where(~is_blank("raw_line"))
+    counted = ordinary.unionByName(repeated_headers).where(~is_blank("raw_line").eqNullSafe(True))
     expanded = counted.withColumn("copies", F.explode(F.array_repeat(F.lit(0), "copies")))
-    return expanded.drop("header_of", "copies")
+    return expanded.drop("header_of", "copies").fillna("", "raw_line")
 
 
 def extra_names(header_line: str) -> list[str]:
@@ -102,6 +106,13 @@ def read_by_position(lines: DataFrame) -> DataFrame:
     return _check(split.withColumns(text), _field_count_fault(len(PURCHASE)))
 
 
+def read_fields(records: DataFrame, fields: Column) -> DataFrame:
+    """``read_by_position`` for fields that are already split, in which empty text is not null."""
+    text = {name: F.get("fields", position) for position, name in enumerate(PURCHASE)}
+    split = records.withColumn("fields", fields)
+    return _check(split.withColumns(text), _field_count_fault(len(PURCHASE)))
+
+
 def _field_count_fault(expected: Column | int) -> Column:
     return F.when(F.size("fields") != expected, "field_count")
 

@@ -1,13 +1,22 @@
-"""The declared purchase table in the catalog, and bulk loads of CSV exports into it."""
+"""The declared purchase table in the catalog, and bulk loads of CSV exports into it.
+
+The table's files also say which export each row came from. What is loaded is thus known from the
+rows themselves, and cannot disagree with them after a failure.
+"""
+
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.errors import TableConflictError
 from tillroll.operators import exports
 from tillroll.schema import PURCHASE, TEXT_WIDTHS, ddl
 from tillroll.scratch import materialize, scratch_folder
 from tillroll.sources import tables
 from tillroll.sources.archive import restore_exports
 from tillroll.sources.export_folder import read_export_lines
+from tillroll.sources.storage import Storage
 
 PURCHASE_TABLE = "retail.user_purchase"
 
@@ -16,48 +25,83 @@ _TRIAL = "tillroll.trial"
 
 
 def create_purchase_table(spark: SparkSession, location: str, table: str = PURCHASE_TABLE) -> None:
-    """Declare ``table``, and its namespace, over the Parquet files in ``location`` if need be."""
+    """Declare ``table``, and its namespace, over the Parquet files in ``location`` if need be.
+
+    The table of a trial gives way. Raises ``TableConflictError`` if a real one lies elsewhere.
+    """
+    storage = Storage(spark, location)
+    if _is_trial(spark, table):
+        spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
+    if spark.catalog.tableExists(table):
+        if (stored := _location(spark, table)) != unquote(storage.uri(location)):
+            raise TableConflictError(f"{table} is stored in {stored}, not in {location}")
+        return
     namespace, _, _ = table.rpartition(".")
     if namespace:
         spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
     columns = {**PURCHASE, **{name: f"varchar({width})" for name, width in TEXT_WIDTHS.items()}}
+    storage.make_folder(location)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({ddl(columns)})"
-        " USING parquet LOCATION :location",
-        {"table": table, "location": location},
+        f"CREATE TABLE IDENTIFIER(:table) ({ddl(columns)}) USING parquet LOCATION :location",
+        {"table": table, "location": unquote(storage.uri(location))},
     )
 
 
-def _start_trial_table(spark: SparkSession, location: str) -> None:
-    """An empty purchase table. That of an earlier trial gives way; a real one is never touched."""
-    if not spark.catalog.tableExists(PURCHASE_TABLE):
-        create_purchase_table(spark, location)
-        spark.sql(f"ALTER TABLE {PURCHASE_TABLE} SET TBLPROPERTIES ('{_TRIAL}' = 'true')")
-    elif _TRIAL in dict(spark.sql(f"SHOW TBLPROPERTIES {PURCHASE_TABLE}").collect()):
-        spark.sql(f"ALTER TABLE {PURCHASE_TABLE} SET LOCATION :location", {"location": location})
-    else:
-        raise ValueError(f"{PURCHASE_TABLE} is in use; append to it with load_exports")
-
-
 def load_exports(spark: SparkSession, folder: str, table: str = PURCHASE_TABLE) -> DataFrame:
     """Append to the table every export in the folder whose records are all valid.
 
     All files are parsed once, into a staging table, and checked there before any row is visible.
-    Returns the refused exports, each with its first fault and the offending line.
+    Returns the refused exports, each with its first fault and the offending line. An export whose
+    name the table already has rows of is refused as ``already_loaded``, so a rerun adds nothing.
     """
+    return load_checked(_checked_exports(spark, folder), table)
+
+
+def load_checked(marked: DataFrame, table: str) -> DataFrame:
+    """``load_exports`` for stored records that are marked as by ``exports.mark_records``."""
+    if _is_trial(marked.sparkSession, table):
+        raise TableConflictError(f"{table} is a trial in temporary storage; create it anew first")
+    return _load(marked, table)
+
+
+def _checked_exports(spark: SparkSession, folder: str) -> DataFrame:
     staged = materialize(exports.parse_exports(read_export_lines(spark, folder)))
-    marked = exports.mark_records(staged, "part")
-    refused = materialize(exports.refusals(marked))
-    exports.accepted_records(marked, refused).write.insertInto(table)
+    return exports.mark_records(staged, "part")
+
+
+def _load(marked: DataFrame, table: str) -> DataFrame:
+    spark = marked.sparkSession
+    location = _location(spark, table)
+    loaded = spark.read.schema("export_name string").parquet(location).distinct()
+    repeated = marked.select("export_name").distinct().join(loaded, "export_name", "left_semi")
+    faulty = exports.refusals(marked).join(loaded, "export_name", "left_anti")
+    repeated = repeated.withColumns({"bad_records": F.lit(0), "fault": F.lit("already_loaded")})
+    refused = materialize(faulty.unionByName(repeated, allowMissingColumns=True))
+    exports.accepted_records(marked, refused).write.mode("append").parquet(location)
+    spark.catalog.refreshTable(table)
     return refused
 
 
+def _is_trial(spark: SparkSession, table: str) -> bool:
+    if not spark.catalog.tableExists(table):
+        return False
+    properties = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:table)", {"table": table})
+    return _TRIAL in dict(properties.collect())
+
+
+def _location(spark: SparkSession, table: str) -> str:
+    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": table})
+    location = next(value for name, value, _ in described.collect() if name == "Location")
+    return unquote(Storage(spark, location).uri(location))
+
+
 def typed_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trial load of all archived exports into a new ``retail.user_purchase``; returns it."""
     folder = scratch_folder(spark, "bulk-load")
-    _start_trial_table(spark, f"{folder}/user_purchase")
-    refused = load_exports(spark, restore_exports(tables.export_lines(spark, data_dir)))
-    refused.write.json(f"{folder}/refused")
+    create_purchase_table(spark, f"{folder}/user_purchase")
+    spark.sql(f"ALTER TABLE {PURCHASE_TABLE} SET TBLPROPERTIES ('{_TRIAL}' = 'true')")
+    checked = _checked_exports(spark, restore_exports(tables.export_lines(spark, data_dir)))
+    _load(checked, PURCHASE_TABLE).write.json(f"{folder}/refused")
     return spark.table(PURCHASE_TABLE)
 
 

@@ -7,6 +7,7 @@ period alone does not show. The distinct sightings are therefore stored next to
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import earliest_time
 from tillroll.operators.batches import consecutive_runs
 from tillroll.operators.ordered import with_nearest_value
 from tillroll.operators.skew import lookup_join
@@ -28,11 +29,14 @@ PERIOD = {
 
 
 def periods_table(lake: Lake) -> VersionedTable:
-    return lake.versioned("dimensions/country_periods", PERIOD, key=[*_CUSTOMER, "valid_from"])
+    key = [*_CUSTOMER, "valid_from"]
+    return lake.versioned("dimensions/country_periods", PERIOD, key=key, sort_by=key)
 
 
 def _sightings_table(lake: Lake) -> VersionedTable:
-    return lake.versioned("dimensions/country_sightings", _SIGHTING, key=list(_SIGHTING))
+    """Sorted by time, so that an update reads only as far back as its lines reach."""
+    layout = {"key": list(_SIGHTING), "sort_by": ["invoice_date", *_CUSTOMER]}
+    return lake.versioned("dimensions/country_sightings", _SIGHTING, **layout)
 
 
 def country_periods(sightings: DataFrame) -> DataFrame:
@@ -76,9 +80,10 @@ def _changed_periods(
     def with_since(rows: DataFrame) -> DataFrame:
         return lookup_join(rows, earliest, _CUSTOMER)
 
-    since = F.col("since")
-    later = sightings.read(lambda rows: with_since(rows).where(F.col("invoice_date") >= since))
-    reopened = with_since(periods.read(with_since)).where(
+    since, seen_at = F.col("since"), F.col("invoice_date")
+    is_recent = seen_at >= earliest_time(earliest, "since")
+    later = sightings.read(lambda rows: with_since(rows.where(is_recent)).where(seen_at >= since))
+    reopened = with_since(periods.read_keys(earliest.select(*_CUSTOMER))).where(
         F.col("is_current") | (F.col("valid_to") >= since)
     )
     # The period in which the new sightings begin stands in for everything before them.

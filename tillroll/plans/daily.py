@@ -1,6 +1,6 @@
 """The daily job: a landed file through bronze and silver to gold."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import reduce
 
@@ -66,12 +66,16 @@ def sales_by_extra_column(lake: Lake) -> DataFrame:
     )
 
 
+def stacked(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """The rows of all tables, with each one's name in ``label`` and null in columns it lacks."""
+    labelled = (rows.withColumn(label, F.lit(name)) for name, rows in tables.items())
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
+
+
 def landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job for every landed batch and return the three gold tables, stacked."""
-    gold = read_gold(rebuild_lake(spark, data_dir))
-    labelled = (rows.withColumn("gold_table", F.lit(name)) for name, rows in gold.items())
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
-    return stacked.select("gold_table", "batch_date", *PURCHASE, "total_amount", "day_of_week")
+    gold = stacked(read_gold(rebuild_lake(spark, data_dir)), "gold_table")
+    return gold.select("gold_table", "batch_date", *PURCHASE, "total_amount", "day_of_week")
 
 
 def extra_columns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,13 @@ A batch touches many sale days, so what each batch contributed to each day is st
 Withdrawing a batch is then a change to that small table, and no other batch's lines are read.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.cluster import small_frame
 from tillroll.functions.dates import calendar_day
 from tillroll.functions.money import revenue, sum_or_zero
 from tillroll.schema import MONEY
@@ -26,27 +30,32 @@ def _contributions_table(lake: Lake) -> VersionedTable:
     return lake.versioned("summaries/daily_revenue_by_batch", columns)
 
 
-def apply_deliveries(lake: Lake, lines: DataFrame) -> None:
+def apply_deliveries(
+    lake: Lake, lines: DataFrame, batch_dates: Collection[date] = (), resend_no: int | None = None
+) -> None:
     """Count whole batches in, in place of any earlier delivery of the same batch date.
 
-    Lines without a ``resend_no`` are first deliveries. A delivery that is older than the one in
-    force, or the same one again, changes nothing.
+    Any of ``batch_dates`` that has no lines is an empty batch. It has the given ``resend_no``, as
+    do lines without such a column, and no number means a first delivery. A delivery with a lower
+    number than the one in force changes nothing; one with the same number corrects it.
     """
     if "resend_no" not in lines.columns:
-        lines = lines.withColumn("resend_no", F.lit(None).cast("int"))
+        lines = lines.withColumn("resend_no", F.lit(resend_no).cast("int"))
     sale_day = calendar_day("invoice_date").alias("sale_day")
     incoming = lines.groupBy("batch_date", "resend_no", sale_day).agg(
         F.count("*").alias("line_count"),
         sum_or_zero("quantity").alias("units"),
         revenue().alias("revenue"),
-        F.lit(True).alias("is_incoming"),
     )
     contributions = _contributions_table(lake)
+    zeros = [(batch_date, resend_no, None, 0, 0, 0) for batch_date in batch_dates]
+    incoming = incoming.union(small_frame(lake.spark, zeros, contributions.columns))
+    incoming = incoming.withColumn("is_incoming", F.lit(True))
     candidates = contributions.read().unionByName(incoming, allowMissingColumns=True)
     latest = Window.partitionBy("batch_date").orderBy(F.desc("resend_no"), F.desc("is_incoming"))
     contributions.replace(candidates.withColumn("place", F.rank().over(latest)).where("place = 1"))
 
-    days = contributions.read().groupBy("sale_day")
+    days = contributions.read().where("line_count > 0").groupBy("sale_day")
     daily_revenue_table(lake).replace(days.agg(*(F.sum(name).alias(name) for name in _FIGURES)))
 
 

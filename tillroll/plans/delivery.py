@@ -40,10 +40,11 @@ def deliver(lake: Lake, batch_dates: Collection[date], folder: str) -> list[Deli
     Files are finished in a hidden folder and then renamed, so a consumer never sees half of one.
     A batch without records gives files with only a header.
     """
+    stored = sorted(stored_headers(lake, batch_dates).items())
     deliveries = [
         Delivery(table, batch_date, tuple(extra_names(header)) if table == "sales" else ())
-        for batch_date, header in sorted(stored_headers(lake, batch_dates).items())
         for table in lake.gold
+        for batch_date, header in stored
     ]
     if not deliveries:
         return []

@@ -4,14 +4,17 @@ The merges read only the batches they are given and the stored rows of the keys
 write only those keys. Batches can be merged in any order and grouping, and more than once.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.csv_fields import is_blank
 from tillroll.functions.dates import since_epoch
 from tillroll.functions.money import revenue
-from tillroll.operators.batches import consecutive_runs
-from tillroll.schema import MONEY, PURCHASE, typed
+from tillroll.operators.batches import consecutive_runs, dates_of
+from tillroll.schema import MONEY, PURCHASE, ddl, typed
 from tillroll.scratch import materialize, scratch_scope
 from tillroll.sources import tables
 from tillroll.sources.lake import Lake
@@ -34,6 +37,7 @@ INVOICE_HEADER = {
     "batch_count": "bigint",
     "revenue": MONEY,
 }
+_HEADER_FIGURES = ("opened_at", "closed_at", "line_count", "revenue")
 
 
 def products_table(lake: Lake) -> VersionedTable:
@@ -75,7 +79,8 @@ def refresh_products(lake: Lake, lines: DataFrame) -> None:
 def customers_table(lake: Lake) -> VersionedTable:
     """The customers, each with the time and batch of the line that their country comes from."""
     columns = {**CUSTOMER, **typed("invoice_date", "batch_date")}
-    return lake.versioned("dimensions/customers", columns, key=["customer_id"])
+    key = ["customer_id"]
+    return lake.versioned("dimensions/customers", columns, key=key, sort_by=key)
 
 
 @scratch_scope()
@@ -93,7 +98,8 @@ def merge_customers(lake: Lake, lines: DataFrame) -> None:
         .transform(_one_row_per_customer)
     )
     table = customers_table(lake)
-    table.merge(_one_row_per_customer(_stored_rows(table, seen).unionByName(seen)))
+    known = table.read_keys(seen.select("customer_id"))
+    table.merge(_one_row_per_customer(known.unionByName(seen)))
 
 
 def _one_row_per_customer(sightings: DataFrame) -> DataFrame:
@@ -114,53 +120,57 @@ def _one_row_per_customer(sightings: DataFrame) -> DataFrame:
 
 
 def invoice_headers_table(lake: Lake) -> VersionedTable:
-    """The invoices, each with the dates of the batches that are already counted in it."""
-    columns = {**INVOICE_HEADER, "batch_dates": "array<date>"}
-    return lake.versioned("dimensions/invoice_headers", columns, key=["invoice_number"])
+    """The invoices, each with what every batch has brought to it and the last such batch."""
+    part = {name: INVOICE_HEADER[name] for name in _HEADER_FIGURES} | typed("batch_date")
+    columns = {**INVOICE_HEADER, "last_batch": "date", "parts": f"array<struct<{ddl(part)}>>"}
+    key = ["invoice_number"]
+    return lake.versioned("dimensions/invoice_headers", columns, key=key, sort_by=key)
 
 
 @scratch_scope()
-def merge_invoice_headers(lake: Lake, lines: DataFrame) -> None:
-    """Insert new invoices and add to known ones. A batch counts once however often it is merged."""
-    parts = materialize(
-        lines.dropna(subset=["invoice_number"])
-        .groupBy("invoice_number", "batch_date")
-        .agg(
+def merge_invoice_headers(lake: Lake, lines: DataFrame, batch_dates: Collection[date] = ()) -> None:
+    """Count whole batches into their invoices, in place of what those dates brought before.
+
+    A replay thus changes nothing, and a correction also reaches the invoices that it no longer
+    has. Any of ``batch_dates`` that has no lines is an empty batch.
+    """
+    incoming = materialize(
+        lines.groupBy("invoice_number", "batch_date").agg(
             F.min("invoice_date").alias("opened_at"),
             F.max("invoice_date").alias("closed_at"),
             F.count("*").alias("line_count"),
             revenue().alias("revenue"),
         )
     )
+    days = sorted({*map(str, batch_dates), *dates_of(incoming)})
+    if not days:
+        return
     table = invoice_headers_table(lake)
-    known = _stored_rows(table, parts).withColumn("is_stored", F.lit(True))
-    incoming = parts.withColumn("batch_dates", F.array("batch_date"))
-
-    # An invoice has at most one row here for each batch date, and one stored row.
-    invoice = Window.partitionBy("invoice_number")
-    counted = F.first(F.when(F.col("is_stored"), F.col("batch_dates")), True).over(invoice)
-    is_replay = F.array_contains(counted, F.col("batch_date")).eqNullSafe(True)
-    pieces = known.unionByName(incoming, allowMissingColumns=True).withColumn("replay", is_replay)
+    # For a new day this filter rules out every stored file. It may also find outdated versions of
+    # invoices, but only their numbers are used.
+    had_day = F.exists("parts", lambda part: part["batch_date"].isin(days))
+    replaced = table.read(lambda rows: rows.where((F.col("last_batch") >= days[0]) & had_day))
+    incoming = incoming.dropna(subset=["invoice_number"])
+    known = table.read_keys(incoming.select(*table.key).union(replaced.select(*table.key)))
+
+    earlier = known.select("invoice_number", F.explode("parts").alias("part"))
+    stands = ~F.col("part.batch_date").isin(days)
+    standing = earlier.withColumn("part", F.when(stands, F.col("part")))
+    # An invoice has at most two rows here for each batch date.
     headers = (
-        pieces.where(~F.col("replay"))
+        standing.union(incoming.select("invoice_number", F.struct(*_HEADER_FIGURES, "batch_date")))
         .groupBy("invoice_number")
         .agg(
-            F.min("opened_at").alias("opened_at"),
-            F.max("closed_at").alias("closed_at"),
-            F.sum("line_count").alias("line_count"),
-            F.sum(F.size("batch_dates")).alias("batch_count"),
-            revenue("revenue").alias("revenue"),
-            F.flatten(F.collect_list("batch_dates")).alias("batch_dates"),
-            F.count("batch_date").alias("new_batches"),
+            F.min("part.opened_at").alias("opened_at"),
+            F.max("part.closed_at").alias("closed_at"),
+            F.sum("part.line_count").alias("line_count"),
+            F.count("part").alias("batch_count"),
+            revenue("part.revenue").alias("revenue"),
+            F.max("part.batch_date").alias("last_batch"),
+            F.sort_array(F.collect_list("part")).alias("parts"),
         )
     )
-    table.merge(headers.where(F.col("new_batches") > 0))
-
-
-def _stored_rows(table: VersionedTable, incoming: DataFrame) -> DataFrame:
-    """The table's rows for the keys that occur in ``incoming``. No stored key can be hot."""
-    keys = incoming.select(*table.key)
-    return table.read(lambda rows: rows.join(keys, keys.columns, "left_semi"))
+    table.merge(headers, withdraw=F.col("batch_count") == 0)
 
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tillroll.sources import tables
 from tillroll.sources.lake import Lake
 from tillroll.sources.layout import cluster_stored_rows
 
-_BUSINESS_KEYS = {"sales": "id", "invoices": "invoice_number", "customers": "customer_id"}
+BUSINESS_KEYS = {"sales": "id", "invoices": "invoice_number", "customers": "customer_id"}
 _DECLARED_SALES = [name for name in SALES if name != "extras"]
 
 
@@ -51,7 +51,7 @@ def describe_gold(lake: Lake) -> DataFrame:
         return rows.groupBy("batch_date").agg(
             F.lit(name).alias("gold_table"),
             F.count("*").alias("row_count"),
-            F.count_distinct(_BUSINESS_KEYS[name]).alias("key_count"),
+            F.count_distinct(BUSINESS_KEYS[name]).alias("key_count"),
             money.alias("revenue"),
         )
 

@@ -1,69 +1,77 @@
 """The daily job without a declared schema: inferred types, floating-point money and CSV output.
 
-This suits files whose layout nobody has agreed on yet. Types can change from day to day, so each
-day is a job of its own; ``quality.schema_drift`` shows how they change and
-``quality.reconciliation`` what floating point costs.
+This suits files whose layout nobody has agreed on yet. Stored bronze is read twice: once to infer
+the types and once to convert. Types can change from day to day, so each day is written by a job of
+its own; ``quality.schema_drift`` shows how they change and ``quality.reconciliation`` what floating
+point costs.
 """
 
-import math
-from collections.abc import Callable
+from collections.abc import Collection, Mapping
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from tillroll.cluster import concurrently, small_frame
-from tillroll.functions.csv_fields import header_names
+from tillroll.functions.csv_fields import Escape, field_at, header_names, split_fields
 from tillroll.functions.dates import day_of_week
 from tillroll.functions.money import line_total, revenue
-from tillroll.functions.values import YEAR_FIRST_DATE, has_form
+from tillroll.functions.values import YEAR_FIRST_DATE, floating_number, has_form
+from tillroll.operators.inference import infer_types
+from tillroll.operators.records import records
 from tillroll.operators.star import star_schema
-from tillroll.plans.bronze import ingest
-from tillroll.schema import DERIVED, MONEY, PURCHASE, Columns
+from tillroll.plans.bronze import ingest, stored_headers
+from tillroll.plans.gold import BUSINESS_KEYS
+from tillroll.schema import DERIVED, MONEY, PURCHASE
 from tillroll.sources.archive import restore_landing
-from tillroll.sources.csv_files import read_csv, read_inferred, write_csv
+from tillroll.sources.csv_files import read_csv, write_csv
 from tillroll.sources.lake import Lake
-from tillroll.sources.landing import LandingFolder, Upload, date_stamp
+from tillroll.sources.landing import LandingFolder, date_stamp, upload_name
 
-# The derived columns are worked out from the text of these, because inference is lenient: it takes
-# "2024-02" for a time, unless some other row happens to make the whole column text.
-_READ_AS_TEXT = ("quantity", "unit_price", "invoice_date")
-
-_CONTROL_CHARACTERS = r"^ *+[\x00-\x20]++\z"
 _OPTIONAL_TIME = r"(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?"
 
 
 def run_batch_inferred(
-    spark: SparkSession, landing: str, lake: str, batch_date: date, *, single_file: bool = False
+    spark: SparkSession,
+    landing: str,
+    lake: str,
+    batch_date: date,
+    *,
+    escape: Escape = '"',
+    single_file: bool = False,
 ) -> None:
-    """Take one day's file to bronze, and to silver and gold CSV folders, inferring its types."""
-    folder, target = LandingFolder(spark, landing), Lake(spark, lake)
-    ingest(folder, target, [batch_date])
-    silver = write_silver_csv(folder, target, batch_date, single_file=single_file)
-    write_gold_csv(target, batch_date, silver, single_file=single_file)
+    """Take one day's file to bronze, and to silver and gold CSV folders, inferring its types.
+
+    Pass a backslash as ``escape`` for a file that was written with Spark's default quoting.
+    """
+    target = Lake(spark, lake)
+    ingest(LandingFolder(spark, landing), target, [batch_date])
+    silver = write_silver_csv(target, [batch_date], escape=escape, single_file=single_file)
+    write_gold_csv(target, batch_date, silver[batch_date], single_file=single_file)
 
 
 def write_silver_csv(
-    landing: LandingFolder, lake: Lake, batch_date: date, *, single_file: bool = False
-) -> DataFrame:
-    """Replace ``silver/csv/<file name>`` with all columns and the two derived; read it back."""
-    (upload,) = landing.uploads([batch_date])
-    inferred = _infer_schema(lake.spark, upload)
-    deferred = {field.name: field.dataType for field in inferred if field.name in _READ_AS_TEXT}
-    fields = [StructField(f.name, StringType()) if f.name in deferred else f for f in inferred]
-    lines = _read_records(lake.spark, upload, StructType(fields))
-
-    text = F.col("invoice_date")
-    time = F.when(has_form(text, YEAR_FIRST_DATE + _OPTIONAL_TIME), text.try_cast("timestamp_ntz"))
-    total = line_total(_number(F.col("quantity")), _number(F.col("unit_price")))
-    silver = (
-        lines.withColumn("total_amount", total)
-        .withColumn("day_of_week", day_of_week(time))
-        .withColumns({name: F.col(name).try_cast(kind) for name, kind in deferred.items()})
-    )
-    return _store(silver, lake.path(f"silver/csv/{upload.file_name}"), single_file)
+    lake: Lake, batch_dates: Collection[date], *, escape: Escape = '"', single_file: bool = False
+) -> dict[date, DataFrame]:
+    """From stored bronze, replace each date's ``silver/csv/<file name>``, and read it back.
+
+    It holds all columns of the file and the two derived ones. The landed file is not needed.
+    """
+    headers = stored_headers(lake, batch_dates)
+    inferred = infer_types(lake.bronze.read(batch_dates), escape).collect()
+    types = {(batch_date, index): kind for batch_date, index, kind in inferred}
+    fields = split_fields(F.col("raw_line"), escape).alias("fields")
+    columns_of_layout = cache(_silver_columns)
+
+    def store(batch_date: date) -> DataFrame:
+        names = tuple(header_names(headers[batch_date]))
+        kinds = tuple(types.get((batch_date, index), "string") for index in range(len(names)))
+        split = records(lake.bronze.read([batch_date])).select(fields)
+        path = lake.path(f"silver/csv/{upload_name(batch_date)}")
+        return _store(split.select(*columns_of_layout(names, kinds)), path, single_file)
+
+    return dict(zip(headers, concurrently(lake.spark, store, headers), strict=True))
 
 
 def write_gold_csv(
@@ -79,37 +87,38 @@ def write_gold_csv(
     return dict(zip(gold, concurrently(lake.spark, store, gold), strict=True))
 
 
-def _infer_schema(spark: SparkSession, upload: Upload) -> StructType:
-    """The types that Spark infers. Purchase columns bind by exact name, and the first counts."""
-    header = header_names(upload.header_line)
-    bound = {header.index(name): name for name in PURCHASE if name in header}
-    inferred = read_inferred(spark, upload.path, header=bool(upload.header_line.strip())).schema
-
-    schema = StructType()
-    for position, field in enumerate(inferred):
-        is_reserved = field.name.lower() in {*PURCHASE, *DERIVED}
-        name = bound.get(position) or (f"{field.name}_{position}" if is_reserved else field.name)
-        schema.add(name, field.dataType)
-    return schema
-
-
-def _read_records(spark: SparkSession, upload: Upload, schema: StructType) -> DataFrame:
-    """Every record of the upload, with the purchase columns that its header lacks as nulls."""
-    parsed = read_csv(spark, upload.path, schema, header=bool(upload.header_line.strip()))
-    # Spark's reader passes over lines of tabs or other control characters, but they are records.
-    line = F.col("value")
-    is_passed_over = (line < "!") & line.rlike(_CONTROL_CHARACTERS) & (line != upload.header_line)
-    first_field = (line.try_cast(field.dataType).alias(field.name) for field in schema[:1])
-    passed_over = spark.read.text(upload.path).where(is_passed_over).select(*first_field)
-
-    absent = {name: F.lit(None).cast("string") for name in PURCHASE if name not in schema.names}
-    return parsed.unionByName(passed_over, allowMissingColumns=True).withColumns(absent)
-
-
-def _number(value: Column) -> Column:
-    """The value as a double; null unless it is a finite number."""
-    number = value.try_cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+def _silver_columns(header: tuple[str, ...], kinds: tuple[str, ...]) -> list[Column]:
+    """The file's fields, the purchase columns that it lacks as nulls, the total and the weekday."""
+    text = {name: field_at("fields", index) for index, name in enumerate(_column_names(header))}
+    # Till times carry no zone, so the session's clock changes must not move them.
+    columns = [
+        value.try_cast("timestamp_ntz" if kind == "timestamp" else kind).alias(name)
+        for (name, value), kind in zip(text.items(), kinds, strict=True)
+    ]
+    absent = {name: F.lit(None).cast("string") for name in PURCHASE if name not in text}
+    text |= absent
+    total = line_total(floating_number(text["quantity"]), floating_number(text["unit_price"]))
+    is_dated = has_form(text["invoice_date"], YEAR_FIRST_DATE + _OPTIONAL_TIME)
+    time = F.when(is_dated, text["invoice_date"].try_cast("timestamp_ntz"))
+    return [
+        *columns,
+        *(value.alias(name) for name, value in absent.items()),
+        total.alias("total_amount"),
+        day_of_week(time).alias("day_of_week"),
+    ]
+
+
+def _column_names(header: tuple[str, ...]) -> list[str]:
+    """Distinct names for the fields. Purchase columns bind by exact name, and the first counts."""
+    names, taken = [], {*PURCHASE, *DERIVED}
+    for index, name in enumerate(header):
+        if name not in PURCHASE or name in names:
+            name = name or f"_c{index}"
+            while name.lower() in taken:
+                name += f"_{index}"
+        names.append(name)
+        taken.add(name.lower())
+    return names
 
 
 def _store(rows: DataFrame, path: str, single_file: bool) -> DataFrame:
@@ -117,48 +126,52 @@ def _store(rows: DataFrame, path: str, single_file: bool) -> DataFrame:
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
-def _from_every_silver(
-    spark: SparkSession,
-    data_dir: str,
-    job: Callable[[Lake, date, DataFrame], DataFrame],
-    columns: Columns,
-) -> DataFrame:
-    """Write each landed day's silver CSV, hand it to the job, and stack the job's ``columns``."""
+def _every_silver(spark: SparkSession, data_dir: str) -> tuple[Lake, dict[date, DataFrame]]:
     landing, lake = restore_landing(spark, data_dir), Lake.temporary(spark)
-
-    def run(batch_date: date) -> DataFrame:
-        result = job(lake, batch_date, write_silver_csv(landing, lake, batch_date))
-        return result.select(F.lit(str(batch_date)).cast("date"), "*")
-
-    days = concurrently(spark, run, landing.batch_dates())
-    return reduce(DataFrame.union, days, small_frame(spark, [], {"batch_date": "date", **columns}))
+    return lake, write_silver_csv(lake, ingest(landing, lake, landing.batch_dates()))
 
 
 def silver_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every landed batch as silver CSV; return each line's numbers, total and weekday."""
-
-    def job(_lake: Lake, _batch_date: date, silver: DataFrame) -> DataFrame:
-        def number(name: str) -> Column:
-            is_numeric = isinstance(silver.schema[name].dataType, NumericType)
-            return _number(F.col(name) if is_numeric else F.col(name).cast("string"))
-
-        numbers = map(number, ("quantity", "unit_price"))
-        return silver.select(*numbers, "total_amount", "day_of_week")
-
-    columns = dict.fromkeys(("quantity", "unit_price", "total_amount"), "double")
-    return _from_every_silver(spark, data_dir, job, columns | {"day_of_week": "int"})
+    numbers = dict.fromkeys(("quantity", "unit_price"), "string")
+    columns = {**numbers, "total_amount": "double", "day_of_week": "int"}
+    days = (
+        silver.selectExpr(f"DATE '{day}'", *(f"{kind}({name})" for name, kind in columns.items()))
+        for day, silver in _every_silver(spark, data_dir)[1].items()
+    )
+    lines = reduce(DataFrame.union, days, small_frame(spark, [], {"batch_date": "date", **columns}))
+    return lines.withColumns({name: floating_number(F.col(name)) for name in numbers})
 
 
 def gold_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every landed batch as silver and gold CSV; return each day's sales in figures."""
-
-    def job(lake: Lake, batch_date: date, silver: DataFrame) -> DataFrame:
-        gold = write_gold_csv(lake, batch_date, silver)
-        return gold["sales"].select("id", F.col("total_amount").try_cast(MONEY))
-
-    sales = _from_every_silver(spark, data_dir, job, {"id": "string", "total_amount": MONEY})
-    return sales.groupBy("batch_date").agg(
-        F.count("*").alias("sales_rows"),
-        F.count_distinct("id").alias("distinct_ids"),
-        revenue("total_amount").alias("revenue"),
+    """Write every landed batch as silver and gold CSV; describe each date's three tables."""
+    lake, silver = _every_silver(spark, data_dir)
+
+    def publish(day: date) -> list[DataFrame]:
+        return [
+            rows.select(
+                F.expr(f"DATE '{day}'"),
+                F.lit(name),
+                F.lit(True),
+                F.col(BUSINESS_KEYS[name]).cast("string"),
+                F.col("total_amount").try_cast(MONEY) if name == "sales" else F.lit(None),
+            )
+            for name, rows in write_gold_csv(lake, day, silver[day]).items()
+        ]
+
+    columns = {"batch_date": "date", "gold_table": "string"}
+    placeholders = small_frame(
+        spark,
+        [(day, name, False, None, None) for day in silver for name in BUSINESS_KEYS],
+        {**columns, "is_stored": "boolean", "key": "string", "amount": MONEY},
+    )
+    tables = (table for day in concurrently(spark, publish, silver) for table in day)
+    return (
+        reduce(DataFrame.union, tables, placeholders)
+        .groupBy(*columns)
+        .agg(
+            F.count_if("is_stored").alias("row_count"),
+            F.count_distinct("key").alias("key_count"),
+            F.when(F.col("gold_table") == "sales", revenue("amount")).alias("revenue"),
+        )
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.cluster import concurrently
 from tillroll.errors import ReconciliationError
+from tillroll.functions.csv_fields import is_blank
 from tillroll.functions.money import sum_or_zero
 from tillroll.operators.records import read_strictly, records
 from tillroll.plans.gold import build_gold, with_row_counts
@@ -42,8 +43,10 @@ def screen_records(landing: LandingFolder, lake: Lake, batch_dates: Collection[d
     uploads = landing.uploads(batch_dates)
     header_lines = [upload.header_line for upload in uploads]
     is_faulty = F.col("fault").isNotNull()
-    checked = read_strictly(records(landing.read_lines(uploads)), header_lines)
-    checked = materialize(checked.withColumn("raw_line", F.when(is_faulty, F.col("raw_line"))))
+    checked = read_strictly(landing.read_lines(uploads), header_lines).where(~is_blank("raw_line"))
+    # Headers are set aside only after the text is parsed and stored, so that it is read once.
+    kept_text = F.when(is_faulty, F.col("raw_line"))
+    checked = records(materialize(checked.withColumn("raw_line", kept_text)))
 
     def publish(output: tuple[PartitionedTable, DataFrame]) -> int:
         table, rows = output

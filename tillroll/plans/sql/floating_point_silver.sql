@@ -1,6 +1,6 @@
 SELECT batch_date,
-       TRY_CAST(regexp_extract(texts[4], '.*\d.*') AS DOUBLE) AS quantity,
-       TRY_CAST(regexp_extract(texts[6], '.*\d.*') AS DOUBLE) AS unit_price,
+       TRY_CAST(regexp_extract(texts[4], '^ *[-+.\deE]+ *$') AS DOUBLE) AS quantity,
+       TRY_CAST(regexp_extract(texts[6], '^ *[-+.\deE]+ *$') AS DOUBLE) AS unit_price,
        -- Going through text rounds the product's shortest decimal form.
        CAST(CAST(round(CAST(CAST(quantity * unit_price AS VARCHAR) AS DECIMAL(38, 20)), 2)
                  AS VARCHAR) AS DOUBLE) AS total_amount,

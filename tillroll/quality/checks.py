@@ -1,5 +1,7 @@
 """The two consistency checks: one time for an invoice, one description for a stock code."""
 
+from collections.abc import Collection
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,13 +74,16 @@ def violations_table(lake: Lake) -> PartitionedTable:
     return lake.partitioned("quality/violations", {**VIOLATION, "batch_date": "date"})
 
 
-def score_batches(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Store each batch's violating keys, and count them and its repeated and suspect lines."""
+def score_batches(lake: Lake, lines: DataFrame, batch_dates: Collection[date] = ()) -> DataFrame:
+    """Store each batch's violating keys, and count them and its repeated and suspect lines.
+
+    Any of ``batch_dates`` that has no lines is an empty batch, and loses its stored violations.
+    """
     scores, violations = concurrently(
         lake.spark, materialize, [_suspect_lines(lines), _violations_by_batch(lines)]
     )
-    batch_dates = [day for (day,) in scores.select("batch_date").collect()]
-    violations_table(lake).replace(violations, batch_dates)
+    scored = [day for (day,) in scores.select("batch_date").collect()]
+    violations_table(lake).replace(violations, {*scored, *batch_dates})
 
     broken = violations.groupBy("batch_date").agg(
         F.count_if(F.col("check_name") == ONE_TIME_PER_INVOICE.name).alias("date_violations"),

@@ -1,26 +1,16 @@
-"""How the names and apparent types of the landed columns change from day to day.
-
-Spark's own inference costs two jobs a file. This looks at any number of files in one pass, and
-its answer does not depend on the order of the records.
-"""
+"""How the names and apparent types of the landed columns change from day to day."""
 
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.cluster import small_frame
-from tillroll.functions.csv_fields import header_names, split_fields
-from tillroll.functions.values import DECIMAL_NUMBER, YEAR_FIRST_SECOND, has_form
-from tillroll.operators.records import records
+from tillroll.functions.csv_fields import header_names
+from tillroll.operators.inference import infer_types
 from tillroll.sources.archive import restore_landing
 from tillroll.sources.landing import LandingFolder
 
-# From narrow to wide. Numbers widen into each other; any other mixture is text.
-_TYPES = ["int", "bigint", "double", "timestamp", "string"]
-_INT, _BIGINT, _DOUBLE, _TIMESTAMP, _STRING = range(len(_TYPES))
-
 
 def infer_columns(landing: LandingFolder, batch_dates: Collection[date]) -> DataFrame:
     """For each header field of each date's file, the narrowest type that fits all its values."""
@@ -34,31 +24,9 @@ def infer_columns(landing: LandingFolder, batch_dates: Collection[date]) -> Data
         ],
         {"batch_date": "date", "column_index": "int", "column_name": "string"},
     )
-    fields = records(landing.read_lines(uploads)).select(
-        "batch_date", F.posexplode(split_fields(F.col("raw_line"))).alias("column_index", "text")
-    )
-    kinds = fields.where(F.col("text") != "").withColumn("kind", _narrowest_type(F.col("text")))
-    mixes_times_and_numbers = (F.max("kind") == _TIMESTAMP) & (F.min("kind") < _TIMESTAMP)
-    widest = F.when(mixes_times_and_numbers, _STRING).otherwise(F.max("kind"))
-    types = kinds.groupBy("batch_date", "column_index").agg(
-        F.lit(_TYPES)[widest].alias("inferred_type")
-    )
+    types = infer_types(landing.read_lines(uploads))
     described = columns.join(types, ["batch_date", "column_index"], "left")
-    return described.fillna(_TYPES[_STRING], "inferred_type")
-
-
-def _narrowest_type(text: Column) -> Column:
-    whole = text.try_cast("bigint")
-    number = (
-        F.when(text.contains("."), _DOUBLE)
-        .when(whole.between(-(2**31), 2**31 - 1), _INT)
-        .when(whole.isNotNull(), _BIGINT)
-        .otherwise(_DOUBLE)
-    )
-    looks_like_time = has_form(text, YEAR_FIRST_SECOND + r"(?:\.[0-9]+)?")
-    is_time = looks_like_time & text.try_cast("timestamp_ntz").isNotNull()
-    is_number = has_form(text, DECIMAL_NUMBER)
-    return F.when(is_number, number).when(is_time, _TIMESTAMP).otherwise(_STRING)
+    return described.fillna("string", "inferred_type")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ counts AS (
     SELECT batch_date, place, name, count(text) AS filled,
            count(TRY_CAST(regexp_extract(text, '^ *([+-]?\d+) *$', 1) AS INTEGER)) AS ints,
            count(TRY_CAST(regexp_extract(text, '^ *([+-]?\d+) *$', 1) AS BIGINT)) AS bigints,
-           count(*) FILTER (regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+) *')) AS doubles,
+           count(*) FILTER (regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'))
+               AS doubles,
            count(TRY_CAST(text AS TIMESTAMP))
                FILTER (regexp_full_match(text, ' *\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)? *'))
                AS times

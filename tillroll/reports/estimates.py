@@ -1,10 +1,16 @@
 """Fast answers from mergeable summaries whose size does not grow with the data."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.cluster import small_frame
 from tillroll.functions.dates import month_start
 from tillroll.functions.money import revenue, sum_or_zero
+from tillroll.operators.skew import lookup_join
+from tillroll.scratch import materialize
 from tillroll.sources.lake import Lake
 from tillroll.sources.tables import user_purchase
 from tillroll.sources.versioned_table import VersionedTable
@@ -25,8 +31,11 @@ def sketches_table(lake: Lake) -> VersionedTable:
     return lake.versioned("summaries/distinct_sketches", columns, key=["batch_date"])
 
 
-def store_sketches(lake: Lake, lines: DataFrame) -> None:
-    """Replace, for each batch in the lines, its sketches of customers, invoices and products."""
+def store_sketches(lake: Lake, lines: DataFrame, batch_dates: Collection[date] = ()) -> None:
+    """Replace, for each batch in the lines, its sketches of customers, invoices and products.
+
+    Any of ``batch_dates`` that has no lines is an empty batch, and loses its sketches.
+    """
 
     def sketch(column: str) -> Column:
         # Sketches skip empty text, which is a value here, so they are fed hashes.
@@ -35,7 +44,9 @@ def store_sketches(lake: Lake, lines: DataFrame) -> None:
 
     sketches = (sketch(column).alias(name) for name, column in _COUNTED.items())
     daily = lines.groupBy("batch_date").agg(F.count("*").alias("line_count"), *sketches)
-    sketches_table(lake).merge(daily)
+    named = small_frame(lake.spark, zip(set(batch_dates)), {"batch_date": "date"})
+    is_empty = F.col("line_count").isNull()
+    sketches_table(lake).merge(daily.join(named, "batch_date", "full"), withdraw=is_empty)
 
 
 def distinct_counts_by_month(lake: Lake) -> DataFrame:
@@ -52,12 +63,18 @@ def invoice_value_quantiles(lines: DataFrame, rank_error: float = 0.0005) -> Dat
     """Each country's number of invoices, and their estimated median, 90th and 99th percentile."""
     valued = lines.dropna(subset=["invoice_number", "quantity", "unit_price"])
     invoices = valued.groupBy("country", "invoice_number").agg(revenue().alias("value"))
+    invoices = materialize(invoices.drop("invoice_number"))
     estimates = F.percentile_approx("value", list(_QUANTILES.values()), int(1 / rank_error))
-    countries = invoices.groupBy("country").agg(
-        F.count("*").alias("invoice_count"), estimates.alias("estimates")
-    )
-    named = (F.col("estimates")[position].alias(name) for position, name in enumerate(_QUANTILES))
-    return countries.select("country", "invoice_count", *named)
+    countries = invoices.groupBy("country").agg(estimates.alias("estimates"))
+
+    # The summary holds doubles, so each estimate is moved to the nearest real value.
+    def nearest(position: int) -> Column:
+        distance = F.abs(F.col("value") - F.col("estimates")[position])
+        return F.min(F.struct(distance, "value"))["value"]
+
+    named = (nearest(position).alias(name) for position, name in enumerate(_QUANTILES))
+    compared = lookup_join(invoices, countries, ["country"], match_nulls=True)
+    return compared.groupBy("country").agg(F.count("*").alias("invoice_count"), *named)
 
 
 def frequent_products(lines: DataFrame, share: float = 0.002) -> DataFrame:

@@ -58,8 +58,11 @@ class UnpackedUploads:
         self._paths = paths
         self._landed_from: dict[str, str] = {}
 
-    def land(self, uploads: Iterable[Row]) -> None:
-        """Give each upload its name. One that held the name goes back where it was unpacked."""
+    def land(self, uploads: Iterable[Row], *, announce: bool = False) -> None:
+        """Give each upload its name. One that held the name goes back where it was unpacked.
+
+        ``announce`` adds the marker that a watcher of the folder waits for.
+        """
         storage = Storage(self.landing.spark, self.landing.path)
         for upload in uploads:
             target = f"{self.landing.path}/{_safe_name(upload.file_name)}"
@@ -67,7 +70,7 @@ class UnpackedUploads:
                 storage.move(target, self._landed_from[target])
             self._landed_from[target] = self._paths[upload.upload_id]
             storage.move(self._paths[upload.upload_id], target)
-            if storage.is_folder(target):
+            if announce:
                 storage.create(f"{target}/{COMPLETE_MARKER}", "\n")
 
 
@@ -105,7 +108,7 @@ class UploadArchive:
     def unpack(self, uploads: Sequence[Row]) -> UnpackedUploads:
         """Write the given uploads out as files, beside a new and still empty landing folder.
 
-        An upload comes back as a plain file, or as a folder of headed parts if it is long.
+        An upload of any size comes back as a folder of headed parts, with its lines in order.
         """
         spark = self.lines.sparkSession
         root = scratch_folder(spark, "landing")
@@ -115,13 +118,8 @@ class UploadArchive:
             {"upload_id": "bigint", "header_line": "string", "header_id": "bigint"},
         )
         write_headed_parts(headers, self.lines, "upload_id", f"{root}/files", self.part_bytes)
-        storage = Storage(spark, root)
-        paths = {}
-        for upload in uploads:
-            path = f"{root}/files/upload_id={upload.upload_id}"
-            parts = storage.names(path)
-            paths[upload.upload_id] = f"{path}/{parts[0]}" if len(parts) == 1 else path
-        storage.make_folder(f"{root}/landing")
+        paths = {one.upload_id: f"{root}/files/upload_id={one.upload_id}" for one in uploads}
+        Storage(spark, root).make_folder(f"{root}/landing")
         return UnpackedUploads(LandingFolder(spark, f"{root}/landing"), paths)
 
 

@@ -10,10 +10,11 @@ _BEFORE_ALL_ROW_IDS = -(2**63)
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every export as ``export_name``, ``part``, ``line_id`` and ``raw_line``.
+    """Every line of every export as ``export_name`` and ``raw_line``, with its place there.
 
-    Within each ``part`` the header has the lowest ``line_id``. The ids depend on how Spark splits
-    the files, so store the result before using them in more than one job.
+    An export's lines are ordered by ``part``, ``block`` and ``line_id``, and within each part the
+    header has the lowest ``line_id``. The ids depend on how Spark splits the files, so store the
+    result before using them in more than one job.
     """
     offset = F.when(in_first_block(), _BEFORE_ALL_ROW_IDS).otherwise(0)
     plus_kept = F.replace(entry_name(spark, folder), F.lit("+"), F.lit("%2B"))
@@ -22,6 +23,7 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(
         F.url_decode(plus_kept).alias("export_name"),
         F.col("_metadata.file_path").alias("part"),
+        F.col("_metadata.file_block_start").alias("block"),
         (F.monotonically_increasing_id() + offset).alias("line_id"),
         F.col("value").alias("raw_line"),
     )

@@ -13,6 +13,8 @@ from tillroll.sources.storage import Storage
 
 PART_BYTES = 4 * 1024 * 1024
 
+_TASKS_PER_SLOT = 4
+
 
 def write_headed_parts(
     headers: DataFrame, lines: DataFrame, key: str, folder: str, part_bytes: int = PART_BYTES
@@ -21,37 +23,44 @@ def write_headed_parts(
 
     ``lines`` is a stored table with ``line_id`` and ``raw_line``. ``headers`` has a row for each
     file to write, with its ``header_line`` and, if that is one of the lines, its ``header_id``.
-    A file that takes up more than ``part_bytes`` of the table is shared out over many tasks.
+    A file gets a part for every ``part_bytes`` that it takes up of the table, as far as there are
+    tasks. Parts are ranges of ``line_id``, and their names sort in that order.
     """
-    table_parts = estimated_bytes(lines) / part_bytes
-    files = headers.withColumn("parts", F.lit(1))
-    if table_parts > 1:
-        share = F.try_divide("count", F.lit(lines.count()))
-        needed = F.coalesce(F.ceil(share * table_parts), F.lit(1))
-        sized = headers.join(lines.groupBy(key).count(), key, "left")
-        width = shuffle_width(lines.sparkSession)
-        files = materialize(sized.withColumn("parts", F.least(needed, F.lit(width))))
+    width = shuffle_width(lines.sparkSession)
+    extents = lines.groupBy(key).agg(
+        F.count("*").alias("lines"), F.min("line_id").alias("low"), F.max("line_id").alias("high")
+    )
+    parts_per_line = estimated_bytes(lines) / part_bytes / max(lines.count(), 1)
+    parts = F.least(F.greatest(F.ceil(F.col("lines") * parts_per_line), F.lit(1)), F.lit(width))
+    # A file's parts go to consecutive tasks, whose numbers Spark puts into their names.
+    placing = {"parts": parts, "first_task": F.pmod(F.hash(key), width - parts + 1)}
+    files = materialize(headers.join(extents, key, "left").withColumns(placing))
 
-    tops = files.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    body = lookup_join(lines, files.select(key, "header_id", "parts"), [key])
+    tasks = F.sequence("first_task", F.col("first_task") + F.col("parts") - 1)
+    body = lookup_join(lines, files.drop("header_line"), [key])
     body = body.where(~F.col("line_id").eqNullSafe(F.col("header_id")))
-    _write(tops, body.withColumn("part", F.pmod(F.xxhash64("line_id"), "parts")), key, folder)
+    low = F.col("low").cast("double")
+    part = F.floor((F.col("line_id") - low) / (F.col("high") - low + 1) * F.col("parts"))
+    body = body.withColumn("task", F.col("first_task") + F.least(part, F.col("parts") - 1))
+    _write(files.withColumn("task", F.explode(tasks)), body, key, folder, width)
 
 
 def write_single_files(headers: Mapping[int, str], lines: DataFrame, folder: str) -> dict[int, str]:
     """Write exactly one file for each numbered header, and return the paths by number.
 
     ``lines`` has ``file_no`` and ``raw_line``. Where the storage can splice files, any number of
-    tasks write a file's pieces. Elsewhere a file can have only one writer, which then does nothing
-    but stream finished lines to it.
+    tasks write a file's pieces. Elsewhere a file can have only one writer, which does nothing but
+    stream finished lines to it. Files are dealt to tasks in turn, so number the large ones first.
     """
     spark = lines.sparkSession
     storage = Storage(spark, folder)
     folders = {number: f"{folder}/file_no={number}" for number in headers}
     if not storage.can_splice(folder):
         tops = small_frame(spark, headers.items(), {"file_no": "int", "header_line": "string"})
-        body = lines.withColumns({"part": F.lit(0), "line_id": F.lit(0)})
-        _write(tops.withColumn("part", F.lit(0)), body, "file_no", folder)
+        tasks = min(max(headers) + 1, _TASKS_PER_SLOT * shuffle_width(spark))
+        task = F.col("file_no") % tasks
+        body = lines.withColumns({"task": task, "line_id": F.lit(0)})
+        _write(tops.withColumn("task", task), body, "file_no", folder, tasks)
         return {number: f"{path}/{storage.names(path)[0]}" for number, path in folders.items()}
 
     pieces = cluster_for_write(lines.select("file_no", "raw_line"), "file_no")
@@ -63,13 +72,12 @@ def write_single_files(headers: Mapping[int, str], lines: DataFrame, folder: str
     return {number: f"{path}/whole" for number, path in folders.items()}
 
 
-def _write(tops: DataFrame, body: DataFrame, key: str, folder: str) -> None:
-    """Send the parts of one file to different tasks, each of which writes its header first."""
-    width = shuffle_width(body.sparkSession)
-    rows = body.select(key, "part", "line_id", "raw_line").union(
-        tops.select(key, "part", F.lit(None), "header_line")
+def _write(tops: DataFrame, body: DataFrame, key: str, folder: str, tasks: int) -> None:
+    """Send each row to its ``task``, which writes a file for each key, with the header first."""
+    rows = body.select(key, "task", "line_id", "raw_line").union(
+        tops.select(key, "task", F.lit(None), "header_line")
     )
-    task = F.pmod(F.hash(key).cast("long") + F.col("part"), F.lit(width)).cast("int")
-    ordered = rows.repartitionById(width, task).sortWithinPartitions(key, "line_id")
+    dealt = rows.repartitionById(tasks, F.col("task").cast("int"))
+    ordered = dealt.sortWithinPartitions(key, "line_id")
     writer = ordered.select(key, "raw_line").write.option("maxRecordsPerFile", 0)
     writer.partitionBy(key).text(folder, compression="none")

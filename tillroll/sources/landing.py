@@ -19,7 +19,7 @@ from tillroll.sources.storage import Storage
 
 # The name of a daily upload: a fixed prefix, then day, month and year.
 _PREFIX = "user_purchase1000_"
-_DAILY_NAME = _PREFIX + r"([0-9]{2})([0-9]{2})((?!0000)[0-9]{4})\.csv"
+_DATED_ENDING = r"([0-9]{2})([0-9]{2})((?!0000)[0-9]{4})\.csv"
 
 # Added last to an upload in parts, to say that all are there. It holds one blank line, because
 # Spark passes over empty files and over names like _SUCCESS.
@@ -35,19 +35,19 @@ def upload_name(batch_date: date) -> str:
     return f"{_PREFIX}{date_stamp(batch_date)}.csv"
 
 
-def parse_upload_name(name: str) -> date | None:
+def parse_upload_name(name: str, prefix: str = _PREFIX) -> date | None:
     """The batch date in a daily upload's name; none for other names and impossible dates."""
-    match = re.fullmatch(_DAILY_NAME, name)
+    match = re.fullmatch(prefix + _DATED_ENDING, name)
     try:
         return match and date.fromisoformat(match.expand(r"\3-\2-\1"))
     except ValueError:
         return None
 
 
-def batch_date_of(name: Column) -> Column:
+def batch_date_of(name: Column, prefix: str = _PREFIX) -> Column:
     """``parse_upload_name`` for a column of names."""
-    year_first = F.regexp_replace(name, _DAILY_NAME, "$3-$2-$1")
-    return F.when(name.rlike(rf"^{_DAILY_NAME}\z"), year_first.try_cast("date"))
+    year_first = F.regexp_replace(name, prefix + _DATED_ENDING, "$3-$2-$1")
+    return F.when(name.rlike(rf"^{prefix}{_DATED_ENDING}\z"), year_first.try_cast("date"))
 
 
 def entry_name(spark: SparkSession, folder: str) -> Column:
@@ -111,7 +111,8 @@ class LandingFolder:
             [(upload.file_name, upload.header_line, upload.batch_date) for upload in uploads],
             {"file_name": "string", "header_line": "string", "batch_date": "date"},
         )
-        lines = self.spark.read.text([upload.path for upload in uploads]).select(
+        files = self.spark.read.text([upload.path for upload in uploads])
+        lines = files.where(F.col("_metadata.file_name") != COMPLETE_MARKER).select(
             entry_name(self.spark, self.path).alias("file_name"),
             F.when(in_first_block(), F.col("_metadata.file_name")).alias("part"),
             F.col("value").alias("raw_line"),

@@ -5,6 +5,7 @@ A job that stops half way therefore leaves the previous table readable, and a jo
 table that it is about to change. One job writes to a table at a time. Nothing is ever deleted.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -12,12 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.cluster import small_frame
+from tillroll.cluster import estimated_bytes, small_frame
 from tillroll.schema import Columns, ddl
 from tillroll.sources.layout import cluster_for_write
 from tillroll.sources.storage import Storage
 
 Check = Callable[[DataFrame], None]
+Narrow = Callable[[DataFrame], DataFrame]
 
 _MARKER = "_LIVE"
 
@@ -26,8 +28,12 @@ _MARKER = "_LIVE"
 class VersionedTable:
     """The newest ``<n>-full`` folder under ``path``, amended by later ``<n>-changes`` folders.
 
-    A merge writes only the rows that it changes. After ``changes_per_rewrite`` merges the table
-    is written in full again, which keeps reading it cheap.
+    A merge writes only the rows that it changes. Beyond ``changes_per_rewrite`` folders the newest
+    are joined into ``<n>-since-<m>``, which stands for all from number ``m`` on. An older folder is
+    taken in only once the newer ones together are as large, so a row is rewritten only when the
+    data around it has doubled.
+
+    Every folder is sorted by ``sort_by``, so that a filter on those columns skips most of it.
     """
 
     spark: SparkSession
@@ -35,12 +41,13 @@ class VersionedTable:
     columns: Columns
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
     changes_per_rewrite: int = 16
 
     def exists(self) -> bool:
         return bool(self._live_folders())
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, narrow: Narrow | None = None) -> DataFrame:
         """The current rows; none if the table was never written.
 
         ``narrow`` picks the keys of interest before the folders are reconciled, so that the rest
@@ -49,15 +56,17 @@ class VersionedTable:
         folders = self._live_folders()
         if not folders:
             return small_frame(self.spark, [], self.columns)
-        layers = map(self._read, folders)
-        aged = (layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(layers))
-        rows = reduce(DataFrame.union, aged)
-        if narrow:
-            rows = narrow(rows)
-        if len(folders) > 1:
-            newest = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age")) == 1
-            rows = rows.withColumn("_newest", newest).where("_newest AND _removed IS NULL")
-        return rows.select(*self.columns)
+        current = self._newest_versions(folders, narrow).where("_removed IS NULL")
+        return current.select(*self.columns)
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows that match stored ``keys``, which are some of the key columns.
+
+        The range of the first of them is pushed into the scan. Null matches nothing.
+        """
+        leading = F.col(keys.columns[0])
+        in_range = leading.between(*keys.agg(F.min(leading), F.max(leading)).first())
+        return self.read(lambda rows: rows.where(in_range).join(keys, keys.columns, "left_semi"))
 
     def note(self) -> str | None:
         """What the last successful write recorded about itself; null if there was none."""
@@ -86,7 +95,8 @@ class VersionedTable:
     def merge(self, rows: DataFrame, *, withdraw: Column | None = None, note: str = "") -> None:
         """Insert or update ``rows`` by key, but remove the keys for which ``withdraw`` is true.
 
-        No key may occur twice. The rows are computed once, as a stream's micro-batch must be.
+        No key may occur twice; a table without a key just gains the rows. Unless the table is
+        sorted, they are computed once, as a stream's micro-batch must be.
         """
         removed = F.when(F.lit(False) if withdraw is None else withdraw, True)
         changes = rows.select(*self._declared(), removed.alias("_removed"))
@@ -96,13 +106,34 @@ class VersionedTable:
             return
         self._commit(changes, "changes", note)
         if stored_folders >= self.changes_per_rewrite:
-            self.replace(self.read(), note=note)
+            self._join_newest_folders(note)
 
     def superseded_folders(self) -> list[str]:
-        """The folders from before the last full write, which the table's owner may delete."""
-        names = Storage(self.spark, self.path).names(self.path)
-        oldest_live = min(self._live_folders(), default="")
-        return [folder for name in names if (folder := f"{self.path}/{name}") < oldest_live]
+        """The folders that no longer count, which the table's owner may delete between jobs."""
+        names, live = Storage(self.spark, self.path).names(self.path), self._live_folders()
+        return [folder for name in names if (folder := f"{self.path}/{name}") not in live]
+
+    def _join_newest_folders(self, note: str) -> None:
+        folders = self._live_folders()
+        sizes = [estimated_bytes(self._read(folder)) for folder in folders]
+        outgrown = (age + 1 for age, size in enumerate(sizes) if size <= sum(sizes[:age]))
+        joined = folders[: max(outgrown, default=2)]
+        if joined == folders:
+            self.replace(self.read(), note=note)
+        else:
+            self._commit(self._newest_versions(joined), f"since-{_first_number(joined[-1])}", note)
+
+    def _newest_versions(self, folders: Sequence[str], narrow: Narrow | None = None) -> DataFrame:
+        """Each key's row in the newest of the folders that has it, even if that removes it."""
+        layers = map(self._read, folders)
+        aged = (layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(layers))
+        rows = reduce(DataFrame.union, aged)
+        if narrow:
+            rows = narrow(rows)
+        if len(folders) > 1 and self.key:
+            newest = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age")) == 1
+            rows = rows.withColumn("_newest", newest).where("_newest")
+        return rows.select(*self.columns, "_removed")
 
     def _declared(self) -> list[Column]:
         return [F.col(name).cast(kind) for name, kind in self.columns.items()]
@@ -113,8 +144,10 @@ class VersionedTable:
 
     def _commit(self, rows: DataFrame, kind: str, note: str, check: Check | None = None) -> None:
         storage = Storage(self.spark, self.path)
-        taken = [int(name.partition("-")[0]) for name in storage.names(self.path)]
+        taken = map(_number, storage.names(self.path))
         folder = f"{self.path}/{max(taken, default=0) + 1:010d}-{kind}"
+        if self.sort_by:
+            rows = rows.orderBy(*self.sort_by)
         rows.write.partitionBy(*self.partition_by).parquet(folder)
         if check:
             check(self._read(folder).select(*self.columns))
@@ -124,10 +157,20 @@ class VersionedTable:
     def _live_folders(self) -> list[str]:
         """The folders that make up the table, newest first."""
         storage = Storage(self.spark, self.path)
-        folders = []
+        folders, joined_from = [], math.inf
         for name in reversed(storage.names(self.path)):
-            if storage.exists(f"{self.path}/{name}/{_MARKER}"):
+            if _number(name) < joined_from and storage.exists(f"{self.path}/{name}/{_MARKER}"):
                 folders.append(f"{self.path}/{name}")
                 if name.endswith("-full"):
                     break
+                joined_from = _first_number(name)
         return folders
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("/")[2].partition("-")[0])
+
+
+def _first_number(folder: str) -> int:
+    """The number of the oldest write that a folder stands for."""
+    return int(folder.rpartition("/")[2].partition("-since-")[2] or _number(folder))

@@ -29,7 +29,7 @@ def watch_landing(
     many tasks and each with its own header.
     """
     files = landing.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = files.options(recursiveFileLookup=True, ignoreMissingFiles=True, maxFileAge="36500d")
+    files = files.options(recursiveFileLookup=True, ignoreMissingFiles=True, **runner.ANY_FILE_AGE)
     upload = entry_name(landing.spark, landing.path)
     is_whole = F.col("_metadata.file_name").isin(upload, F.lit(COMPLETE_MARKER))
 
@@ -56,12 +56,12 @@ def stream_ingest_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
     watcher = watch_landing(unpacked.landing, lake, every="100 milliseconds")
     try:
-        unpacked.land(first_wave)
+        unpacked.land(first_wave, announce=True)
         watcher.processAllAvailable()
     finally:
         watcher.stop()
     for wave in later_waves:
-        unpacked.land(wave)
+        unpacked.land(wave, announce=True)
         watch_landing(unpacked.landing, lake).awaitTermination()
     return records(lake.bronze.read()).select("batch_date", "file_name", "raw_line")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.dates import time_slot
+from tillroll.functions.dates import earliest_time, time_slot
 from tillroll.functions.money import revenue
 from tillroll.operators.skew import lookup_join
 from tillroll.schema import MONEY
@@ -31,8 +31,9 @@ VISIT = {
 
 
 def visits_table(lake: Lake) -> VersionedTable:
-    """The visits, noted with the last micro-batch that is counted in."""
-    return lake.versioned("summaries/visits", VISIT, key=["customer_id", "started_at"])
+    """The visits by their end, noted with the last micro-batch that is counted in."""
+    layout = {"key": ["customer_id", "started_at"], "sort_by": ["ended_at", "customer_id"]}
+    return lake.versioned("summaries/visits", VISIT, **layout)
 
 
 def maintain_visits(lines: DataFrame, lake: Lake, *, every: str | None = None) -> StreamingQuery:
@@ -65,10 +66,12 @@ def _spells(lines: DataFrame) -> DataFrame:
 def _merge_spells(table: VersionedTable, spells: DataFrame, number: int) -> None:
     pause = F.make_dt_interval(mins=F.lit(LONGEST_PAUSE_MINUTES))
     reach = spells.groupBy("customer_id").agg((F.min("started_at") - pause).alias("reach"))
+    is_recent = F.col("ended_at") >= earliest_time(spells, "started_at") - pause
 
     def within_reach(visits: DataFrame) -> DataFrame:
         # A visit's end only ever moves later, so this hides no version of a visit but an older one.
-        return lookup_join(visits, reach, ["customer_id"]).where("ended_at >= reach")
+        near = lookup_join(visits.where(is_recent), reach, ["customer_id"])
+        return near.where("ended_at >= reach")
 
     stored = table.read(within_reach).withColumn("is_stored", F.lit(True))
     pieces = stored.union(spells.withColumn("is_stored", F.lit(False)))
