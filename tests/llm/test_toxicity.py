@@ -42,6 +42,11 @@ def test_held_out_insults_and_phrases_are_caught(labelled, model):
     assert len(found) > 200 and len(wrong) <= 2
 
 
+def test_an_unseen_form_of_an_insult_is_judged_by_its_stem(spark, model):
+    texts = ["la mo dimwitted us dimwits", "la mo unheard us of"]
+    assert by_id(toxicity.score(docs_of(spark, texts), model), "predicted") == {0: 1, 1: 0}
+
+
 def test_held_out_labels_and_partitioning_change_no_score(labelled, model):
     docs, labels = labelled
     flipped = F.when(toxicity.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
@@ -52,7 +57,7 @@ def test_held_out_labels_and_partitioning_change_no_score(labelled, model):
 def test_both_models_are_distributions_after_any_word(model):
     unlisted = 1
     words = np.append(model.models.words, unlisted)
-    for previous in [*np.unique(model.models.pairs >> 32), words[0], unlisted]:
+    for previous in [*model.models.contexts, unlisted]:
         chances = model.models.probabilities(np.full(len(words), previous), words)
         assert chances.min() > 0 and chances.sum(axis=0) == pytest.approx([1, 1])
 
@@ -67,7 +72,7 @@ def test_odd_rows_are_scored_to_their_end(spark, model):
 
 def test_the_model_keeps_to_its_bounds(labelled):
     models = toxicity.train(*labelled, max_examples=600, max_words=30, max_pairs=5).models
-    assert len(models.words) == 30 and 0 < len(models.pairs) <= 5
+    assert 30 < len(models.words) <= 60 and 0 < len(models.pairs) <= 5
 
 
 @pytest.mark.parametrize(

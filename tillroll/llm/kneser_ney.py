@@ -4,8 +4,12 @@
 
 ``backoff`` comes from continuation counts: after how many different words a word was seen. Each
 distinct pair counts once and is divided between the classes as its occurrences are, so neither a
-much-copied page nor the size of a class tilts it. Wherever the counts are too few to tell the
-classes apart, both models take the pooled count, and the expression is no evidence either way.
+much-copied page nor the size of a class tilts it.
+
+An expression keeps its own division between the classes only where its counts show it to be
+several times likelier in toxic text. Otherwise its pooled count is divided as that of the next
+level is: a pair like its last word, a word like its stem, and a stem like all text. So a rare or
+unseen form of an insult is judged by its stem, and a common word is no evidence either way.
 
 Every table has two columns: ordinary, then toxic.
 """
@@ -26,30 +30,39 @@ from tillroll.scratch import materialize
 
 _DISCOUNT = 0.75
 _MIN_PAIR_COUNT = 20
-# The G statistic from which the classes keep their own counts (a chance of about 1 in 10,000), and
-# how many pooled observations are mixed in even then.
-_SIGNIFICANT = 15.0
-_POOLED_OBSERVATIONS = 1.0
-
+# An expression keeps its own counts if the G statistic rules out that it is only so many times
+# likelier in toxic text, as a mere topic or language may be. Trust grows between the two values.
+_HARMLESS_ODDS = 4.0
+_DOUBTFUL, _CERTAIN = 4.0, 10.0
+
+# A word's key is a hash of its stem and then one of its whole form, which is never 0: that stands
+# for the stem's unlisted forms. As a context, a word goes by the low bits of its key.
+_STEM_LETTERS = 4
+_FORM_BITS, _WORD_BITS, _CONTEXT_BITS = 20, 40, 23
+_FORM, _WORD, _CONTEXT = (2**bits - 1 for bits in (_FORM_BITS, _WORD_BITS, _CONTEXT_BITS))
 _TEXT_START = 0
+
 _BLANK_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _CLASSES = ("ordinary", "toxic")
 
 
 @dataclass(frozen=True)
 class BigramModels:
-    """``words`` and ``pairs`` are sorted keys. Each table's last row is for all other keys."""
+    """Three sorted lists of keys, each with a table whose last row is for all other keys."""
 
     words: np.ndarray
     backoff: np.ndarray
+    contexts: np.ndarray
     leftover: np.ndarray
     pairs: np.ndarray
     direct: np.ndarray
 
     def probabilities(self, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
+        distinct, which = np.unique(words, return_inverse=True)
+        rows = _rows(self.words, distinct)
+        rows = np.where(rows < len(self.words), rows, _rows(self.words, distinct & ~_FORM))
         direct = self.direct[_rows(self.pairs, _pair_keys(previous, words))]
-        leftover = self.leftover[_rows(self.words, previous)]
-        return direct + leftover * self.backoff[_rows(self.words, words)]
+        return direct + self.leftover[_rows(self.contexts, previous)] * self.backoff[rows[which]]
 
     def log_ratios(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's toxic minus ordinary log-likelihood, and its number of words."""
@@ -62,68 +75,91 @@ class BigramModels:
 def train(examples: DataFrame, max_words: int, max_pairs: int) -> BigramModels:
     """Count all word pairs of the ``text`` of examples that are marked ``toxic`` or not.
 
-    The most frequent ``max_words`` words and ``max_pairs`` pairs get rows of their own, which
-    bounds the models' size. The counts of all others stay in the shared backoff.
+    The most frequent ``max_words`` words and stems and ``max_pairs`` pairs get rows of their own,
+    which bounds the models' size. The counts of all others stay in the shared backoff.
     """
     counts = materialize(_counts(examples))
+    of_words = counts.where("previous is null").select(F.col("word").alias("key"), *_CLASSES)
+    of_stems = of_words.groupBy(F.col("key").bitwiseAND(~_FORM).alias("key")).agg(*_sums())
+    of_contexts = counts.where("word is null").select(F.col("previous").alias("key"), *_CLASSES)
+    pair_key = F.shiftleft("previous", _WORD_BITS) + F.col("word")
+    of_pairs = counts.dropna().select(pair_key.alias("key"), *_CLASSES)
+
+    stems, by_stem = _most_frequent(of_stems, max_words)
+    words, by_word = _most_frequent(of_words, max_words)
+    words, backoff = _backoff(stems, by_stem, words, by_word, _totals(of_words))
+
+    contexts, followed = _most_frequent(of_contexts, max_words)
+    pairs, paired = _most_frequent(of_pairs, max_pairs)
+    listed = np.isin(pairs >> _WORD_BITS, contexts) & np.isin(pairs & _WORD, words)
+    pairs, paired = pairs[listed], paired[listed]
+    heads, head_of = np.unique(pairs >> _WORD_BITS, return_inverse=True)
 
-    def most_frequent(condition: str, key: Column, limit: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = counts.where(condition).select(key.alias("key"), *_CLASSES)
-        table = rows.orderBy(F.expr("-(ordinary + toxic)"), "key").limit(limit).toArrow()
-        keys, *columns = (column.to_numpy() for column in table.sort_by("key").columns)
-        return keys, np.column_stack(columns)
+    usual, chances = _shares(_totals(of_contexts)), backoff / backoff.sum(axis=0)
+    like_word = _shares(usual * chances[_rows(words, pairs & _WORD)])
+    discounted = (_pooled(paired) - _DISCOUNT) * _divided(paired, usual, like_word)
+    kept = np.column_stack([np.bincount(head_of, column, len(heads)) for column in discounted.T])
+    freed = (_pooled(followed[_rows(contexts, heads)]) - _pooled(kept)) * usual
+    leftover = np.vstack([freed / (freed + kept), [1, 1]])
+    direct = np.vstack([discounted / (freed + kept)[head_of], [0, 0]])
+    return BigramModels(words, chances, heads, leftover, pairs, direct)
 
-    pair_key = F.shiftleft("previous", 32) + F.col("word")
-    words, continued = most_frequent("previous is null", F.col("word"), max_words)
-    contexts, followed = most_frequent("word is null", F.col("previous"), max_words)
-    pairs, paired = most_frequent("previous is not null and word is not null", pair_key, max_pairs)
 
-    def totals(condition: str) -> np.ndarray:
-        sums = counts.where(condition).agg(*(F.sum(name) for name in _CLASSES)).first()
-        return np.array([(value or 0) + 1.0 for value in sums])
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _CLASSES]
 
-    distinct_pairs, all_pairs = totals("previous is null"), totals("word is null")
-    unlisted = (distinct_pairs.sum() - continued.sum()) * distinct_pairs / distinct_pairs.sum()
-    backoff = np.vstack([_shared(continued, distinct_pairs), unlisted])
 
-    listed = np.isin(pairs >> 32, np.intersect1d(words, contexts))
-    listed &= np.isin(pairs & 0xFFFFFFFF, words)
-    pairs, paired = pairs[listed], paired[listed]
-    heads, head_of = np.unique(pairs >> 32, return_inverse=True)
+def _totals(counts: DataFrame) -> np.ndarray:
+    return np.array([(total or 0) + 1.0 for total in counts.agg(*_sums()).first()])
+
+
+def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    table = counts.orderBy(F.expr("-(ordinary + toxic)"), "key").limit(limit).toArrow()
+    keys, *columns = (column.to_numpy() for column in table.sort_by("key").columns)
+    return keys, np.column_stack(columns)
+
+
+def _backoff(
+    stems: np.ndarray, by_stem: np.ndarray, words: np.ndarray, by_word: np.ndarray, sums: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and shared counts of the words, of each stem's other forms, and last of all the rest."""
+    usual, stem_of = _shares(sums), _rows(stems, words & ~_FORM)
+    like_stem = np.vstack([_divided(by_stem, usual, usual), usual])
+    pooled = np.append(by_stem.sum(axis=1), sums.sum() - by_stem.sum())
+    unlisted = pooled - np.bincount(stem_of, by_word.sum(axis=1), len(pooled)) + _DISCOUNT
+    listed = _pooled(by_word) * _divided(by_word, usual, like_stem[stem_of])
+    keys, counts = np.append(words, stems), np.vstack([listed, unlisted[:, None] * like_stem])
+    order = np.argsort(keys)
+    return keys[order], counts[np.append(order, len(keys))]
+
+
+def _divided(counts: np.ndarray, usual: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+    """Each row's shares of the classes: nearly its own if clearly toxic, else ``otherwise``."""
+    counts, harmless = counts.clip(min=1e-9), _shares(usual * [1, _HARMLESS_ODDS])
+    surprise = 2 * _pooled(counts * np.log(_shares(counts) / harmless))
+    trust = np.interp(surprise, [_DOUBTFUL, _CERTAIN], [0, 1])
+    trust *= _shares(counts)[:, 1:] > harmless[1]
+    return trust * _shares(counts + otherwise) + (1 - trust) * otherwise
 
-    def by_head(values: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.bincount(head_of, column, len(heads)) for column in values.T])
 
-    discounted = paired * (1 - _DISCOUNT / paired.sum(axis=1, keepdims=True))
-    freed = _shared(followed[_rows(contexts, heads)] - by_head(discounted), all_pairs)
-    discounted = _shared(discounted, all_pairs)
-    head_totals = freed + by_head(discounted)
-    leftover = np.ones_like(backoff)
-    leftover[_rows(words, heads)] = freed / head_totals
-    direct = np.vstack([discounted / head_totals[head_of], [0, 0]])
-    return BigramModels(words, backoff / backoff.sum(axis=0), leftover, pairs, direct)
+def _pooled(counts: np.ndarray) -> np.ndarray:
+    return counts.sum(axis=-1, keepdims=True)
 
 
-def _shared(counts: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
-    """Each row's pooled count divided by class size, unless its own division is significant."""
-    counts, usual = counts.clip(min=1e-9), class_sizes / class_sizes.sum()
-    pooled = counts.sum(axis=1, keepdims=True)
-    surprise = 2 * (counts * np.log(counts / (pooled * usual))).sum(axis=1, keepdims=True)
-    own = (counts + _POOLED_OBSERVATIONS * usual) / (pooled + _POOLED_OBSERVATIONS)
-    return pooled * np.where(surprise >= _SIGNIFICANT, own, usual)
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return counts / _pooled(counts)
 
 
 def _counts(examples: DataFrame) -> DataFrame:
     """Counts by class of frequent pairs, of contexts (no ``word``) and of continuations."""
     ship_library(examples.sparkSession)
-    sums = [F.sum(name).alias(name) for name in _CLASSES]
     pairs = (
         examples.select("text", F.col("toxic").cast("long").alias("toxic"))
         .mapInArrow(_count_pairs, "pair long, ordinary long, toxic long")
         .groupBy("pair")
-        .agg(*sums)
+        .agg(*_sums())
     )
-    previous, word = F.shiftright("pair", 32), F.col("pair").bitwiseAND(0xFFFFFFFF)
+    previous, word = F.shiftright("pair", _WORD_BITS), F.col("pair").bitwiseAND(_WORD)
     pooled, none = F.col("ordinary") + F.col("toxic"), F.lit(None)
 
     def entry(previous: Column, word: Column, divisor: Column) -> Column:
@@ -135,7 +171,7 @@ def _counts(examples: DataFrame) -> DataFrame:
         entry(none, word, pooled), entry(previous, none, F.lit(1)), entry(previous, word, F.lit(1))
     )
     wanted = F.col("previous").isNull() | F.col("word").isNull() | (pooled >= _MIN_PAIR_COUNT)
-    return pairs.select(F.inline(entries)).where(wanted).groupBy("previous", "word").agg(*sums)
+    return pairs.select(F.inline(entries)).where(wanted).groupBy("previous", "word").agg(*_sums())
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,26 +189,25 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bigrams(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words, and 31-bit keys of each one's predecessor and itself, ignoring case and marks."""
+    """The words, and the keys of each one's context and of itself, ignoring case and marks."""
 
     def keys(distinct: pa.Array) -> np.ndarray:
         bare = pc.utf8_lower(pc.utf8_trim(distinct, "«»„“”‘’¡¿…–—"))
-        return (fingerprints(bare) >> np.uint64(33)).astype(np.int64)
+        stems = fingerprints(pc.utf8_slice_codeunits(bare, 0, _STEM_LETTERS)).view(np.int64)
+        return stems & _WORD & ~_FORM | fingerprints(bare).view(np.int64) % _FORM + 1
 
     raw = texts.fill_null("").cast(pa.large_binary()).to_pylist()
     words = Words.of(pa.array([text.translate(_BLANK_PUNCTUATION) for text in raw], pa.string()))
     current = words.look_up(keys)
-    previous = np.roll(current, 1)
+    previous = np.roll(current, 1) & _CONTEXT
     previous[words.bounds[:-1][words.counts > 0]] = _TEXT_START
     return words, previous, current
 
 
 def _pair_keys(previous: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return previous << 32 | words
+    return previous << _WORD_BITS | words
 
 
 def _rows(listed: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The place of each key in a sorted list, or the list's length if it is not there."""
-    distinct, which = np.unique(keys, return_inverse=True)
-    first, after = (np.searchsorted(listed, distinct, side) for side in ("left", "right"))
-    return np.where(first < after, first, len(listed))[which]
+    return pc.index_in(keys, pa.array(listed)).fill_null(len(listed)).to_numpy()
