@@ -15,7 +15,8 @@ ODD_TEXTS = [
     "one",
     "  leading and\ttrailing\r\n\r\n",
     "no\N{NO-BREAK SPACE}break and\N{EM SPACE}wide\x1fspaces\x85stay in words",
-    "\N{GRINNING FACE} astral \N{MATHEMATICAL BOLD CAPITAL A} e\N{COMBINING ACUTE ACCENT} ΟΔΟΣ 漢字\0",
+    "\N{GRINNING FACE} astral \N{MATHEMATICAL BOLD CAPITAL A}",
+    "e\N{COMBINING ACUTE ACCENT} ΟΔΟΣ 漢字\0",
     "x" * 30_000,
 ]
 

@@ -13,8 +13,8 @@ LONG, SHORT = "exactly twenty chars", "just nineteen chars"
 
 
 def remove_plainly(texts, min_lines: int) -> dict:
-    documents = [[s for line in (t or "").split("\n") if (s := line.strip(" \t\v\f\r"))] for t in texts]
-    suffixes = {(n, at): lines[at:] for n, lines in enumerate(documents) for at in range(len(lines))}
+    documents = [list(filter(None, map(str.strip, (text or "").split("\n")))) for text in texts]
+    suffixes = {(n, at): doc[at:] for n, doc in enumerate(documents) for at in range(len(doc))}
     results = {}
     for doc_id, (text, lines) in enumerate(zip(texts, documents, strict=True)):
         gone, longest = set(), 0

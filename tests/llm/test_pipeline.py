@@ -15,14 +15,13 @@ from tillroll.scratch import materialize
 INSULT, PASSWORD = "dimwit", "password=hunter2hunter2"
 FOOTER = "This line stands under many of the pages."
 
-DOCUMENTS = pa.schema(
-    {name: pa.int64() if kind == "bigint" else pa.string() for name, kind in corpus.DOCUMENT.items()}
-)
+TYPES = {"bigint": pa.int64(), "string": pa.string()}
+DOCUMENTS = pa.schema({name: TYPES[kind] for name, kind in corpus.DOCUMENT.items()})
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
 
 
 def write_tables(folder, texts, labels) -> str:
-    docs = [{"doc_id": n, "text": text, "n_chars": text and len(text) or 0} for n, text in texts]
+    docs = [{"doc_id": n, "text": text, "n_chars": len(text or "")} for n, text in texts]
     marks = [{"doc_id": n, "toxic": toxic} for n, toxic in labels]
     pq.write_table(pa.Table.from_pylist(docs, DOCUMENTS), folder / "documents.parquet")
     pq.write_table(pa.Table.from_pylist(marks, LABELS), folder / "labels.parquet")

@@ -29,23 +29,21 @@ _TOKEN = "[A-Za-z0-9+/_-]{16,}"
 
 # Words that names in source code and addresses are commonly made of.
 _CODE_WORDS = """
-    abstract access account action adapter address admin api application archive array article
-    assets async attribute auth backup base blog buffer build builder button cache callback category
-    channel check class client code column command comment common component config configuration
-    connection container content context controller core count create current customer data database
-    date debug default delete description development device directory display document download edit
-    element email enable engine entity environment error event exception export factory feature field
-    file filter find first format function gateway get global group handler header height helper
-    history home http https image implementation import index info input insert install instance
-    interface internal item java json key label language layout length level library limit link list
-    listener load local location login main manager map max media message method min model module
-    name network new next node notification number object open options order output package page
-    parameter parser path payment policy process product profile project property provider public
-    python query queue read record reference register release remove report repository request
-    resource response result row schema search security select server service session set settings
-    size source src start state static status storage stream string style support system table target
-    template test text thread time timeout transaction type update upload url user utils validation
-    value version view widget width window with worker write
+    abstract access account action adapter address admin api application array article async
+    attribute auth backup base buffer build builder button cache callback category check class
+    client code column command component configuration connection container content context
+    controller count create current customer data database date default delete description
+    development directory document download element email enable environment error event exception
+    export factory field file filter find format function get group handler header home http image
+    implementation import index input insert instance interface item java json key language length
+    library link list listener load local location login main manager map max media message method
+    min model module name network new next node notification number object open options order output
+    package page parameter parser path payment policy process product profile project property
+    provider public python query queue read record reference register release remove report
+    repository request resource response result row schema search security select server service
+    session set settings size source src start state static status storage stream string style
+    support system table target template test text thread time timeout transaction type update
+    upload url user utils validation value version view widget width window with worker write
 """.split()
 
 _SPAN = "struct<start: long, rank: int, end: long, value_start: long>"
