@@ -11,6 +11,7 @@ from tillroll.cluster import fits_broadcast, shuffle_width
 from tillroll.scratch import materialize
 
 _MOST_HOT_KEYS = 2000
+_ROWS_PER_SKETCHED_ROW = 16
 _COPIES_PER_RUN = 100_000
 
 
@@ -65,7 +66,12 @@ def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, into: s
 
 
 def _is_hot_key(rows: DataFrame, keys: Sequence[str], width: int) -> Column | None:
-    """A test for keys with over half of a task's share of rows, from one sketch for each task."""
+    """A test for keys with over half of a task's share of rows, from one sketch for each task.
+
+    Such keys show in a small part of the rows, and which keys pass affects only the plan.
+    """
+    is_sketched = F.xxhash64(F.monotonically_increasing_id()) % _ROWS_PER_SKETCHED_ROW == 0
+    rows = rows.select(*keys).where(is_sketched)
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     frequent = F.expr(f"approx_top_k(fingerprint, {min(2 * width, _MOST_HOT_KEYS)})")
     total, top = rows.select(fingerprint.alias("fingerprint")).agg(F.count("*"), frequent).first()
