@@ -2,8 +2,8 @@
 
 1. Copies of a text are stood in for by the first of them.
 2. Texts meet in buckets, one for each band hash. A text that is alone in all of them is done.
-3. The others are dealt into blocks of bounded size, near ones together. Two blocks that have a
-   bucket in common make a tile, and so every candidate pair lies in exactly one tile.
+3. The others are dealt into blocks of bounded size, near ones together. A text is sent to the tile
+   of its own block and each block that it meets, so every candidate pair lies in exactly one tile.
 4. A task verifies a tile on the full n-gram sets. It returns, for each text, the number of its
    links and one text that it is connected to. Pairs are never written out.
 
@@ -99,7 +99,12 @@ def _signatures(texts: DataFrame, n: int, banding: Banding) -> DataFrame:
 
 
 def _candidates(signed: DataFrame, block_texts: int) -> DataFrame:
-    """The texts that share a bucket, each with its ``block`` and the blocks of its ``partners``."""
+    """The texts that share a bucket, each with its ``block`` and the ``homes`` that it meets.
+
+    A text's home is the earliest text in any of its buckets. Texts of one home are likely to meet
+    each other, and make up as many blocks as they need. A large bucket has few homes, because its
+    own earliest text is earlier than nearly all that its members meet elsewhere.
+    """
     signed = materialize(signed)
     entries = signed.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(
@@ -108,21 +113,20 @@ def _candidates(signed: DataFrame, block_texts: int) -> DataFrame:
     shared = shared.where("first < last").drop("last")
     meetings = materialize(lookup_join(entries, shared, ["bucket"]))
 
-    # Texts that meet the same earliest text are likely to meet each other, and make few tiles.
-    homes = meetings.groupBy("doc_id").agg(F.min("first").alias("home"))
-    housed = materialize(signed.drop("buckets").join(homes, "doc_id").distinct())
-    loads = housed.groupBy("home").agg(F.count("*").alias("texts"), F.sum("size").alias("grams"))
-    parts = F.ceil(F.greatest(F.col("texts") / block_texts, F.col("grams") / _BLOCK_GRAMS))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), parts)).alias("block")
-    dealt = lookup_join(housed, loads, ["home"]).select("doc_id", "digest", "copies", block)
-
-    present = meetings.join(dealt.select("doc_id", "block"), "doc_id").groupBy("bucket")
-    partners = (
-        lookup_join(meetings, present.agg(F.collect_set("block").alias("blocks")), ["bucket"])
+    earliest = meetings.groupBy("doc_id").agg(F.min("first").alias("first"))
+    housed = materialize(signed.drop("buckets").join(earliest, "doc_id").distinct())
+    blocks = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("size") / _BLOCK_GRAMS))
+    homes = housed.groupBy("first").agg(F.struct("first", blocks.alias("blocks")).alias("home"))
+    dealt = lookup_join(housed, homes, ["first"])
+
+    present = meetings.join(dealt.select("doc_id", "home"), "doc_id").groupBy("bucket")
+    met = (
+        lookup_join(meetings, present.agg(F.collect_set("home").alias("homes")), ["bucket"])
         .groupBy("doc_id")
-        .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners"))
+        .agg(F.array_distinct(F.flatten(F.collect_list("homes"))).alias("homes"))
     )
-    return dealt.join(partners, "doc_id")
+    block = F.xxhash64("first", F.pmod(F.xxhash64("doc_id"), "home.blocks")).alias("block")
+    return dealt.join(met, "doc_id").select("doc_id", "digest", "copies", block, "homes")
 
 
 def _verify(candidates: DataFrame, threshold: float, n: int) -> DataFrame:
@@ -140,8 +144,11 @@ def _verify(candidates: DataFrame, threshold: float, n: int) -> DataFrame:
         found = {"doc_id": ids, "links": links @ copies, "root": ids[_roots(links)]}
         return pa.table(found).filter(links.any(axis=1))
 
-    tiled = candidates.dropDuplicates(["doc_id", "digest"]).select(
-        "doc_id", "text", "copies", "block", F.explode("partners").alias("partner")
+    tiled = (
+        candidates.dropDuplicates(["doc_id", "digest"])
+        .select("doc_id", "text", "copies", "block", F.inline("homes"))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("partner", F.xxhash64("first", "number"))
     )
     corners = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     tiles = tiled.withColumns(corners).groupBy(*corners)
