@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.ordered import with_running_totals
 from tillroll.operators.skew import lookup_join
 from tillroll.scratch import materialize
+from tillroll.sources.storage import Storage
 
 _QUOTED = '"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|[^",\r\n]*+)'
@@ -23,6 +24,8 @@ def read_records(spark: SparkSession, path: str, most_lines: int) -> DataFrame:
     A quote that does not close within ``most_lines`` lines leaves its line a record by itself,
     which is then not well formed. So a stray quote never gathers the rest of the file in one task.
     """
+    if Storage(spark, path).is_folder(path):
+        raise IsADirectoryError(f"a dump is one file: {path}")
     lines = _numbered_lines(spark, path)
     odd = lines.where("is_odd").select("line_id")
     edges = with_running_totals(odd, [F.col("line_id")], n=F.lit(1))
