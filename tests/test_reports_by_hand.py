@@ -6,7 +6,7 @@ from math import log
 
 import pytest
 
-from tests.support import DAY_1, DAY_2, DAY_3, frame, line, resent, rows
+from tests.support import DAY_2, DAY_3, frame, line, resent, rows
 from tillroll.models import demand
 from tillroll.operators import star
 from tillroll.reports import customers, products, revenue
