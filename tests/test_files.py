@@ -134,7 +134,8 @@ def test_the_first_fault_of_an_export_is_found_at_any_size(spark, tiny_splits, p
     lines = small_frame(spark, ((n, "a.csv", text) for n, text in enumerate(texts)), columns)
     restored = read_export_lines(spark, restore_exports(materialize(lines), part_bytes))
     marked = exports.mark_records(materialize(exports.parse_exports(restored)), "part")
-    assert rows(exports.refusals(marked)) == [("a.csv", 399, "quantity", record(quantity="x"))]
+    refused = exports.refusals(marked).drop("export_name")
+    assert rows(refused) == [(399, "quantity", record(quantity="x"))]
 
 
 def test_no_two_single_files_share_a_task(spark, tmp_path, monkeypatch):

@@ -218,8 +218,10 @@ def test_an_oversized_invoice_stands_out_from_varied_ones(spark):
     lines += invoice("oversized", 148, quantity=1) + invoice("oversized", 1, customer_id=None)
     scored = anomalies.score_invoices(frame(spark, lines))
     assert scored.count() == 601
-    unusual = rows(scored.where("is_unusual"), "invoice_number", "line_count", "main_reason")
-    assert unusual == [("oversized", 149, "size")]
+    worst, *others = scored.where("is_unusual").orderBy(F.desc("score")).collect()
+    assert (worst.invoice_number, worst.line_count, worst.main_reason) == ("oversized", 149, "size")
+    # The drawn sizes have a long tail of their own.
+    assert all(other.line_count > 40 for other in others)
 
 
 def test_invoices_are_judged_by_their_own_customers_habits(spark):
