@@ -3,7 +3,7 @@ import random
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, docs_of, prose, words_of
-from tests.support import rows
+from tests.support import physical_plan, rows
 from tillroll.llm.substring_dedup import remove_repeated_passages
 
 
@@ -51,5 +51,12 @@ def test_null_and_repeated_ids_are_not_earlier_than_anything(spark):
     ]
 
 
+def test_all_levels_share_one_shuffle_of_the_texts(spark, tmp_path, no_broadcast):
+    docs_of(spark, ["a " * 60] * 2).write.parquet(str(tmp_path / "docs"))
+    found = remove_repeated_passages(spark.read.parquet(str(tmp_path / "docs")))
+    found.collect()
+    assert physical_plan(found).count(") ReusedExchange") == 2
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(docs_of(spark, [])).count() == 0

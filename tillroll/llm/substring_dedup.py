@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.llm import corpus
 from tillroll.llm.words import Words, combine, over_windows
@@ -36,7 +37,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, doublings: int =
     """
     ship_library(docs.sparkSession)
     lengths = sorted({-(-window // 2**level) for level in range(doublings + 1)})
-    texts = corpus.ids_and_texts(docs)
+    texts = docs.select("doc_id", "text").to(StructType.fromDDL("doc_id long, text string"))
     known, unknown = texts.where("doc_id is not null"), texts.where("doc_id is null")
 
     # All levels are one plan, so they share one shuffle of the texts, and Spark skips the
