@@ -139,7 +139,7 @@ def _identifier(phrase: Column) -> Column:
 
 
 def _pick(choices: Column, *seeds: Column | str) -> Column:
-    return choices[F.pmod(F.xxhash64(*seeds), F.size(choices))]
+    return let(choices, lambda among: among[F.pmod(F.xxhash64(*seeds), F.size(among))])
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float = 10.0) -> DataFrame:
