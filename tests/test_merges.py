@@ -11,6 +11,7 @@ from tillroll.errors import ReconciliationError
 from tillroll.plans import country_history, daily_revenue, dimensions, history
 from tillroll.plans.silver import publish_typed_lines
 from tillroll.sources import versioned_table
+from tillroll.sources.lake import Lake
 from tillroll.sources.storage import Storage
 
 TIMES = [datetime(2024, 1, 20) + timedelta(minutes=4 * step) for step in range(12)]
@@ -84,6 +85,25 @@ def test_late_lines_split_and_extend_country_periods(spark, lake):
     assert rows(country_history.periods_table(lake).read()) == expected
 
 
+@pytest.mark.parametrize(
+    ("merge", "table"),
+    [
+        (dimensions.merge_customers, dimensions.customers_table),
+        (dimensions.merge_invoice_headers, dimensions.invoice_headers_table),
+        (country_history.update_country_history, country_history.periods_table),
+    ],
+)
+def test_a_changed_and_an_emptied_batch_leave_no_trace(spark, lake, tmp_path, merge, table):
+    mistakes = [line(invoice_number="wrong", customer_id=99), line(customer_id=1, country="Peru")]
+    merge(lake, frame(spark, LINES + mistakes))
+    corrected = batches(spark, DAY_1).where("quantity = 2")
+    merge(lake, corrected, [DAY_1, DAY_3])
+
+    rebuilt = Lake(spark, str(tmp_path / "rebuilt"))
+    merge(rebuilt, corrected.union(batches(spark, DAY_2)))
+    assert rows(table(lake).read()) == rows(table(rebuilt).read())
+
+
 def test_a_resend_withdraws_its_batch_from_every_sale_day(spark, lake):
     def sold_on(day: int, **changes) -> dict:
         return line(invoice_date=datetime(2024, 1, day, 9), **changes)

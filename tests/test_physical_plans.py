@@ -84,8 +84,8 @@ def stream_visits(lake, lines) -> None:
     ("merge", "bounded"),
     [
         (dimensions.merge_invoice_headers, ["last_batch", "invoice_number"]),
-        (dimensions.merge_customers, ["customer_id"]),
-        (country_history.update_country_history, ["invoice_date", "customer_id"]),
+        (dimensions.merge_customers, ["last_batch", "customer_id"]),
+        (country_history.update_country_history, ["batch_date", "invoice_date", "customer_id"]),
         (keyed_star.load_star, ["invoice_number", "customer_id", "stock_code"]),
         (stream_visits, ["ended_at"]),
     ],
@@ -101,7 +101,7 @@ def test_a_merge_pushes_its_bounds_into_the_scan_of_stored_rows(lake, monkeypatc
     monkeypatch.setattr(VersionedTable, "read", explained)
     merge(lake, frame(lake.spark, [line(batch_date=DAY_2)]))
     for name in bounded:
-        assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\({name},", "".join(plans))
+        assert re.search(rf"PushedFilters: .*(GreaterThanOrEqual|EqualTo)\({name},", "".join(plans))
     assert len(plans) == len(bounded)
 
 

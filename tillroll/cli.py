@@ -146,9 +146,9 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one published day into the dimensions and summaries that span all days."""
     lake = Lake(spark, args.lake)
     lines = lake.silver.read([args.date])
-    dimensions.merge_customers(lake, lines)
+    dimensions.merge_customers(lake, lines, [args.date])
     dimensions.merge_invoice_headers(lake, lines, [args.date])
-    country_history.update_country_history(lake, lines)
+    country_history.update_country_history(lake, lines, [args.date])
     daily_revenue.apply_deliveries(lake, lines, [args.date])
     estimates.store_sketches(lake, lines, [args.date])
 

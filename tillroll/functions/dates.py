@@ -4,6 +4,8 @@ Till times carry no zone. ``date_trunc``, ``trunc`` and ``unix_micros`` would fi
 the session's zone and so move the ones that fall into a daylight-saving gap; nothing here does.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +51,11 @@ def time_slot(time: Column | str, minutes: int) -> Column:
     return F.floor((minute + F.minute(time)) / minutes)
 
 
+def date_constant(day: date) -> Column:
+    """The date as a constant. ``lit`` would pass it through the JVM's own time zone."""
+    return F.expr(f"DATE '{day}'")
+
+
 def earliest_time(rows: DataFrame, time: str) -> Column:
     """The least value of a column as a constant, which a filter can push into a scan."""
     return F.lit(rows.agg(F.min(time).cast("string")).first()[0]).cast("timestamp_ntz")

@@ -1,14 +1,16 @@
 """Cutting a long history into runs of consecutive batches, for jobs that work incrementally."""
 
+from collections.abc import Collection
+from datetime import date
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dates_of(lines: DataFrame) -> list[str]:
-    """The batch dates that occur, in order, as ``yyyy-MM-dd``."""
-    return sorted(str(day) for (day,) in lines.select("batch_date").distinct().collect())
+def dates_of(lines: DataFrame, also: Collection[date] = ()) -> list[date]:
+    """The batch dates that occur in the lines or in ``also``, in order."""
+    return sorted({*also, *(day for (day,) in lines.select("batch_date").distinct().collect())})
 
 
 def consecutive_runs(lines: DataFrame, runs: int, *, overlap: int = 0) -> list[DataFrame]:
@@ -17,7 +19,7 @@ def consecutive_runs(lines: DataFrame, runs: int, *, overlap: int = 0) -> list[D
     Each range reaches back ``overlap`` batches into the one before it, as a schedule does that
     would sooner repeat a batch than miss one.
     """
-    dates = dates_of(lines)
+    dates = list(map(str, dates_of(lines)))
     size = max(ceil(len(dates) / runs), 1)
     ranges = (dates[max(start - overlap, 0) : start + size] for start in range(0, len(dates), size))
     return [lines.where(F.col("batch_date").between(days[0], days[-1])) for days in ranges]

@@ -1,14 +1,17 @@
 """Each customer's country over time, as periods of validity (a type 2 dimension).
 
 A late line can split a stored period, and what follows the split depends on sightings that the
-period alone does not show. The distinct sightings are therefore stored next to the periods.
+period alone does not show. Each batch's sightings are therefore stored next to the periods.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import earliest_time
-from tillroll.operators.batches import consecutive_runs
+from tillroll.functions.dates import date_constant, earliest_time
+from tillroll.operators.batches import consecutive_runs, dates_of
 from tillroll.operators.ordered import with_nearest_value
 from tillroll.operators.skew import lookup_join
 from tillroll.schema import typed
@@ -18,7 +21,7 @@ from tillroll.sources.lake import Lake
 from tillroll.sources.versioned_table import VersionedTable
 
 _CUSTOMER = ["customer_id"]
-_SIGHTING = typed("customer_id", "invoice_date", "country")
+_SIGHTING = typed("customer_id", "invoice_date", "country", "batch_date")
 PERIOD = {
     "customer_id": "bigint",
     "valid_from": "timestamp_ntz",
@@ -56,32 +59,42 @@ def country_periods(sightings: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def update_country_history(lake: Lake, lines: DataFrame) -> None:
-    """Take in more lines, redrawing each customer's periods from their earliest new sighting on.
-
-    Applying lines again changes nothing, which is also how to recover from a failed run.
+def update_country_history(
+    lake: Lake, lines: DataFrame, batch_dates: Collection[date] = ()
+) -> None:
+    """Take in whole batches, in place of what their dates brought before.
+
+    Each customer's periods are redrawn from their earliest new or withdrawn sighting on. Any of
+    ``batch_dates`` without lines is an empty batch. Applying batches again changes nothing, which
+    is also how to recover from a failed run.
     """
     sightings, periods = _sightings_table(lake), periods_table(lake)
-    incoming = materialize(lines.select(*_SIGHTING).dropna().distinct())
+    seen = materialize(lines.select(*_SIGHTING).distinct())
+    changes = seen.dropna().withColumn("gone", F.lit(False))
+    is_replaced = F.col("batch_date").isin(*map(date_constant, dates_of(seen, batch_dates)))
+    if sightings.exists():
+        replaced = sightings.read(lambda rows: rows.where(is_replaced))
+        both = changes.union(replaced.withColumn("gone", F.lit(True)))
+        changes = materialize(both.groupBy(*_SIGHTING).agg(F.bool_and("gone").alias("gone")))
     if periods.exists():
-        changes = _changed_periods(periods, sightings, incoming)
-        periods.merge(changes, withdraw=F.col("gone"))
+        redrawn = _changed_periods(periods, sightings, changes, is_replaced)
+        periods.merge(redrawn, withdraw=F.col("gone"))
     else:
-        periods.replace(country_periods(incoming))
-    sightings.merge(incoming)
+        periods.replace(country_periods(changes))
+    sightings.merge(changes, withdraw=F.col("gone"))
 
 
 def _changed_periods(
-    periods: VersionedTable, sightings: VersionedTable, incoming: DataFrame
+    periods: VersionedTable, sightings: VersionedTable, changes: DataFrame, is_replaced: Column
 ) -> DataFrame:
     """The redrawn periods, and marked as ``gone`` the stored ones that no longer begin."""
-    earliest = materialize(incoming.groupBy(*_CUSTOMER).agg(F.min("invoice_date").alias("since")))
+    earliest = materialize(changes.groupBy(*_CUSTOMER).agg(F.min("invoice_date").alias("since")))
 
     def with_since(rows: DataFrame) -> DataFrame:
         return lookup_join(rows, earliest, _CUSTOMER)
 
     since, seen_at = F.col("since"), F.col("invoice_date")
-    is_recent = seen_at >= earliest_time(earliest, "since")
+    is_recent = (seen_at >= earliest_time(earliest, "since")) & ~is_replaced
     later = sightings.read(lambda rows: with_since(rows.where(is_recent)).where(seen_at >= since))
     reopened = with_since(periods.read_keys(earliest.select(*_CUSTOMER))).where(
         F.col("is_current") | (F.col("valid_to") >= since)
@@ -90,7 +103,8 @@ def _changed_periods(
     running = reopened.where(F.col("valid_from") < since).select(
         *_CUSTOMER, "valid_from", "country"
     )
-    redrawn = materialize(country_periods(incoming.union(later).union(running)))
+    in_force = changes.where("NOT gone").drop("gone").union(later).drop("batch_date")
+    redrawn = materialize(country_periods(in_force.union(running)))
 
     gone = reopened.join(redrawn, list(periods.key), "left_anti").withColumn("gone", F.lit(True))
     return redrawn.unionByName(gone, allowMissingColumns=True)

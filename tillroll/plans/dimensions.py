@@ -1,20 +1,21 @@
 """Dimensions with one row for each key across all days, which the daily gold tables lack.
 
 The merges read only the batches they are given and the stored rows of the keys in them, and they
-write only those keys. Batches can be merged in any order and grouping, and more than once.
+write only those keys. Batches can be merged in any order and grouping, and more than once. A row
+keeps the ``parts`` that its batches brought, so merging a corrected batch replaces just its part.
 """
 
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.csv_fields import is_blank
-from tillroll.functions.dates import since_epoch
+from tillroll.functions.dates import date_constant, since_epoch
 from tillroll.functions.money import revenue
 from tillroll.operators.batches import consecutive_runs, dates_of
-from tillroll.schema import MONEY, PURCHASE, ddl, typed
+from tillroll.schema import MONEY, PURCHASE, Columns, ddl, typed
 from tillroll.scratch import materialize, scratch_scope
 from tillroll.sources import tables
 from tillroll.sources.lake import Lake
@@ -37,7 +38,6 @@ INVOICE_HEADER = {
     "batch_count": "bigint",
     "revenue": MONEY,
 }
-_HEADER_FIGURES = ("opened_at", "closed_at", "line_count", "revenue")
 
 
 def products_table(lake: Lake) -> VersionedTable:
@@ -77,32 +77,17 @@ def refresh_products(lake: Lake, lines: DataFrame) -> None:
 
 
 def customers_table(lake: Lake) -> VersionedTable:
-    """The customers, each with the time and batch of the line that their country comes from."""
-    columns = {**CUSTOMER, **typed("invoice_date", "batch_date")}
-    key = ["customer_id"]
-    return lake.versioned("dimensions/customers", columns, key=key, sort_by=key)
+    """The customers. A part is the country and time of their latest sale in one batch."""
+    return _table_of_parts(lake, "customers", CUSTOMER, typed("country", "invoice_date"))
 
 
 @scratch_scope()
-def merge_customers(lake: Lake, lines: DataFrame) -> None:
-    """Insert new customers and update known ones.
+def merge_customers(lake: Lake, lines: DataFrame, batch_dates: Collection[date] = ()) -> None:
+    """Merge whole batches into the customers. Any of ``batch_dates`` without lines is empty.
 
     A customer's country is that of their latest sale, not of their latest delivery, so an old sale
     that arrives late never overwrites it. Ties go to the later batch, then the smallest country.
     """
-    seen = materialize(
-        lines.dropna(subset=["customer_id"])
-        .groupBy("customer_id", "country", "batch_date")
-        .agg(F.max("invoice_date").alias("invoice_date"))
-        .withColumns(dict.fromkeys(("first_batch", "last_batch"), F.col("batch_date")))
-        .transform(_one_row_per_customer)
-    )
-    table = customers_table(lake)
-    known = table.read_keys(seen.select("customer_id"))
-    table.merge(_one_row_per_customer(known.unionByName(seen)))
-
-
-def _one_row_per_customer(sightings: DataFrame) -> DataFrame:
     precedence = F.struct(
         F.col("country").isNull(),
         F.col("invoice_date").isNull(),
@@ -110,67 +95,81 @@ def _one_row_per_customer(sightings: DataFrame) -> DataFrame:
         -F.unix_date("batch_date"),
         "country",
     )
-    best = F.min_by(F.struct("country", "invoice_date", "batch_date"), precedence)
-    customers = sightings.groupBy("customer_id").agg(
-        best.alias("best"),
-        F.min("first_batch").alias("first_batch"),
-        F.max("last_batch").alias("last_batch"),
+    latest = {name: F.min_by(name, precedence).alias(name) for name in ("country", "invoice_date")}
+    parts = (
+        lines.groupBy("customer_id", "batch_date", "country")
+        .agg(F.max("invoice_date").alias("invoice_date"))
+        .groupBy("customer_id", "batch_date")
+        .agg(*latest.values())
     )
-    return customers.select("customer_id", "best.*", "first_batch", "last_batch")
+    summary = [latest["country"], F.min("batch_date").alias("first_batch")]
+    _merge_parts(customers_table(lake), parts, batch_dates, summary)
 
 
 def invoice_headers_table(lake: Lake) -> VersionedTable:
-    """The invoices, each with what every batch has brought to it and the last such batch."""
-    part = {name: INVOICE_HEADER[name] for name in _HEADER_FIGURES} | typed("batch_date")
-    columns = {**INVOICE_HEADER, "last_batch": "date", "parts": f"array<struct<{ddl(part)}>>"}
-    key = ["invoice_number"]
-    return lake.versioned("dimensions/invoice_headers", columns, key=key, sort_by=key)
+    """The invoices. A part is the header of the lines that one batch brought."""
+    figures = ("opened_at", "closed_at", "line_count", "revenue")
+    part = {name: INVOICE_HEADER[name] for name in figures}
+    return _table_of_parts(lake, "invoice_headers", INVOICE_HEADER, part)
 
 
 @scratch_scope()
 def merge_invoice_headers(lake: Lake, lines: DataFrame, batch_dates: Collection[date] = ()) -> None:
-    """Count whole batches into their invoices, in place of what those dates brought before.
+    """Count whole batches into their invoices. Any of ``batch_dates`` without lines is empty."""
+    parts = lines.groupBy("invoice_number", "batch_date").agg(
+        F.min("invoice_date").alias("opened_at"),
+        F.max("invoice_date").alias("closed_at"),
+        F.count("*").alias("line_count"),
+        revenue().alias("revenue"),
+    )
+    summary = [
+        F.min("opened_at").alias("opened_at"),
+        F.max("closed_at").alias("closed_at"),
+        F.sum("line_count").alias("line_count"),
+        F.count("batch_date").alias("batch_count"),
+        revenue("revenue").alias("revenue"),
+    ]
+    _merge_parts(invoice_headers_table(lake), parts, batch_dates, summary)
 
-    A replay thus changes nothing, and a correction also reaches the invoices that it no longer
-    has. Any of ``batch_dates`` that has no lines is an empty batch.
+
+def _table_of_parts(lake: Lake, name: str, columns: Columns, part: Columns) -> VersionedTable:
+    """A dimension whose key is its first column."""
+    parts = f"array<struct<{ddl(typed('batch_date') | part)}>>"
+    columns, key = {**columns, "last_batch": "date", "parts": parts}, list(columns)[:1]
+    return lake.versioned(f"dimensions/{name}", columns, key=key, sort_by=key)
+
+
+def _merge_parts(
+    table: VersionedTable, parts: DataFrame, batch_dates: Collection[date], summary: list[Column]
+) -> None:
+    """Put the parts in place of all that their dates had, and sum up each key that this touches.
+
+    That includes keys which a corrected batch no longer has. A key left without parts is removed.
     """
-    incoming = materialize(
-        lines.groupBy("invoice_number", "batch_date").agg(
-            F.min("invoice_date").alias("opened_at"),
-            F.max("invoice_date").alias("closed_at"),
-            F.count("*").alias("line_count"),
-            revenue().alias("revenue"),
-        )
-    )
-    days = sorted({*map(str, batch_dates), *dates_of(incoming)})
+    (key,), parts = table.key, materialize(parts)
+    days = list(map(date_constant, dates_of(parts, batch_dates)))
     if not days:
         return
-    table = invoice_headers_table(lake)
     # For a new day this filter rules out every stored file. It may also find outdated versions of
-    # invoices, but only their numbers are used.
+    # rows, but only their keys are used.
     had_day = F.exists("parts", lambda part: part["batch_date"].isin(days))
     replaced = table.read(lambda rows: rows.where((F.col("last_batch") >= days[0]) & had_day))
-    incoming = incoming.dropna(subset=["invoice_number"])
-    known = table.read_keys(incoming.select(*table.key).union(replaced.select(*table.key)))
-
-    earlier = known.select("invoice_number", F.explode("parts").alias("part"))
-    stands = ~F.col("part.batch_date").isin(days)
-    standing = earlier.withColumn("part", F.when(stands, F.col("part")))
-    # An invoice has at most two rows here for each batch date.
-    headers = (
-        standing.union(incoming.select("invoice_number", F.struct(*_HEADER_FIGURES, "batch_date")))
-        .groupBy("invoice_number")
+    incoming = parts.dropna(subset=[key]).select(key, F.struct(*parts.drop(key).columns))
+    known = table.read_keys(incoming.select(key).union(replaced.select(key)))
+
+    standing = F.filter("parts", lambda part: ~part["batch_date"].isin(days))
+    # A key has at most one row here for each batch date.
+    rows = known.select(key, F.explode_outer(standing).alias("part")).union(incoming)
+    summed = (
+        rows.select("*", "part.*")
+        .groupBy(key)
         .agg(
-            F.min("part.opened_at").alias("opened_at"),
-            F.max("part.closed_at").alias("closed_at"),
-            F.sum("part.line_count").alias("line_count"),
-            F.count("part").alias("batch_count"),
-            revenue("part.revenue").alias("revenue"),
-            F.max("part.batch_date").alias("last_batch"),
+            *summary,
+            F.max("batch_date").alias("last_batch"),
             F.sort_array(F.collect_list("part")).alias("parts"),
         )
     )
-    table.merge(headers, withdraw=F.col("batch_count") == 0)
+    table.merge(summed, withdraw=F.col("last_batch").isNull())
 
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

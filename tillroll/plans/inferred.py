@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.cluster import concurrently, small_frame
 from tillroll.functions.csv_fields import Escape, field_at, header_names, split_fields
-from tillroll.functions.dates import day_of_week
+from tillroll.functions.dates import date_constant, day_of_week
 from tillroll.functions.money import line_total, revenue
 from tillroll.functions.values import YEAR_FIRST_DATE, floating_number, has_form
 from tillroll.operators.inference import infer_types
@@ -150,7 +150,7 @@ def gold_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     def publish(day: date) -> list[DataFrame]:
         return [
             rows.select(
-                F.expr(f"DATE '{day}'"),
+                date_constant(day),
                 F.lit(name),
                 F.lit(True),
                 F.col(BUSINESS_KEYS[name]).cast("string"),
