@@ -34,9 +34,9 @@ class Banding:
 
     def hashes(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """A row of band hashes for each of the consecutive, non-empty sets of n-grams."""
-        values, starts = (grams >> np.uint64(32)).astype(np.uint32), bounds_of(counts)[:-1]
+        values, starts = (grams >> np.uint64(32)).astype(np.uint32) | 1, bounds_of(counts)[:-1]
         seeds = np.arange(1, self.bands * self.rows + 1, dtype=np.uint64)
-        # The n-grams are well mixed, so any odd factor puts them in an independent order.
+        # Odd factors permute the odd numbers, and the n-grams are mixed well enough for that.
         factors = combine(seeds, seeds).astype(np.uint32) | 1
         hashes = np.repeat(np.arange(self.bands, dtype=np.uint64)[:, None], len(counts), axis=1)
         permuted = np.empty_like(values)
