@@ -1,6 +1,8 @@
 """The corpus tables, each stored as ``<data_dir>/<name>.parquet``, and the tokenizer files."""
 
 import os
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ DOCUMENT: Columns = {
     "n_chars": "bigint",
 }
 
+_SPACE_IN_A_LINE = " \t\v\f\r"
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ddl(DOCUMENT)).parquet(f"{data_dir}/documents.parquet")
@@ -40,6 +44,12 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def trimmed(line: Column) -> Column:
+    """The line without white space around it. ``btrim`` decodes it all, which few lines need."""
+    is_padded = reduce(or_, map(line.endswith, _SPACE_IN_A_LINE), F.ascii(line) <= ord(" "))
+    return F.when(is_padded, F.btrim(line, F.lit(_SPACE_IN_A_LINE))).otherwise(line)
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just the two columns that operators read, so that no other can clash with their own."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))

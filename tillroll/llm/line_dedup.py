@@ -14,7 +14,6 @@ from tillroll.llm.suffix_array import suffix_array, with_intervals
 from tillroll.operators.skew import lookup_join
 from tillroll.scratch import materialize
 
-_SPACE = " \t\v\f\r"
 _DOCUMENT = ["doc_id", "edition"]
 
 
@@ -51,7 +50,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int =
             text = F.array_join(F.transform(left, lambda number: lines[number]), "\n")
             return F.struct(F.coalesce(text, "text").alias("text"), F.size(counted).alias("lines"))
 
-        numbers = F.transform(lines, lambda line, number: F.when(_trimmed(line) != "", number))
+        numbers = F.transform(lines, lambda line, at: F.when(corpus.trimmed(line) != "", at))
         return let(F.array_compact(numbers), result)
 
     cleaned = keyed.join(verdicts, _DOCUMENT, "left").withColumn(
@@ -69,10 +68,6 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int =
     )
 
 
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_SPACE))
-
-
 def _stretches(docs: DataFrame, long_line: int) -> DataFrame:
     """Each unbroken stretch of repeated lines: its ``origin``, and its line ids as ``symbols``.
 
@@ -84,12 +79,13 @@ def _stretches(docs: DataFrame, long_line: int) -> DataFrame:
             position.alias("position"),
             F.xxhash64(line).alias("high"),
             F.xxhash64(F.lit(1), line).alias("low"),
-            (F.length(line) >= long_line).cast("long").alias("is_long"),
+            (F.substring(line, long_line, 1) != "").cast("long").alias("is_long"),
         )
 
-    texts = F.array_remove(F.transform(F.split("text", "\n"), _trimmed), "")
+    texts = F.array_remove(F.transform(F.split("text", "\n"), corpus.trimmed), "")
     hashed = docs.select(*_DOCUMENT, F.transform(texts, described).alias("lines"))
-    lines = materialize(hashed.distinct().select(*_DOCUMENT, F.inline("lines")))
+    # With a plain inline, Spark would hash all lines once more just to see if there are any.
+    lines = materialize(hashed.distinct().select(*_DOCUMENT, F.inline_outer("lines")).dropna())
     line_id = 2 * F.monotonically_increasing_id() + F.col("is_long")
     ids = materialize(
         lines.groupBy("high", "low", "is_long")
@@ -120,9 +116,9 @@ def _repeats(stretches: DataFrame, min_lines: int) -> DataFrame:
         .withColumn("sequence", F.monotonically_increasing_id())
     )
     size = F.size("symbols")
-    in_firsts = distinct.join(_later_runs(distinct, min_lines), "sequence", "left").select(
-        "origin", "offsets", F.when(F.col("copies") > 1, size).otherwise(F.col("lcp")).alias("repeat")
-    )
+    repeat = F.when(F.col("copies") > 1, size).otherwise(F.col("lcp"))
+    compared = distinct.join(_later_runs(distinct, min_lines), "sequence", "left")
+    in_firsts = compared.select("origin", "offsets", repeat.alias("repeat"))
     deletable = F.transform(
         "symbols", lambda symbol, offset: F.when((size >= min_lines) | (symbol % 2 == 1), offset)
     )
@@ -137,7 +133,7 @@ def _repeats(stretches: DataFrame, min_lines: int) -> DataFrame:
 
 
 def _later_runs(sequences: DataFrame, min_lines: int) -> DataFrame:
-    """For each sequence, the ``offsets`` in runs that start earlier too, and its longest ``lcp``."""
+    """For each sequence, the ``offsets`` in runs that start earlier, and its longest ``lcp``."""
     suffixes = suffix_array(sequences)
     depths = F.when(F.col("symbol") % 2 == 1, F.lit(sorted({1, min_lines})))
     depths = F.explode(depths.otherwise(F.lit([min_lines])))

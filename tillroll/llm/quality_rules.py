@@ -161,7 +161,7 @@ def _words_in_repeats(windows: Column) -> Column:
 
 def _judge_lines(lines: Column, limits: Thresholds) -> Column:
     def verdict(line: Column) -> Column:
-        fault = let(_trimmed(line), lambda trimmed: _fault(trimmed, limits))
+        fault = let(corpus.trimmed(line), lambda trimmed: _fault(trimmed, limits))
         return F.struct(line.alias("line"), fault.alias("fault"))
 
     def duplicates(with_words: Column) -> Column:
@@ -173,8 +173,9 @@ def _judge_lines(lines: Column, limits: Thresholds) -> Column:
 
         lost = F.filter(judged, lambda one: one["fault"].isNotNull())["line"]
         left = F.filter(judged, lambda one: one["fault"].isNull())["line"]
+        with_words = F.filter(lines, lambda one: corpus.trimmed(one) != "")
         return F.struct(
-            let(F.filter(lines, lambda one: _trimmed(one) != ""), duplicates).alias("n_dup_lines"),
+            let(with_words, duplicates).alias("n_dup_lines"),
             breaking("navigation").alias("n_navigation_lines"),
             breaking("boilerplate").alias("n_boilerplate_lines"),
             breaking("punctuation").alias("n_punctuation_lines"),
@@ -185,10 +186,6 @@ def _judge_lines(lines: Column, limits: Thresholds) -> Column:
     return let(F.transform(lines, verdict), summary)
 
 
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" " + _OTHER_SPACE))
-
-
 def _word_chars(line: Column) -> Column:
     return F.length(line) - _count(line, " " + _OTHER_SPACE)
 

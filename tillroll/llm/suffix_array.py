@@ -70,7 +70,8 @@ def _neighbours(suffixes: DataFrame) -> DataFrame:
     ``implied`` marks neighbours that follow the same symbol. They share just one symbol fewer than
     the two longer suffixes do, and need no comparison (Kärkkäinen, Manzini and Puglisi, 2009).
     """
-    ends = suffixes.groupBy(_range()).agg(F.min("place").alias("place"), F.max("place").alias("end"))
+    ranges = suffixes.groupBy(_range())
+    ends = ranges.agg(F.min("place").alias("place"), F.max("place").alias("end"))
     # One row for each range, so never more than the shuffle width.
     jumps = ends.select("place", F.lag("end").over(Window.orderBy("range")).alias("jump"))
     linked = suffixes.join(F.broadcast(jumps), "place", "left")
@@ -97,9 +98,9 @@ def _with_lcp(neighbours: DataFrame, symbols: DataFrame) -> DataFrame:
     unsure = neighbours.where("not implied and at_least < at_most").withColumn(
         "step", F.explode(F.sequence("at_least", F.col("at_most") - 1))
     )
-    both = "stack(2, sequence, offset + step, other_sequence, other_offset + step) as (sequence, at)"
+    both = "stack(2, sequence, offset + step, other_sequence, other_offset + step)"
     mismatches = (
-        unsure.selectExpr("place", "step", both)
+        unsure.selectExpr("place", "step", f"{both} as (sequence, at)")
         .join(symbols, ["sequence", "at"])
         .repartition("place")
         .groupBy("place", "step")
@@ -125,7 +126,8 @@ def with_intervals(suffixes: DataFrame) -> DataFrame:
     opening = F.when(F.col("lcp") < F.col("depth"), F.col("place"))
     marked = suffixes.select("*", _range(), opening.alias("opening"))
     latest = marked.groupBy("depth", "range").agg(F.max("opening").alias("opening"))
-    earlier = Window.partitionBy("depth").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("depth").orderBy("range")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     # One row for each depth and range.
     carried = latest.select("depth", "range", F.max("opening").over(earlier).alias("carried"))
     in_range = F.max("opening").over(Window.partitionBy("depth", "range").orderBy("place"))
