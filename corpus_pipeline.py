@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import corpus, jaccard_join, line_dedup, packing, secret_scan, toxicity
-from tillroll.scratch import materialize
+from tillroll.scratch import scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +57,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result as Parquet for the next."""
+    """Apply the stages to ``documents``, storing each one's result as Parquet for the next.
+
+    A stage's working tables are removed as soon as its result is stored.
+    """
     docs = corpus.documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = f"{scratch_folder(spark, name)}/result"
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs

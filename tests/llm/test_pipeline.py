@@ -9,7 +9,8 @@ import corpus_pipeline
 from tests.llm.support import prose
 from tests.support import rows
 from tillroll.llm import corpus
-from tillroll.scratch import materialize
+from tillroll.scratch import materialize, shared_folder
+from tillroll.sources.storage import Storage
 
 # The insult and the password are made up for the test.
 INSULT, PASSWORD = "dimwit", "password=hunter2hunter2"
@@ -61,6 +62,12 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, texts)
     assert set(rows(pack(spark, docs.withColumns(clashing), folder), "doc_id")) == set(texts)
 
 
-def test_empty_tables_give_an_empty_plan(spark, tmp_path):
+def test_empty_tables_give_an_empty_plan_and_leave_no_working_tables(spark, tmp_path):
+    def working_tables() -> list[str]:
+        shared = shared_folder(spark)
+        return [name for name in Storage(spark, shared).names(shared) if "-step-" in name]
+
+    before = working_tables()
     plan = corpus_pipeline.run(spark, write_tables(tmp_path, [], []))
     assert plan.count() == 0 and "sequence_id" in plan.columns
+    assert working_tables() == before
