@@ -118,7 +118,7 @@ def unified_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.temporary(spark)
     unify(
         lake,
-        export=exports.accepted_records(exported, exports.refusals(exported)),
+        export=exports.accepted_records(exported, exports.verdicts(exported).where("NOT loadable")),
         batch=lines_in_force(
             tables.user_purchase(spark, data_dir), tables.purchase_resends(spark, data_dir)
         ),
