@@ -7,10 +7,7 @@ import pyarrow.compute as pc
 
 from tillroll.llm.words import Words
 
-# The more text is encoded at once, the fewer of its words are distinct.
-SLICE_BYTES = 8 * 1024 * 1024
-
-_MEMO_BYTES = 64 * 1024 * 1024
+_MEMO_BYTES = 32 * 1024 * 1024
 _WORDS_PER_CALL = 256
 
 
@@ -43,3 +40,5 @@ class WordMemo:
             # Common words are seen early, so the older half is the better one to keep.
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
+        # Arrow's allocator would otherwise hold on to the arrays that were just outgrown.
+        pa.default_memory_pool().release_unused()
