@@ -6,6 +6,7 @@ from itertools import count, product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward_tables import ODD_VALUES
 from tests.support import (
@@ -19,6 +20,7 @@ from tests.support import (
     land,
     line,
     outage,
+    physical_plan,
     random_lines,
     record,
     rows,
@@ -146,6 +148,36 @@ def test_no_two_single_files_share_a_task(spark, tmp_path, monkeypatch):
     assert len({Path(path).name.split("-")[1] for path in paths.values()}) == 18
 
 
+@pytest.mark.parametrize("is_mounted", [False, True])
+def test_one_large_file_is_written_without_a_shuffle(spark, tmp_path, monkeypatch, is_mounted):
+    plans, write = [], DataFrameWriter.text
+
+    def explained(writer, *args, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "text", explained)
+    if is_mounted:
+        monkeypatch.delattr(Storage, "splice")
+    else:
+        monkeypatch.setattr(Storage, "mounted_path", lambda *_: None)
+    lines = spark.range(0, 5000, 1, 7).selectExpr("3 AS file_no", "concat('é', id) AS raw_line")
+    paths = headed_files.write_single_files({3: "größe"}, lines, str(tmp_path / "100% mine"))
+
+    body = "".join(f"é{number}\n" for number in range(5000))
+    assert Path(paths[3]).read_text("utf-8") == f"größe\n{body}"
+    assert plans and "Exchange" not in "".join(plans)
+    assert not is_mounted or list(files_in(tmp_path)) == [Path(paths[3])]
+
+
+def test_a_new_edition_is_not_held_to_the_checksums_of_the_old(spark, tmp_path):
+    for name in ("draft", "sales.csv", ".sales.csv.crc"):
+        (tmp_path / name).write_text(name)
+    Storage(spark, str(tmp_path)).move_over(str(tmp_path / "draft"), str(tmp_path / "sales.csv"))
+    found = {path.name: data for path, data in files_in(tmp_path).items()}
+    assert found == {"sales.csv": b"draft", ".sales.csv.crc": b""}
+
+
 def test_exported_silver_reads_back_with_its_totals_and_weekdays(spark, tmp_path):
     lines = [line(quantity=3, unit_price=Decimal("0.075"), detail=""), line(invoice_date=None)]
     found = export_silver(frame(spark, lines), str(tmp_path / "silver"))

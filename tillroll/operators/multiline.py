@@ -63,7 +63,8 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def is_well_formed(record: Column) -> Column:
     """Whether every quote closes, and quotes and line breaks stand only within quoted fields."""
-    return record.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
+    is_plain = ~(record.contains('"') | record.contains("\r") | record.contains("\n"))
+    return is_plain | record.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
 
 
 def fields_of(record: Column) -> Column:
@@ -73,5 +74,6 @@ def fields_of(record: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).when(field != "", field)
 
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED}|[^,]*+)"), 1)
+    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED}|[^,]*+)"), 1)
+    written = F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
     return F.transform(written, value)

@@ -1,8 +1,10 @@
 """Writing many named text files, each with its own header, in one Spark job."""
 
+import shutil
 from collections.abc import Mapping
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.cluster import estimated_bytes, shuffle_width, small_frame
@@ -63,8 +65,21 @@ def write_single_files(headers: Mapping[int, str], lines: DataFrame, folder: str
         _write(tops.withColumn("task", task), body, "file_no", folder, tasks)
         return {number: f"{path}/{storage.names(path)[0]}" for number, path in folders.items()}
 
-    pieces = cluster_for_write(lines.select("file_no", "raw_line"), "file_no")
-    pieces.write.partitionBy("file_no").text(folder, compression="none")
+    def write_pieces(root: str) -> None:
+        if len(headers) == 1:
+            lines.select("raw_line").write.text(f"{root}/file_no={min(headers)}", "none")
+            return
+        pieces = cluster_for_write(lines.select("file_no", "raw_line"), "file_no")
+        pieces.write.partitionBy("file_no").text(root, compression="none")
+
+    if mounted := storage.mounted_path(folder):
+        with storage.temporary_folder(folder, "_pieces") as staging:
+            root = f"{staging.path}/lines"
+            write_pieces(root)
+            _splice_in_tasks(spark, headers, storage.mounted_path(root), mounted)
+        return {number: f"{path}/whole" for number, path in folders.items()}
+
+    write_pieces(folder)
     for number, path in folders.items():
         names = ["header", *storage.names(path)]
         storage.create(f"{path}/header", headers[number] + "\n")
@@ -72,6 +87,35 @@ def write_single_files(headers: Mapping[int, str], lines: DataFrame, folder: str
     return {number: f"{path}/whole" for number, path in folders.items()}
 
 
+def _splice_in_tasks(
+    spark: SparkSession, headers: Mapping[int, str], pieces: Path, folder: Path
+) -> None:
+    """Make each file at its full size, and let tasks copy the pieces to their places in it.
+
+    A task that runs again writes the same bytes to the same place.
+    """
+    copies = []
+    for number, header in headers.items():
+        whole = folder / f"file_no={number}" / "whole"
+        whole.parent.mkdir()
+        with whole.open("xb") as file:
+            size = file.write(f"{header}\n".encode())
+            for piece in sorted((pieces / f"file_no={number}").glob("part-*")):
+                copies.append((str(piece), str(whole), size))
+                size += piece.stat().st_size
+            file.truncate(size)
+
+    def place(copy: tuple[str, str, int]) -> None:
+        piece, whole, offset = copy
+        with open(piece, "rb") as source, open(whole, "r+b") as target:
+            target.seek(offset)
+            shutil.copyfileobj(source, target)
+
+    if copies:
+        tasks = min(len(copies), shuffle_width(spark))
+        spark.sparkContext.parallelize(copies, tasks).foreach(place)
+
+
 def _write(tops: DataFrame, body: DataFrame, key: str, folder: str, tasks: int) -> None:
     """Send each row to its ``task``, which writes a file for each key, with the header first."""
     rows = body.select(key, "task", "line_id", "raw_line").union(

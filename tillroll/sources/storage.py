@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -60,6 +61,11 @@ class Storage:
         qualified = self._fs.makeQualified(self._path(path)).toString()
         return self._path(qualified).toUri().toString()
 
+    def mounted_path(self, path: str) -> Path | None:
+        """The path as the operating system knows it; none unless it is a ``file:`` path."""
+        uri = self._fs.makeQualified(self._path(path)).toUri()
+        return Path(uri.getPath()) if uri.getScheme() == "file" else None
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark treats as hidden."""
         if not self.exists(folder):
@@ -104,6 +110,10 @@ class Storage:
 
     def move_over(self, source: str, target: str) -> None:
         """Give a finished file its final name in one step, in place of an earlier edition."""
+        new, old = self.mounted_path(source), self.mounted_path(target)
+        if old and old.with_name(f".{old.name}.crc").exists():
+            # A spliced file has no checksums, and must not be held to the earlier edition's.
+            new.with_name(f".{new.name}.crc").touch()
         option = self._java("org.apache.hadoop.fs.Options$Rename")
         options = self._java_array(option, [option.OVERWRITE])
         self._context.rename(self._path(source), self._path(target), options)
@@ -114,11 +124,13 @@ class Storage:
         return context.getFileContext(self._fs.getUri(), self._conf)
 
     def can_splice(self, folder: str) -> bool:
-        """Whether the file system itself can join files into one, as HDFS can."""
+        """Whether pieces can become one file without one writer, as on HDFS or a mounted disk."""
+        if self.mounted_path(folder):
+            return True
         return self._fs.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
 
     def splice(self, parts: list[str], target: str) -> None:
-        """Join files of one folder, in order, into a new file in that folder."""
+        """Have the file system join files of one folder, in order, into a new file there."""
         self.create(target)
         sources = self._java_array(self._path, [self._path(part) for part in parts])
         self._fs.concat(self._path(target), sources)
