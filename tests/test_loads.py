@@ -3,8 +3,10 @@
 from datetime import datetime
 from decimal import Decimal
 from itertools import product
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import (
     DAY_1,
@@ -143,3 +145,34 @@ def test_an_import_never_loses_a_record_or_a_value_silently(lake, tmp_path, text
     folder = write_files(tmp_path / "gold", customers_30012024=["customer_id,country", text])
     with pytest.raises(ReconciliationError, match=message):
         import_gold_files(folder, lake)
+
+
+def test_an_import_writes_each_record_once_however_its_numbers_are_written(lake, tmp_path):
+    numbers = ["-3,2.5,7.0,-7.5", "-3.0,2.500,7,-7.50", " -3e0 ,2.50000,+7.00,-.75E1"]
+    sales = [SALES_HEADER, *(f"u,1,A,,{text}" for text in numbers)]
+    folder = write_files(tmp_path / "gold", sales_01022024=sales)
+    write = DataFrameWriter.parquet
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes:
+        import_gold_files(folder, lake)
+
+    assert [call.args[1] for call in writes.call_args_list] == [lake.sales.path]
+    columns = ("quantity", "unit_price", "customer_id", "total_amount", "batch_date")
+    assert rows(lake.sales.read(), *columns) == [(-3, 2.5, 7, -7.5, DAY_3)] * 3
+
+
+@pytest.mark.parametrize(
+    ("sale", "customer"),
+    [("1,0.0755,7,1", "8,"), ("1,100000,7,1", "8,"), ("2147483648,1,7,1", "8,"), ("1,1,7,1", "x,")],
+)
+def test_a_bad_record_in_any_file_leaves_all_tables_as_they_were(lake, tmp_path, sale, customer):
+    lake.sales.replace(frame(lake.spark, [line()]))
+    before = files_in(lake.root)
+    folder = write_files(
+        tmp_path / "gold",
+        sales_30012024=[SALES_HEADER, "u1,1,A,,1,1,7,1"],
+        sales_31012024=[SALES_HEADER, f"u2,1,A,,{sale}"],
+        customers_30012024=["customer_id,country", customer],
+    )
+    with pytest.raises(ReconciliationError, match="cannot keep"):
+        import_gold_files(folder, lake)
+    assert files_in(lake.root) == before

@@ -2,6 +2,8 @@
 
 import contextvars
 import functools
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,6 +20,11 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _CONCURRENT_JOBS = 8
 
+# For each session and overridden setting: the blocks that need it, and the session's own value.
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_own_values: dict[tuple[SparkSession, str], str | None] = {}
+_overriding = threading.Lock()
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size for the rows: exact for stored files, and generous after a join."""
@@ -30,6 +37,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that the session gives to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def is_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -55,6 +67,27 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def session_override(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Within the block, apply the setting. The last of overlapping blocks puts the old one back."""
+    setting = spark, key
+    with _overriding:
+        _own_values.setdefault(setting, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+        _open_blocks[setting] += 1
+    try:
+        yield
+    finally:
+        with _overriding:
+            _open_blocks[setting] -= 1
+            if not _open_blocks[setting]:
+                del _open_blocks[setting]
+                if (own := _own_values.pop(setting)) is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, own)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
     """A DataFrame of a few rows that are already at hand, such as a folder listing."""
     schema = StructType.fromDDL(ddl(columns))

@@ -12,21 +12,23 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
-from tillroll.cluster import concurrently
+from tillroll.cluster import concurrently, session_defaults
 from tillroll.errors import MissingBatchError, ReconciliationError
 from tillroll.functions.csv_fields import field_at, header_names, is_blank, split_fields
 from tillroll.functions.values import FLOATING_NUMBER, has_form, local_time
 from tillroll.operators.records import extra_names
-from tillroll.scratch import materialize, scratch_scope
 from tillroll.sources.lake import Lake
-from tillroll.sources.landing import batch_date_of, parse_upload_name
+from tillroll.sources.landing import parse_upload_name
 from tillroll.sources.layout import quick_listing
 from tillroll.sources.partitioned_table import PartitionedTable
 from tillroll.sources.storage import Storage
 
+# Parsing a record in one generated method would exceed the size that the JVM compiles.
+_COMPILED_PARSING = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
-@scratch_scope()
 def import_gold_files(folder: str, lake: Lake, batch_dates: Collection[date] | None = None) -> None:
     """Replace the dates (by default all that have files) in the gold tables. The files stay.
 
@@ -43,19 +45,34 @@ def import_gold_files(folder: str, lake: Lake, batch_dates: Collection[date] | N
                 files[table][day] = f"{folder}/{name}"
     if missing := set(batch_dates or ()).difference(*files.values()):
         raise MissingBatchError(f"no gold file in {folder} for {min(missing)}")
+    if not files:
+        return
+    lines = {name: _typed_lines(lake.gold[name], files[name].values()) for name in files}
 
-    def stage(name: str) -> tuple:
-        lines = materialize(_typed_lines(lake.gold[name], f"{name}_", files[name].values()))
-        if bad := lines.where("NOT is_header AND bad_line IS NOT NULL").first():
+    def check(name: str) -> None:
+        bad_lines = F.when(F.col("bad_line").isNotNull(), F.struct("batch_date", "bad_line"))
+        if bad := lines[name].where("NOT is_header").agg(F.min(bad_lines)).first()[0]:
             raise ReconciliationError(f"{files[name][bad.batch_date]}: cannot keep {bad.bad_line}")
-        return lake.gold[name], lines, files[name]
 
-    staged = concurrently(lake.spark, stage, files)
-    concurrently(lake.spark, lambda job: _publish(*job), staged)
+    def publish(name: str) -> None:
+        _publish(lake.gold[name], lines[name], files[name])
+
+    # The largest table is parsed only once: it is written first, and a bad line aborts that write.
+    largest, *others = files
+    with session_defaults(lake.spark, _COMPILED_PARSING):
+        concurrently(lake.spark, check, others)
+        try:
+            publish(largest)
+        except Exception:
+            check(largest)
+            raise
+        concurrently(lake.spark, publish, others)
 
 
 def _publish(table: PartitionedTable, lines: DataFrame, paths: Mapping[date, str]) -> None:
-    table.replace(lines.where("NOT is_header"), paths, clustered=True)
+    abort = F.when(F.col("bad_line").isNotNull(), F.raise_error(F.col("bad_line")))
+    guarded = {"batch_date": abort.otherwise(F.col("batch_date"))}
+    table.replace(lines.where("NOT is_header").withColumns(guarded), paths, clustered=True)
     read, stored = (
         dict(rows.groupBy("batch_date").count().collect()) for rows in (lines, table.read(paths))
     )
@@ -64,7 +81,7 @@ def _publish(table: PartitionedTable, lines: DataFrame, paths: Mapping[date, str
             raise ReconciliationError(f"{path}: {records} records, {stored.get(day, 0)} stored")
 
 
-def _typed_lines(table: PartitionedTable, prefix: str, paths: Collection[str]) -> DataFrame:
+def _typed_lines(table: PartitionedTable, paths: Collection[str]) -> DataFrame:
     """Every line of the files in the table's types, with one scan for each different header."""
     storage, by_header = Storage(table.spark, min(paths)), defaultdict(list)
     for path in paths:
@@ -84,7 +101,7 @@ def _typed_lines(table: PartitionedTable, prefix: str, paths: Collection[str]) -
         if "extras" in columns and (extras := extra_names(header_line)):
             values = (field_at("fields", names.index(name)) for name in extras)
             columns["extras"] = F.map_from_arrays(F.lit(extras), F.array(*values))
-        columns["batch_date"] = batch_date_of(F.col("_metadata.file_name"), prefix)
+        columns["batch_date"] = _stamped_date(F.col("_metadata.file_name"))
         return lines.withColumns(columns).select(
             *columns,
             (F.col("value") == header_line).alias("is_header"),
@@ -94,6 +111,12 @@ def _typed_lines(table: PartitionedTable, prefix: str, paths: Collection[str]) -
     return reduce(DataFrame.union, map(scan, by_header))
 
 
+def _stamped_date(name: Column) -> Column:
+    """The date in a name that is already known to end in ``ddMMyyyy.csv``."""
+    year, month, day = (F.substring(name, *place) for place in ((-8, 4), (-10, 2), (-12, 2)))
+    return F.make_date(year.cast("int"), month.cast("int"), day.cast("int"))
+
+
 def _exact_value(text: Column, kind: str) -> Column:
     """The text as the type, whichever way it was written; null if that would change its value."""
     if kind == "string":
@@ -101,4 +124,11 @@ def _exact_value(text: Column, kind: str) -> Column:
     if kind == "timestamp_ntz":
         return local_time(F.translate(text, "TZ", " "))
     number = F.when(has_form(text, FLOATING_NUMBER), text.try_cast("decimal(38,18)"))
-    return F.when(number.try_cast(kind) == number, number.try_cast(kind))
+    compared = F.when(number.try_cast(kind) == number, number.try_cast(kind))
+    # Plain digits with no more places than the type has cannot be rounded, and need no comparison.
+    if isinstance(declared := DataType.fromDDL(kind), DecimalType):
+        places, digits = f"[0-9]{{0,{declared.scale}}}", text
+    else:
+        places, digits = "0", F.substring_index(text, ".", 1)
+    is_plain = text.rlike(rf"^-?[0-9]++(?:\.{places})?\z")
+    return F.when(is_plain, digits.try_cast(kind)).otherwise(compared)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.cluster import estimated_bytes, shuffle_width, small_frame
 from tillroll.operators.skew import lookup_join
 from tillroll.scratch import materialize
-from tillroll.sources.layout import cluster_for_write
+from tillroll.sources.layout import cluster_for_write, small_scans
 from tillroll.sources.storage import Storage
 
 PART_BYTES = 4 * 1024 * 1024
@@ -47,12 +47,15 @@ def write_headed_parts(
     _write(files.withColumn("task", F.explode(tasks)), body, key, folder, width)
 
 
-def write_single_files(headers: Mapping[int, str], lines: DataFrame, folder: str) -> dict[int, str]:
+def write_single_files(
+    headers: Mapping[int, str], lines: DataFrame, folder: str, *, clustered: bool = False
+) -> dict[int, str]:
     """Write exactly one file for each numbered header, and return the paths by number.
 
     ``lines`` has ``file_no`` and ``raw_line``. Where the storage can splice files, any number of
     tasks write a file's pieces. Elsewhere a file can have only one writer, which does nothing but
     stream finished lines to it. Files are dealt to tasks in turn, so number the large ones first.
+    Pass ``clustered`` to save the shuffle of the pieces where each task has lines of few files.
     """
     spark = lines.sparkSession
     storage = Storage(spark, folder)
@@ -69,8 +72,11 @@ def write_single_files(headers: Mapping[int, str], lines: DataFrame, folder: str
         if len(headers) == 1:
             lines.select("raw_line").write.text(f"{root}/file_no={min(headers)}", "none")
             return
-        pieces = cluster_for_write(lines.select("file_no", "raw_line"), "file_no")
-        pieces.write.partitionBy("file_no").text(root, compression="none")
+        pieces = lines.select("file_no", "raw_line")
+        if not clustered:
+            pieces = cluster_for_write(pieces, "file_no")
+        with small_scans(spark):
+            pieces.write.partitionBy("file_no").text(root, compression="none")
 
     if mounted := storage.mounted_path(folder):
         with storage.temporary_folder(folder, "_pieces") as staging:

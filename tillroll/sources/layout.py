@@ -1,15 +1,18 @@
 """Arranging rows so that a partitioned write makes few files, and listing those files quickly."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.cluster import estimated_bytes, session_defaults
+from tillroll.cluster import estimated_bytes, session_defaults, session_override, split_bytes
 
 SMALL_WRITE_BYTES = 8 * 1024 * 1024
 _SMALL_WRITE_TASKS = 16
 
+_SCAN_BYTES = 16 * 1024 * 1024
+
 _SMALLEST_TARGET_BYTES = 16 * 1024 * 1024
 _LARGEST_TARGET_BYTES = 512 * 1024 * 1024
 _SHUFFLE_BYTES_PER_FILE_BYTE = 4
@@ -46,6 +49,21 @@ def cluster_stored_rows(
     return cluster_for_write(rows, partition_column, small_bytes=small_bytes)
 
 
+@contextmanager
+def small_scans(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task reads no more of any files than it can sort or group in memory.
+
+    Purchase lines take some twenty times the room in memory that they take in Parquet, so Spark's
+    usual 128 MB for a task would spill.
+    """
+    most = str(min(split_bytes(spark), _SCAN_BYTES))
+    with (
+        session_override(spark, "spark.sql.files.maxPartitionBytes", most),
+        session_defaults(spark, {"spark.sql.files.openCostInBytes": "1m"}),
+    ):
+        yield
+
+
 def larger_files(spark: SparkSession, than_bytes: int) -> AbstractContextManager[None]:
     """Within the block, ``cluster_for_write`` aims at files of about four times the given size.
 
