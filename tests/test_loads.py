@@ -19,11 +19,14 @@ from tests.support import (
     frame,
     line,
     outage,
+    physical_plan,
     record,
     rows,
     run_sql,
+    settings,
 )
 from tillroll.errors import MissingBatchError, ReconciliationError
+from tillroll.operators import skew
 from tillroll.plans import keyed_star
 from tillroll.plans.bulk_load import create_purchase_table
 from tillroll.plans.dump_load import load_dump
@@ -59,6 +62,27 @@ def test_keys_last_and_facts_wait_for_them(spark, lake):
     assert rows(keyed_star.read_star(lake), "product_key") == [1, 2, 2, 3]
 
 
+def test_the_star_runs_no_join_just_to_find_frequent_keys(spark, lake, no_broadcast):
+    with mock.patch.object(skew, "_is_hot_key", wraps=skew._is_hot_key) as sketches:
+        keyed_star.load_star(lake, frame(spark, [line(), line(customer_id=None)]))
+        assert rows(keyed_star.read_star(lake), "customer_id") == [None, 101]
+    plans = [physical_plan(call.args[0]) for call in sketches.call_args_list]
+    assert len(plans) == 6 and "Join" not in "".join(plans)
+
+
+@pytest.mark.parametrize("match_nulls", [False, True])
+def test_popular_keys_are_broadcast_and_all_others_still_match(spark, match_nulls):
+    lookup = spark.range(0, 5000, 1, 1).selectExpr("nullif(id, 0) AS code", "id AS product")
+    sold = "nullif(if(id < 6000, id, id % 5), 0) AS code"
+    sales = spark.range(20_000).selectExpr("id AS sale", sold)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
+        joined = skew.popular_first_join(sales, lookup, ["code"], match_nulls=match_nulls)
+        assert "BroadcastHashJoin LeftAnti" in physical_plan(joined)
+        found = rows(joined, "sale", "product")
+    products = ((sale, sale if sale < 6000 else sale % 5) for sale in range(20_000))
+    assert found == [pair for pair in products if pair[1] < 5000 and (match_nulls or pair[1])]
+
+
 @pytest.fixture
 def table(spark, tmp_path) -> str:
     name = f"dumps.{tmp_path.name}"

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.cluster import fits_broadcast, shuffle_width
+from tillroll.cluster import broadcast_bytes, estimated_bytes, fits_broadcast, shuffle_width
 from tillroll.scratch import materialize
 
 _MOST_HOT_KEYS = 2000
@@ -22,6 +22,7 @@ def lookup_join(
     how: str = "inner",
     *,
     match_nulls: bool = False,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table that has one row, or a bounded few, for each key.
 
@@ -29,6 +30,9 @@ def lookup_join(
     broadcast threshold is left for Spark to broadcast; one that may be larger is first stored, to
     learn its size. Beyond the threshold both sides are shuffled, and each key that is too frequent
     for one task is spread over many, together with copies of its lookup rows.
+
+    Frequent keys are sought in ``source``, if given: the rows as they were before earlier joins,
+    which then need not run twice.
     """
     if fits_broadcast(lookup):
         return _join(rows, lookup, keys, how, match_nulls)
@@ -37,7 +41,7 @@ def lookup_join(
         return _join(rows, lookup, keys, how, match_nulls)
 
     width = shuffle_width(rows.sparkSession)
-    is_hot = _is_hot_key(rows, keys, width)
+    is_hot = _is_hot_key(rows if source is None else source, keys, width)
     if is_hot is None:
         return _join(rows, lookup, keys, how, match_nulls)
     # The salt is a row's source partition: unlike a random number it is the same when a lost task
@@ -48,6 +52,34 @@ def lookup_join(
     return _join(rows, lookup, [*keys, "_salt"], how, match_nulls).drop("_salt")
 
 
+def popular_first_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    *,
+    match_nulls: bool = False,
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """An inner ``lookup_join`` where a minority of keys has most rows, as best sellers do.
+
+    Of a lookup beyond the broadcast threshold, the most used part that is within it is broadcast.
+    Only the rows with other keys are shuffled.
+    """
+    spark, room = rows.sparkSession, 0
+    if broadcast_bytes(spark) > 0 and not fits_broadcast(lookup):
+        lookup = materialize(lookup)
+        room = lookup.count() * broadcast_bytes(spark) // estimated_bytes(lookup)
+    # With room for every key that could overload a task, the other rows need no spreading.
+    if room < 2 * shuffle_width(spark) or fits_broadcast(lookup):
+        return lookup_join(rows, lookup, keys, match_nulls=match_nulls, source=source)
+
+    most_used = _most_used_keys(rows if source is None else source, keys, room)
+    popular = F.broadcast(materialize(_join(lookup, most_used, keys, "left_semi", match_nulls)))
+    others = _join(rows, popular, keys, "left_anti", match_nulls)
+    shuffled = _join(others, lookup, keys, "inner", match_nulls)
+    return _join(rows, popular, keys, "inner", match_nulls).unionByName(shuffled)
+
+
 def with_group_minimum(rows: DataFrame, keys: Sequence[str], value: str, into: str) -> DataFrame:
     """Add, as ``into``, the least ``value`` among the rows with the same keys, nulls being equal.
 
@@ -70,8 +102,7 @@ def _is_hot_key(rows: DataFrame, keys: Sequence[str], width: int) -> Column | No
 
     Such keys show in a small part of the rows, and which keys pass affects only the plan.
     """
-    is_sketched = F.xxhash64(F.monotonically_increasing_id()) % _ROWS_PER_SKETCHED_ROW == 0
-    rows = rows.select(*keys).where(is_sketched)
+    rows = _sketched(rows, keys)
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     frequent = F.expr(f"approx_top_k(fingerprint, {min(2 * width, _MOST_HOT_KEYS)})")
     total, top = rows.select(fingerprint.alias("fingerprint")).agg(F.count("*"), frequent).first()
@@ -79,6 +110,22 @@ def _is_hot_key(rows: DataFrame, keys: Sequence[str], width: int) -> Column | No
     return fingerprint.isin(hot) if hot else None
 
 
+def _most_used_keys(rows: DataFrame, keys: Sequence[str], room: int) -> DataFrame:
+    """Up to about ``room`` of the most frequent keys. Which they are affects only the plan."""
+    tie_break = F.pmod(F.xxhash64(*keys), F.lit(1024)) / 1024
+    counts = _sketched(rows, keys).groupBy(*keys).count()
+    uses = materialize(counts.select(*keys, (F.col("count") + tie_break).alias("_uses")))
+    if (seen := uses.count()) > room:
+        (least,) = uses.agg(F.percentile_approx("_uses", 1 - room / seen)).first()
+        uses = uses.where(F.col("_uses") > least)
+    return uses.select(*keys)
+
+
+def _sketched(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    is_sketched = F.xxhash64(F.monotonically_increasing_id()) % _ROWS_PER_SKETCHED_ROW == 0
+    return rows.select(*keys).where(is_sketched)
+
+
 def _join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, match_nulls: bool
 ) -> DataFrame:

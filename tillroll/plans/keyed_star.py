@@ -15,11 +15,12 @@ from tillroll.functions.dates import day_of_week
 from tillroll.functions.money import line_total
 from tillroll.operators.batches import consecutive_runs
 from tillroll.operators.ordered import with_running_totals
-from tillroll.operators.skew import lookup_join
+from tillroll.operators.skew import lookup_join, popular_first_join
 from tillroll.schema import DELIVERED_LINE, typed
 from tillroll.scratch import materialize, scratch_scope
 from tillroll.sources import tables
 from tillroll.sources.lake import Lake
+from tillroll.sources.layout import cluster_for_write
 from tillroll.sources.partitioned_table import PartitionedTable
 from tillroll.sources.versioned_table import VersionedTable
 
@@ -30,6 +31,14 @@ PAIRS = {
     "product_key": ["stock_code", "detail"],
 }
 
+# How the fact is joined to each dimension. Descriptions are added last and taken away first, so
+# that the other joins do not carry them.
+_JOINS = {
+    "customer_key": popular_first_join,
+    "invoice_key": lookup_join,
+    "product_key": popular_first_join,
+}
+
 
 def dimension_table(lake: Lake, key: str) -> VersionedTable:
     """The pairs of one of ``PAIRS``. Rows are only ever added, and the note is the last key."""
@@ -49,11 +58,11 @@ def load_star(lake: Lake, lines: DataFrame, batch_dates: Collection[date] = ())
     Loading a batch again adds no dimension row. Any of ``batch_dates`` without lines is cleared.
     """
     lookups = concurrently(lake.spark, lambda key: _assign_keys(lake, lines, key), PAIRS)
-    facts = lines.select(*DELIVERED_LINE, line_total().alias("total_amount"))
-    # Descriptions go first, so that later joins do not carry them.
-    for pair, lookup in reversed(list(zip(PAIRS.values(), lookups, strict=True))):
-        facts = lookup_join(facts, lookup, pair, match_nulls=True).drop(*pair)
-    fact_table(lake).replace(facts, batch_dates)
+    facts = lines.select(*DELIVERED_LINE)
+    for (key, pair), lookup in reversed(list(zip(PAIRS.items(), lookups, strict=True))):
+        facts = _JOINS[key](facts, lookup, pair, match_nulls=True, source=lines).drop(*pair)
+    facts = cluster_for_write(facts, "batch_date").withColumn("total_amount", line_total())
+    fact_table(lake).replace(facts, batch_dates, clustered=True)
 
 
 def _assign_keys(lake: Lake, lines: DataFrame, key: str) -> DataFrame:
@@ -76,9 +85,9 @@ def _assign_keys(lake: Lake, lines: DataFrame, key: str) -> DataFrame:
 
 def read_star(lake: Lake) -> DataFrame:
     """The fact joined to the dimensions on the keys alone: one row for each loaded line."""
-    rows = fact_table(lake).read()
-    for key in PAIRS:
-        rows = lookup_join(rows, dimension_table(lake, key).read(), [key])
+    rows = facts = fact_table(lake).read()
+    for key, join in _JOINS.items():
+        rows = join(rows, dimension_table(lake, key).read(), [key], source=facts)
     weekday = day_of_week("invoice_date").alias("day_of_week")
     return rows.select(*PAIRS, *DELIVERED_LINE, "total_amount", weekday)
 
