@@ -14,6 +14,8 @@ from tillroll.functions.keys import content_digest, random_id
 from tillroll.functions.money import line_total
 from tillroll.operators.skew import repeat_rows
 from tillroll.schema import CUSTOMERS, INVOICES, PURCHASE, Columns, require_columns
+from tillroll.scratch import materialize
+from tillroll.sources.layout import small_tasks
 
 SalesKey = Literal["random", "stable"]
 
@@ -33,7 +35,8 @@ def sales(silver: DataFrame, key: SalesKey = "random") -> DataFrame:
     """The fact: every line under a surrogate ``id``, without what the dimensions hold.
 
     A ``random`` id is a UUID and needs no shuffle. A ``stable`` id is a digest of the row followed
-    by its number among identical rows, so it survives reruns and additions to the batch.
+    by its number among identical rows, so it survives reruns and additions to the batch. The
+    identical rows are counted at once, into scratch space.
     """
     _require_silver(silver)
     facts = silver.drop("id", *_ROW_INDEX, *_DIMENSION_ATTRIBUTES)
@@ -41,7 +44,9 @@ def sales(silver: DataFrame, key: SalesKey = "random") -> DataFrame:
         return facts.select(random_id().alias("id"), "*")
     if key != "stable":
         raise ValueError(f"a sales key is 'random' or 'stable', not {key!r}")
-    distinct = facts.groupBy(*facts.columns).count()
+    # Nearly all lines differ, so a task that counts them holds all that it reads.
+    with small_tasks(silver):
+        distinct = materialize(facts.groupBy(*facts.columns).count())
     copies = repeat_rows(distinct.withColumn("id", content_digest(facts.schema)))
     return copies.select(F.concat_ws("-", "id", "copy").alias("id"), *facts.columns)
 

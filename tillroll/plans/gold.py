@@ -12,6 +12,7 @@ from tillroll.functions.money import revenue, sum_or_zero
 from tillroll.operators import star
 from tillroll.plans.silver import publish_typed_lines
 from tillroll.schema import MONEY, SALES
+from tillroll.scratch import scratch_scope
 from tillroll.sources import tables
 from tillroll.sources.lake import Lake
 from tillroll.sources.layout import cluster_stored_rows
@@ -20,6 +21,7 @@ BUSINESS_KEYS = {"sales": "id", "invoices": "invoice_number", "customers": "cust
 _DECLARED_SALES = [name for name in SALES if name != "extras"]
 
 
+@scratch_scope()
 def build_gold(
     lake: Lake, batch_dates: Collection[date] | None = None, key: star.SalesKey = "random"
 ) -> None:

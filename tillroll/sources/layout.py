@@ -6,12 +6,19 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.cluster import estimated_bytes, session_defaults, session_override, split_bytes
+from tillroll.cluster import (
+    SHUFFLE_PARTITIONS,
+    estimated_bytes,
+    session_defaults,
+    session_override,
+    split_bytes,
+)
 
 SMALL_WRITE_BYTES = 8 * 1024 * 1024
 _SMALL_WRITE_TASKS = 16
 
 _SCAN_BYTES = 16 * 1024 * 1024
+_WIDEST_SHUFFLE = 4000
 
 _SMALLEST_TARGET_BYTES = 16 * 1024 * 1024
 _LARGEST_TARGET_BYTES = 512 * 1024 * 1024
@@ -64,6 +71,17 @@ def small_scans(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """``small_scans``, with shuffles wide enough that no later task gets more of the rows."""
+    spark = rows.sparkSession
+    needed = min(estimated_bytes(rows) // _SCAN_BYTES + 1, _WIDEST_SHUFFLE)
+    wider = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(needed)}
+    is_narrow = int(spark.conf.get(SHUFFLE_PARTITIONS)) < needed
+    with small_scans(spark), session_defaults(spark, wider if is_narrow else {}):
+        yield
+
+
 def larger_files(spark: SparkSession, than_bytes: int) -> AbstractContextManager[None]:
     """Within the block, ``cluster_for_write`` aims at files of about four times the given size.
 
