@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, line, rows, settings
 from tillroll.cluster import split_bytes
 from tillroll.operators import star
+from tillroll.quality.checks import score_batches
 from tillroll.sources.layout import small_scans
 from tillroll.sources.tables import user_purchase
 
@@ -50,3 +51,9 @@ def test_overlapping_jobs_keep_small_scans_until_the_last_ends(spark):
 def test_stable_ids_are_counted_by_small_tasks(guarded_lines):
     sales = star.sales(star.enrich(guarded_lines), "stable")
     assert rows(sales.agg(F.count("*"), F.count_distinct("id"))) == [(LINES, LINES)]
+
+
+def test_batches_are_scored_by_small_tasks(lake, guarded_lines):
+    scores = score_batches(lake, guarded_lines)
+    columns = ("line_count", "repeated_lines", "date_violations", "detail_violations")
+    assert rows(scores, *columns) == [(LINES, LINES // 2, 0, 1)]

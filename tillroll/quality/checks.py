@@ -21,6 +21,7 @@ from tillroll.operators.skew import lookup_join
 from tillroll.schema import DELIVERED_LINE
 from tillroll.scratch import materialize
 from tillroll.sources.lake import Lake
+from tillroll.sources.layout import small_tasks
 from tillroll.sources.partitioned_table import PartitionedTable
 from tillroll.sources.tables import user_purchase
 
@@ -79,9 +80,10 @@ def score_batches(lake: Lake, lines: DataFrame, batch_dates: Collection[date] =
 
     Any of ``batch_dates`` that has no lines is an empty batch, and loses its stored violations.
     """
-    scores, violations = concurrently(
-        lake.spark, materialize, [_suspect_lines(lines), _violations_by_batch(lines)]
-    )
+    with small_tasks(lines):
+        scores, violations = concurrently(
+            lake.spark, materialize, [_suspect_lines(lines), _violations_by_batch(lines)]
+        )
     scored = [day for (day,) in scores.select("batch_date").collect()]
     violations_table(lake).replace(violations, {*scored, *batch_dates})
 
