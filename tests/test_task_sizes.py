@@ -1,11 +1,15 @@
 """Tasks that sort or group lines get a bounded share of a table. The lines are made up."""
 
+from urllib.parse import unquote, urlsplit
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, line, rows, settings
 from tillroll.cluster import split_bytes
 from tillroll.operators import star
+from tillroll.plans import gold
 from tillroll.quality.checks import score_batches
 from tillroll.sources.layout import small_scans
 from tillroll.sources.tables import user_purchase
@@ -38,6 +42,13 @@ def guarded_lines(spark, large_dir):
     return user_purchase(spark, large_dir).where(F.assert_true(place_in_task < LINES // 2).isNull())
 
 
+def assert_written_by_small_tasks(stored) -> None:
+    """A task writes one file for the batch, so the files tell how many lines each one sorted."""
+    paths = (unquote(urlsplit(uri).path) for uri in stored.inputFiles())
+    sizes = [pq.read_metadata(path).num_rows for path in paths]
+    assert sum(sizes) == LINES and max(sizes) <= LINES // 2
+
+
 def test_overlapping_jobs_keep_small_scans_until_the_last_ends(spark):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1g"}):
         first, second = small_scans(spark), small_scans(spark)
@@ -57,3 +68,17 @@ def test_batches_are_scored_by_small_tasks(lake, guarded_lines):
     scores = score_batches(lake, guarded_lines)
     columns = ("line_count", "repeated_lines", "date_violations", "detail_violations")
     assert rows(scores, *columns) == [(LINES, LINES // 2, 0, 1)]
+
+
+def test_silver_and_gold_are_written_by_small_tasks(spark, lake, large_dir):
+    with settings(spark, {"spark.sql.parquet.compression.codec": "none"}):
+        lake.silver.replace(star.enrich(user_purchase(spark, large_dir)), clustered=True)
+    gold.build_gold(lake)
+
+    assert_written_by_small_tasks(lake.silver.read())
+    assert_written_by_small_tasks(lake.sales.read())
+    assert rows(gold.describe_gold(lake).drop("batch_date")) == [
+        ("customers", 1, 1, None),
+        ("invoices", 1, 1, None),
+        ("sales", LINES, LINES, LINES * 2.5),
+    ]

@@ -50,12 +50,13 @@ def describe_gold(lake: Lake) -> DataFrame:
 
     def describe(name: str, rows: DataFrame) -> DataFrame:
         money = revenue("total_amount") if name == "sales" else F.lit(None).cast(MONEY)
-        return rows.groupBy("batch_date").agg(
-            F.lit(name).alias("gold_table"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(BUSINESS_KEYS[name]).alias("key_count"),
-            money.alias("revenue"),
-        )
+        # Keys are counted apart, or each would carry a count and a sum through the shuffle.
+        days = rows.groupBy("batch_date")
+        totals = days.agg(F.count("*").alias("row_count"), money.alias("revenue"))
+        keys = days.agg(F.count_distinct(BUSINESS_KEYS[name]).alias("key_count"))
+        figures = (F.max(figure).alias(figure) for figure in ("row_count", "key_count", "revenue"))
+        both = totals.unionByName(keys, allowMissingColumns=True)
+        return both.groupBy("batch_date").agg(F.lit(name).alias("gold_table"), *figures)
 
     return reduce(DataFrame.union, (describe(*table) for table in read_gold(lake).items()))
 

@@ -49,7 +49,8 @@ def cluster_stored_rows(
     if estimated_bytes(rows) > small_bytes:
         files = rows.select(F.spark_partition_id().alias("task"), partition_column).distinct()
         counts = [F.count("*"), *(F.count_distinct(name) for name in files.columns)]
-        file_count, tasks, partitions = files.agg(*counts).first()
+        with small_scans(rows.sparkSession):
+            file_count, tasks, partitions = files.agg(*counts).first()
         cores = rows.sparkSession.sparkContext.defaultParallelism
         if file_count <= 2 * (tasks + partitions) and 2 * tasks > cores:
             return rows

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.cluster import small_frame
 from tillroll.errors import MissingBatchError
 from tillroll.schema import Columns, ddl
-from tillroll.sources.layout import cluster_for_write, quick_listing
+from tillroll.sources.layout import cluster_for_write, quick_listing, small_scans
 from tillroll.sources.storage import Storage
 
 Partition = date | int
@@ -68,7 +68,9 @@ class PartitionedTable:
         if not clustered:
             rows = cluster_for_write(rows, self.partition_column)
         writer = rows.write.mode("overwrite").options(**_OVERWRITE_BY_PARTITION)
-        writer.partitionBy(self.partition_column).parquet(self.path)
+        # Spark sorts all of a task's rows by partition, even if they are in order already.
+        with small_scans(rows.sparkSession):
+            writer.partitionBy(self.partition_column).parquet(self.path)
 
         for partition in set(partitions) - set(self.partitions()):
             storage.make_folder(self._folder(partition))
