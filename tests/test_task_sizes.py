@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tests.support import frame, line, rows, settings
 from tillroll.cluster import split_bytes
 from tillroll.operators import star
-from tillroll.plans import gold
+from tillroll.plans import gold, history, silver
 from tillroll.quality.checks import score_batches
 from tillroll.sources.layout import small_scans
 from tillroll.sources.tables import user_purchase
+from tillroll.sources.versioned_table import VersionedTable
 
 LINES = 48_000
 
@@ -82,3 +83,20 @@ def test_silver_and_gold_are_written_by_small_tasks(spark, lake, large_dir):
         ("invoices", 1, 1, None),
         ("sales", LINES, LINES, LINES * 2.5),
     ]
+
+
+def test_months_are_written_without_a_sort(spark, lake, monkeypatch):
+    spark.sql("CREATE TABLE months (id bigint, month bigint) USING parquet PARTITIONED BY (month)")
+    plans, replace = [], VersionedTable.replace
+
+    def explained(table, *args, **options):
+        plans.extend(rows(spark.sql("EXPLAIN INSERT INTO months SELECT id, id % 3 FROM range(12)")))
+        replace(table, *args, **options)
+
+    monkeypatch.setattr(VersionedTable, "replace", explained)
+    silver.publish_typed_lines(lake, frame(spark, [line(), line(invoice_date=None), line()]))
+    history.compact_by_month(lake)
+
+    (plan,) = plans
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert rows(history.monthly_table(lake).read().groupBy("sale_month").count(), "count") == [1, 2]

@@ -23,6 +23,7 @@ _WIDEST_SHUFFLE = 4000
 _SMALLEST_TARGET_BYTES = 16 * 1024 * 1024
 _LARGEST_TARGET_BYTES = 512 * 1024 * 1024
 _SHUFFLE_BYTES_PER_FILE_BYTE = 4
+_OPEN_FILES_PER_TASK = 16
 
 
 def cluster_for_write(
@@ -87,10 +88,15 @@ def larger_files(spark: SparkSession, than_bytes: int) -> AbstractContextManager
     """Within the block, ``cluster_for_write`` aims at files of about four times the given size.
 
     Left alone it makes Parquet files of some 16 MB, which would split large files, not join them.
+    Such tasks are too large to sort in memory, so they keep a file open for each partition instead.
     """
     file_bytes = min(max(4 * than_bytes, _SMALLEST_TARGET_BYTES), _LARGEST_TARGET_BYTES)
     task_bytes = str(file_bytes * _SHUFFLE_BYTES_PER_FILE_BYTE)
-    return session_defaults(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes})
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
+        "spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES_PER_TASK),
+    }
+    return session_defaults(spark, settings)
 
 
 def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
