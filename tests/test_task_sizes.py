@@ -4,6 +4,7 @@ from urllib.parse import unquote, urlsplit
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.support import frame, line, rows, settings
@@ -36,6 +37,12 @@ def full_splits(spark):
         yield
 
 
+@pytest.fixture
+def one_core(monkeypatch):
+    """No core would stand idle, so lines that are stored in order are written as they lie."""
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+
+
 @pytest.fixture
 def guarded_lines(spark, large_dir):
     """The large batch, which fails any task that reads over half of it."""
@@ -100,3 +107,7 @@ def test_months_are_written_without_a_sort(spark, lake, monkeypatch):
     (plan,) = plans
     assert "WriteFiles" in plan and "Sort" not in plan
     assert rows(history.monthly_table(lake).read().groupBy("sale_month").count(), "count") == [1, 2]
+
+
+def test_sales_are_written_by_small_tasks(spark, large_dir, one_core):
+    assert_written_by_small_tasks(gold.gold_sales(spark, large_dir))
