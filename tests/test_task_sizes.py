@@ -111,3 +111,11 @@ def test_months_are_written_without_a_sort(spark, lake, monkeypatch):
 
 def test_sales_are_written_by_small_tasks(spark, large_dir, one_core):
     assert_written_by_small_tasks(gold.gold_sales(spark, large_dir))
+
+
+def test_a_resent_day_is_written_by_small_tasks(spark, large_dir, tmp_path, one_core):
+    frame(spark, [line()]).write.parquet(str(tmp_path / "user_purchase.parquet"))
+    resend = user_purchase(spark, large_dir).withColumn("resend_no", F.lit(1))
+    with small_scans(spark):
+        resend.write.parquet(str(tmp_path / "purchase_resends.parquet"), compression="none")
+    assert_written_by_small_tasks(silver.republish_resent_days(spark, str(tmp_path)))
