@@ -27,8 +27,10 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def partitioned(self, name: str, columns: Columns, by: str = "batch_date") -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path(name), columns, by)
+    def partitioned(
+        self, name: str, columns: Columns, by: str = "batch_date", codec: str | None = None
+    ) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.path(name), columns, by, codec)
 
     def versioned(self, name: str, columns: Columns, **layout) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), columns, **layout)
@@ -45,7 +47,8 @@ class Lake:
 
     @property
     def sales(self) -> PartitionedTable:
-        return self.partitioned("gold/sales", schema.SALES)
+        # Most of the fact is ids in hexadecimal, which Snappy cannot shorten at all.
+        return self.partitioned("gold/sales", schema.SALES, codec="zstd")
 
     @property
     def invoices(self) -> PartitionedTable:

@@ -16,6 +16,7 @@ from tillroll.cluster import (
 
 SMALL_WRITE_BYTES = 8 * 1024 * 1024
 _SMALL_WRITE_TASKS = 16
+_ROWS_WORTH_A_FILE = 10_000
 
 _SCAN_BYTES = 16 * 1024 * 1024
 _WIDEST_SHUFFLE = 4000
@@ -44,16 +45,19 @@ def cluster_stored_rows(
 ) -> DataFrame:
     """``cluster_for_write`` for rows that come straight from files, which may need no shuffle.
 
-    Batches are usually stored one after another. A scan of the partition column alone tells how
-    many files the rows would make as they lie, and whether they keep enough tasks busy.
+    Batches are usually stored one after another, whole or in long runs. A scan of the partition
+    column alone tells how many files the rows would make as they lie. They are shuffled only if
+    those would be both many and tiny, or would keep too few tasks busy.
     """
     if estimated_bytes(rows) > small_bytes:
-        files = rows.select(F.spark_partition_id().alias("task"), partition_column).distinct()
-        counts = [F.count("*"), *(F.count_distinct(name) for name in files.columns)]
+        places = rows.select(F.spark_partition_id().alias("task"), partition_column)
+        files = places.groupBy(*places.columns).count()
+        counts = [F.sum("count"), F.count("*"), *map(F.count_distinct, places.columns)]
         with small_scans(rows.sparkSession):
-            file_count, tasks, partitions = files.agg(*counts).first()
+            row_count, file_count, tasks, partitions = files.agg(*counts).first()
+        most_files = max(2 * (tasks + partitions), (row_count or 0) // _ROWS_WORTH_A_FILE)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        if file_count <= 2 * (tasks + partitions) and 2 * tasks > cores:
+        if file_count <= most_files and 2 * tasks > cores:
             return rows
     return cluster_for_write(rows, partition_column, small_bytes=small_bytes)
 

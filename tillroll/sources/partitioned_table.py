@@ -17,16 +17,21 @@ Partition = date | int
 
 # Finished partitions are renamed into place, which of the committers for S3 only "file" can do.
 _OVERWRITE_BY_PARTITION = {"partitionOverwriteMode": "dynamic", "fs.s3a.committer.name": "file"}
+_CODEC = "spark.sql.parquet.compression.codec"
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table stored as ``<path>/<partition_column>=<value>/``."""
+    """A table stored as ``<path>/<partition_column>=<value>/``.
+
+    New files are compressed with ``codec``, unless the session has chosen one itself.
+    """
 
     spark: SparkSession
     path: str
     columns: Columns
     partition_column: str = "batch_date"
+    codec: str | None = None
 
     def partitions(self) -> list[Partition]:
         """Every published partition, including those published without rows."""
@@ -68,9 +73,10 @@ class PartitionedTable:
         if not clustered:
             rows = cluster_for_write(rows, self.partition_column)
         writer = rows.write.mode("overwrite").options(**_OVERWRITE_BY_PARTITION)
+        codec = rows.sparkSession.conf.get(_CODEC, self.codec)
         # Spark sorts all of a task's rows by partition, even if they are in order already.
         with small_scans(rows.sparkSession):
-            writer.partitionBy(self.partition_column).parquet(self.path)
+            writer.partitionBy(self.partition_column).parquet(self.path, compression=codec)
 
         for partition in set(partitions) - set(self.partitions()):
             storage.make_folder(self._folder(partition))
