@@ -9,9 +9,9 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from tests.support import DAY_1, frame, line, physical_plan, rows, settings
+from tests.support import DAY_1, DAY_3, frame, line, physical_plan, resent, rows, settings
 from tillroll.operators import star
-from tillroll.plans import gold
+from tillroll.plans import gold, silver
 from tillroll.sources.layout import cluster_stored_rows
 from tillroll.sources.tables import user_purchase
 
@@ -91,3 +91,19 @@ def test_the_codec_that_a_session_has_chosen_holds(spark, lake):
     with settings(spark, {"spark.sql.parquet.compression.codec": "gzip"}):
         lake.sales.replace(star.sales(star.enrich(frame(spark, [line()]))))
     assert codecs_of(lake.sales.read()) == {"GZIP"}
+
+
+def test_deliveries_and_resends_in_long_runs_are_stored_packed_and_unshuffled(spark, shops_dir):
+    corrected = {"batch_date": F.date_add("batch_date", 2), "quantity": F.lit(3)}
+    latest = shop_lines(spark).withColumns(corrected | {"resend_no": F.lit(2)})
+    superseded = resent(spark, [line(batch_date=DAY_3, quantity=2)])
+    resends = latest.unionByName(superseded)
+    resends.write.parquet(f"{shops_dir}/purchase_resends.parquet", compression="none")
+
+    stored = silver.republish_resent_days(spark, shops_dir)
+
+    assert shops_in_each_file(stored) == [1] * (SHOPS * (DAYS + 2))
+    assert codecs_of(stored) == {"ZSTD"}
+    assert rows(stored.groupBy("batch_date", "quantity").count()) == [
+        (DAY_1 + timedelta(day), 1 if day < 2 else 3, SHOPS * RUN) for day in range(DAYS + 2)
+    ]

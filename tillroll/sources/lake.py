@@ -43,7 +43,7 @@ class Lake:
     @property
     def silver(self) -> PartitionedTable:
         """Every record, typed, with its line total and weekday."""
-        return self.partitioned("silver/purchases", schema.SILVER)
+        return self.partitioned("silver/purchases", schema.SILVER, codec="zstd")
 
     @property
     def sales(self) -> PartitionedTable:
